@@ -24,6 +24,7 @@ from tillflow.sources.archive import duplicate_requests as _duplicate_requests
 from tillflow.sources.archive import ingest_purchases as _ingest
 from tillflow.sources.archive import read_archive
 from tillflow.sources.changelog import opening_balances, restore_points_balances as _restore
+from tillflow.sources.topic_files import append_records, read_back_in_order
 from tillflow.sources.topics import once_per_record, read_topic, topic_scan as _topic_scan
 
 
@@ -124,6 +125,15 @@ def rewards_restore_resume(spark: SparkSession, base: str,
     return W.running_rewards(scored, block_span, opening=opening, dedupe=False)
 
 
+def topic_roundtrip(spark: SparkSession, base: str, date_format: str = "iso") -> DataFrame:
+    """Decoded purchases written to a topic folder as JSON records (dates as
+    ISO strings or epoch millis), read back in offset order and decoded."""
+    run = new_run_dir(spark, "roundtrip")
+    append_records(J.to_topic_records(_decoded(spark, base), "storage", date_format), f"{run}/topic")
+    back = read_back_in_order(spark, f"{run}/topic")
+    return J.decode_purchases(back, on_error="fail")
+
+
 # ---- purchase operators over the archive ------------------------------------
 
 def mask_cards(spark: SparkSession, base: str) -> DataFrame:

@@ -1,0 +1,44 @@
+"""A balances table merged from the running-rewards stream.
+
+Each micro-batch upserts the latest balance of every customer it saw.
+The table is merge-on-read: a batch writes its upserts into its own folder
+(overwritten if the batch is replayed), and reading takes, per customer,
+the row of the newest batch; nothing is rewritten per batch.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from tillflow.streaming.batches import BatchFolders
+from tillflow.streaming.running import running_rewards_stream
+
+UPSERTS = "upserts"
+
+
+def latest_per_customer(rewards: DataFrame) -> DataFrame:
+    """Per customer, the balance carried by their last reward in arrival order."""
+    return rewards.groupBy("customerId").agg(
+        F.max_by("totalPoints", F.struct("src_partition", "src_offset")).alias("totalPoints"))
+
+
+def upsert_writer(folders: BatchFolders):
+    def write(rewards: DataFrame, batch_id: int) -> None:
+        folders.write(latest_per_customer(rewards), UPSERTS, batch_id)
+    return write
+
+
+def run_balance_upserts(scored: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
+    """Start the running-rewards query that merges balances after each batch."""
+    w = running_rewards_stream(scored).writeStream.foreachBatch(upsert_writer(BatchFolders(out_dir)))
+    w = w.option("checkpointLocation", checkpoint)
+    if available_now:
+        w = w.trigger(availableNow=True)
+    return w.start()
+
+
+def read_balances(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The merged table: one row per customer, from the newest batch that saw them."""
+    upserts = BatchFolders(out_dir).read(spark, UPSERTS)
+    return upserts.groupBy("customerId").agg(
+        F.max_by("totalPoints", "batch_id").cast("long").alias("totalPoints"))

@@ -1,0 +1,71 @@
+"""Running reward balances over a stream, with per-customer state.
+
+Each micro-batch hands the rows of one customer to ``advance`` (in several
+Arrow chunks). The chunks are joined and sorted by (partition, offset)
+before the cumulative sum: sorting chunks one by one would break arrival
+order. The state holds the customer's balance and, per topic partition,
+the highest offset already scored, so a re-landed copy of a record in a
+later batch is not scored twice. State never expires.
+
+A micro-batch bounds what one group holds, so ``maxFilesPerTrigger`` or
+``maxOffsetsPerTrigger`` on the source bounds the memory of the hottest
+customer.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tillflow.schemas import REWARD_COLUMNS
+
+# Workers may not have this package installed; ship its functions by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+REWARD_SCHEMA = ("src_partition int, src_offset bigint, customerId string, points bigint, "
+                 "spend double, totalPoints bigint, timeSinceLastPurchase int")
+STATE_SCHEMA = "total bigint, partitions array<int>, offsets array<bigint>"
+
+
+def advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Score one customer's rows of a micro-batch in arrival order."""
+    rows = pd.concat(list(chunks), ignore_index=True)
+    if state.exists:
+        total, partitions, offsets = state.get
+        seen = dict(zip(partitions, offsets))
+    else:
+        total, seen = 0, {}
+    rows = rows.drop_duplicates(["src_partition", "src_offset"])
+    if seen:
+        high = rows["src_partition"].map(seen).fillna(-1)
+        rows = rows[rows["src_offset"] > high]
+    if rows.empty:
+        return
+    rows = rows.sort_values(["src_partition", "src_offset"], kind="stable")
+    rows["totalPoints"] = total + rows["points"].cumsum()
+    rows["timeSinceLastPurchase"] = pd.Series([None] * len(rows), dtype="Int32", index=rows.index)
+    latest = rows.groupby("src_partition")["src_offset"].max()
+    for p, o in latest.items():
+        seen[int(p)] = max(int(o), seen.get(int(p), -1))
+    state.update((int(rows["totalPoints"].iloc[-1]), list(seen.keys()), list(seen.values())))
+    yield rows[REWARD_COLUMNS]
+
+
+def running_rewards_stream(scored: DataFrame) -> DataFrame:
+    """Streaming rewards with running balances from a stream of scored rows
+    (src_partition, src_offset, customerId, points, spend)."""
+    rows = scored.select("src_partition", "src_offset", "customerId", "points", "spend")
+    return rows.groupBy("customerId").applyInPandasWithState(
+        advance, REWARD_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+def balances_from_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Each customer's balance as kept in a running-rewards query's state."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(F.col("key.customerId").alias("customerId"),
+                        F.col("value.groupState.total").alias("totalPoints"))
