@@ -18,6 +18,10 @@ from tillflow.operators import quality as Q
 from tillflow.operators import reports as R
 from tillflow.operators import rewards as W
 from tillflow.operators import sketches as S
+from tillflow.operators.forecast import store_demand_forecast as _forecast
+from tillflow.operators.links import card_edges, shared_card_groups as _groups
+from tillflow.operators.links import watchlist_card_links as _links
+from tillflow.operators.segments import customer_spend_segments as _segments
 from tillflow.plans.fanout import OUTPUTS, fanout_summary, run_fanout
 from tillflow.sources import purchase_json as J
 from tillflow.sources.archive import duplicate_requests as _duplicate_requests
@@ -301,3 +305,29 @@ def purchase_fanout(spark: SparkSession, base: str, rules: Rules = DEFAULT_RULES
     paths = run_fanout(spark, _log(spark, base), out, rules, "quarantine", block_span)
     return fanout_summary({n: spark.read.parquet(paths[n]) for n in OUTPUTS})
 
+
+
+# ---- customer links, segments and demand ----------------------------------------
+
+def shared_card_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Customers grouped by chains of shared card numbers."""
+    return _groups(card_edges(_archive(spark, base)))
+
+
+def watchlist_card_links(spark: SparkSession, base: str) -> DataFrame:
+    """Customers linked to the watch list by shared cards, with the chain length."""
+    return _links(card_edges(_archive(spark, base)))
+
+
+def customer_spend_segments(spark: SparkSession, base: str) -> DataFrame:
+    """Loyalty members clustered into spending segments."""
+    return _segments(_scored(spark, base, keep=("price",)))
+
+
+def store_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly purchases and spend forecast per store for the week after the
+    history (archive and valid topic purchases)."""
+    archive = _scored(spark, base, keep=("store", "transactionDate"))
+    topic = W.reward_points(_decoded(spark, base), keep=("store", "transactionDate"))
+    cols = ["store", "transactionDate", "spend"]
+    return _forecast(archive.select(*cols).unionByName(topic.select(*cols)))
