@@ -63,7 +63,10 @@ def running_rewards(scored: DataFrame, block_span: int = DEFAULT_BLOCK_SPAN,
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = rows.withColumn("_within", F.sum("points").over(in_block))
 
-    blocks = local.groupBy(*_BLOCK).agg(F.sum("points").alias("_block_points"))
+    # The block totals carry spend too, so both branches read the same
+    # columns and the block shuffle above is computed once and reused.
+    blocks = local.groupBy(*_BLOCK).agg(F.sum("points").alias("_block_points"),
+                                        F.sum("spend").alias("_block_spend"))
     earlier = (Window.partitionBy("customerId").orderBy("src_partition", "_block")
                .rowsBetween(Window.unboundedPreceding, -1))
     carried = blocks.withColumn("_carried", F.coalesce(F.sum("_block_points").over(earlier),

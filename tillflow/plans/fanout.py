@@ -51,14 +51,22 @@ def run_fanout(spark: SparkSession, records: DataFrame, out_dir: str, rules: Rul
     (``on_error="fail"``) or go to the ``quarantine`` folder. The storage
     folder holds clear card numbers and must be access-restricted.
     """
-    c = classify(records)
+    rows = classify(records).rows
     if on_error == "fail":
-        valid = fail_on_invalid(c.rows).select(*PURCHASE_COLUMNS)
-    else:
-        valid = c.valid.select(*PURCHASE_COLUMNS)
-        once_per_record(c.rejected).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        rows = fail_on_invalid(rows)
+    # Parse and de-duplicate once; the quarantine and storage writes both
+    # read the persisted rows (recomputed from the topic if blocks are lost).
+    rows = once_per_record(rows).persist()
     paths = {name: f"{out_dir}/{name}" for name in OUTPUTS}
-    once_per_record(valid).write.mode("overwrite").parquet(paths["storage"])
+    try:
+        if on_error != "fail":
+            rows.filter(F.col("reason").isNotNull()).select(
+                "src_partition", "src_offset", "timestamp", "reason"
+            ).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        rows.filter(F.col("reason").isNull()).select(*PURCHASE_COLUMNS) \
+            .write.mode("overwrite").parquet(paths["storage"])
+    finally:
+        rows.unpersist()
     storage = spark.read.parquet(paths["storage"])
     for name, df in derived_outputs(storage, rules, block_span).items():
         df.write.mode("overwrite").parquet(paths[name])

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillflow.schemas import PURCHASE_COLUMNS
-from tillflow.sources.topics import once_per_record, spread
+from tillflow.sources.topics import once_per_record
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """A typed purchase table (decoded purchases with their topic position)."""
-    return spread(spark.read.parquet(path).select(*PURCHASE_COLUMNS), "src_partition", "src_offset")
+    return spark.read.parquet(path).select(*PURCHASE_COLUMNS)
 
 
 _REQUIRED = ("customerId", "creditCardNumber", "store", "quantity", "price")
