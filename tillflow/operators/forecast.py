@@ -21,8 +21,10 @@ _WEEK_MS = 7 * 24 * _HOUR_MS
 
 
 def _slot(ts):
-    # Weekday 1..7 (Sunday first) and hour of day, in UTC.
-    return [F.dayofweek(F.to_utc_timestamp(ts, "UTC")).alias("dow"), F.hour(ts).alias("hod")]
+    # Weekday (0 is Thursday, as 1970-01-01 was) and hour of day, in UTC
+    # whatever the session time zone.
+    hours = F.floor(F.unix_millis(ts) / F.lit(_HOUR_MS))
+    return [F.pmod(F.floor(hours / 24), F.lit(7)).alias("dow"), F.pmod(hours, F.lit(24)).alias("hod")]
 
 
 def store_demand_forecast(history: DataFrame, horizon_hours: int = 168,

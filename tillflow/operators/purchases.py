@@ -73,7 +73,7 @@ def security_alerts(watched: DataFrame) -> DataFrame:
     """A warning line per watch-listed purchase, facts taken from the value."""
     msg = F.concat(
         F.lit("SECURITY WARNING: watch-listed purchase on "),
-        F.coalesce(F.date_format("transactionDate", "yyyy-MM-dd HH:mm:ss.SSS 'UTC'"), F.lit("unknown date")),
+        F.coalesce(F.date_format("transactionDate", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"), F.lit("unknown date")),
         F.lit(" for customer "), F.coalesce(F.col("customerId"), F.lit("unknown")),
         F.lit(", item "), F.coalesce(F.col("item"), F.lit("unknown")))
     return watched.select("src_partition", "src_offset", "transactionDate", "customerId",
