@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly what the SQL states,
+"""Every job that has expected-result SQL returns exactly what the SQL states,
 on the smallest tables and on the tables with nulls and repeated rows."""
 
 from __future__ import annotations
@@ -6,15 +6,15 @@ from __future__ import annotations
 import pytest
 
 from tillflow.plans import jobs
-from tillflow.plans.sql import reference_sql
+from tillflow.plans.sql import expected_sql
 from tests.compare import assert_same, duck
 
-CASES = sorted(reference_sql().items())
+CASES = sorted(expected_sql().items())
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, name, sql):
+def test_job_matches_expected_sql(spark, data_root, folder, name, sql):
     tables = f"{data_root}/{folder}"
     got = getattr(jobs, name)(spark, tables)
     assert_same(got, duck(tables, sql))

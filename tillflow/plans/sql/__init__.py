@@ -9,7 +9,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Query name -> SQL text, for every ``<name>.sql`` file in this folder."""
     out = {}
     for entry in resources.files(__name__).iterdir():
