@@ -39,6 +39,8 @@ CASES = [
     ("[1,2]", value(), "malformed_key"),
     (KEY, value()[:40], "malformed_value"),
     (KEY, "", "malformed_value"),
+    (KEY, value() + " trailing", "malformed_value"),
+    (KEY + " x", value(), "malformed_key"),
     (KEY, value(creditCardNumber=...), "missing_field"),
     (KEY, value(store=None), "missing_field"),
     (KEY, value(purchaseKey=...), "missing_field"),

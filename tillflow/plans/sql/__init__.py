@@ -9,10 +9,15 @@ from __future__ import annotations
 from importlib import resources
 
 
-def expected_sql() -> dict[str, str]:
-    """Query name -> SQL text, for every ``<name>.sql`` file in this folder."""
+def expected_sql_in(package: str) -> dict[str, str]:
+    """Query name -> SQL text, for every ``<name>.sql`` file of a package."""
     out = {}
-    for entry in resources.files(__name__).iterdir():
+    for entry in resources.files(package).iterdir():
         if entry.name.endswith(".sql"):
             out[entry.name[:-4]] = entry.read_text()
     return dict(sorted(out.items()))
+
+
+def expected_sql() -> dict[str, str]:
+    """Query name -> SQL text for the batch jobs."""
+    return expected_sql_in(__name__)

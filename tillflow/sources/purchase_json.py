@@ -86,6 +86,13 @@ def _instant(v: Column, kind: Column) -> Column:
     return F.date_trunc("millisecond", parsed)
 
 
+def _malformed(parsed: Column, closed: Column) -> Column:
+    """Not one JSON object: unparsable, not an object, or text after it
+    (the parser stops at the end of the first object, so trailing text is
+    caught by requiring the trimmed text to end with its closing brace)."""
+    return parsed.isNull() | parsed[_CORRUPT].isNotNull() | ~F.coalesce(closed, F.lit(False))
+
+
 @dataclass(frozen=True)
 class Classified:
     """One row per topic row: position, broker time, reason (null if valid)
@@ -127,11 +134,13 @@ def classify(records: DataFrame) -> Classified:
     parsed = records.select(
         F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), "timestamp",
         F.col("key").isNull().alias("null_key"), F.col("value").isNull().alias("null_value"),
+        F.rtrim(F.col("key").cast("string")).endswith("}").alias("k_closed"),
+        F.rtrim(F.col("value").cast("string")).endswith("}").alias("v_closed"),
         kj.alias("k"), vj.alias("v"))
     flat = parsed.select(
         *pos, "null_key", "null_value",
-        (F.col("k").isNull() | F.col(f"k.{_CORRUPT}").isNotNull()).alias("bad_k"),
-        (F.col("v").isNull() | F.col(f"v.{_CORRUPT}").isNotNull()).alias("bad_v"),
+        _malformed(F.col("k"), F.col("k_closed")).alias("bad_k"),
+        _malformed(F.col("v"), F.col("v_closed")).alias("bad_v"),
         *[F.col(src).alias(name) for name, src in _PARTS.items()])
     nested = flat.select("*", _sub(F.col("pk"), "customerId").alias("pkc"),
                          _sub(F.col("pk"), "transactionDate").alias("pkd"))
