@@ -92,3 +92,27 @@ def topic_scan(records: DataFrame) -> DataFrame:
 
 
 TOPIC_COLUMNS = [f.name for f in TOPIC_RECORD.fields]
+
+
+def write_topic(records: DataFrame, topic: str, kafka: dict) -> None:
+    """Append records (binary ``key`` and ``value`` columns, optional
+    ``partition`` and ``headers``) to a Kafka topic in one batch write."""
+    cols = [c for c in ("key", "value", "partition", "headers") if c in records.columns]
+    writer = records.select(*cols).write.format("kafka").option("topic", topic)
+    for k, v in kafka.items():
+        writer = writer.option(k, v)
+    writer.save()
+
+
+def write_topic_stream(records: DataFrame, topic: str, kafka: dict, checkpoint: str):
+    """Start a streaming query appending records to a Kafka topic.
+
+    Kafka delivery from Spark is at-least-once; consumers that need exactly
+    once de-duplicate by the record key or by a position carried in headers.
+    """
+    cols = [c for c in ("key", "value", "partition", "headers") if c in records.columns]
+    w = records.select(*cols).writeStream.format("kafka").option("topic", topic)
+    w = w.option("checkpointLocation", checkpoint)
+    for k, v in kafka.items():
+        w = w.option(k, v)
+    return w.start()
