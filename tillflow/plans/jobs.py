@@ -27,6 +27,7 @@ from tillflow.sources import purchase_json as J
 from tillflow.sources.archive import duplicate_requests as _duplicate_requests
 from tillflow.sources.archive import ingest_purchases as _ingest
 from tillflow.sources.archive import read_archive
+from tillflow.sources.generator import generate_purchases as _generate
 from tillflow.sources.changelog import opening_balances, restore_points_balances as _restore
 from tillflow.sources.topic_files import append_records, read_back_in_order
 from tillflow.sources.topics import once_per_record, read_topic, topic_scan as _topic_scan
@@ -111,6 +112,12 @@ def encode_big_spenders(spark: SparkSession, base: str) -> DataFrame:
     return J.encode_big_spenders(rekey_by_time(spark, base))
 
 
+def generate_purchases(spark: SparkSession, base: str, seed: int = 7) -> DataFrame:
+    """As many synthetic purchases as the archive has rows, with customers,
+    items, cards and stores drawn from the archive's own values."""
+    return _generate(spark, _archive(spark, base), seed=seed)
+
+
 def duplicate_requests(spark: SparkSession, base: str) -> DataFrame:
     """Shop requests received more than once."""
     return _duplicate_requests(_table(spark, base, "buy_requests"))
