@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from tillflow.functions import fold_case
-from tillflow.operators.reports import utc_hour
 
 _HOUR_MS = 3_600_000
 _WEEK_MS = 7 * 24 * _HOUR_MS
@@ -65,5 +64,3 @@ def store_demand_forecast(history: DataFrame, horizon_hours: int = 168,
         (F.coalesce(F.col("_rate_n"), F.lit(0.0)) * F.col("_level")).alias("purchases_forecast"),
         (F.coalesce(F.col("_rate_s"), F.lit(0.0)) * F.col("_level")).alias("spend_forecast"))
 
-
-__all__ = ["store_demand_forecast", "utc_hour"]

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, functions as F
 
 from tillflow.config import DEFAULT_RULES, Rules
 from tillflow.functions import card_parts, fold_case, region_of
-from tillflow.schemas import PURCHASE_COLUMNS
 
 HOUR_MS = 3_600_000
 
@@ -96,9 +95,3 @@ def reason_counts(rejected: DataFrame) -> DataFrame:
     """Quarantined records per rejection reason."""
     return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
 
-
-__all__ = [
-    "key_copy_mismatches", "duplicate_deliveries", "first_deliveries", "late_arrivals",
-    "customer_case_collisions", "unrouted_stores", "invalid_card_formats", "key_collisions",
-    "reason_counts", "PURCHASE_COLUMNS",
-]

@@ -45,7 +45,8 @@ def derived_outputs(storage: DataFrame, rules: Rules = DEFAULT_RULES,
 
 def run_fanout(spark: SparkSession, records: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES,
                on_error: str = "quarantine", block_span: int = DEFAULT_BLOCK_SPAN) -> dict[str, str]:
-    """Run the dataflow over a topic and write every output under ``out_dir``.
+    """Run the dataflow over a topic and write every output under ``out_dir``,
+    which must not hold outputs yet (nothing is overwritten).
 
     Returns the folder of each output. Invalid records stop the job
     (``on_error="fail"``) or go to the ``quarantine`` folder. The storage
@@ -62,14 +63,14 @@ def run_fanout(spark: SparkSession, records: DataFrame, out_dir: str, rules: Rul
         if on_error != "fail":
             rows.filter(F.col("reason").isNotNull()).select(
                 "src_partition", "src_offset", "timestamp", "reason"
-            ).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+            ).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
         rows.filter(F.col("reason").isNull()).select(*PURCHASE_COLUMNS) \
-            .write.mode("overwrite").parquet(paths["storage"])
+            .write.mode("errorifexists").parquet(paths["storage"])
     finally:
         rows.unpersist()
     storage = spark.read.parquet(paths["storage"])
     for name, df in derived_outputs(storage, rules, block_span).items():
-        df.write.mode("overwrite").parquet(paths[name])
+        df.write.mode("errorifexists").parquet(paths[name])
     return paths
 
 

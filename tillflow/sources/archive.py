@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillflow.schemas import PURCHASE_COLUMNS
-from tillflow.sources.topics import once_per_record
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -39,5 +38,3 @@ def duplicate_requests(requests: DataFrame) -> DataFrame:
     counts = requests.groupBy("request_id").agg(F.count(F.lit(1)).alias("copies"))
     return counts.filter(F.col("copies") > 1)
 
-
-__all__ = ["read_archive", "ingest_purchases", "duplicate_requests", "once_per_record"]
