@@ -148,58 +148,72 @@ def topic_roundtrip(spark: SparkSession, base: str, date_format: str = "iso") ->
 # ---- purchase operators over the archive ------------------------------------
 
 def mask_cards(spark: SparkSession, base: str) -> DataFrame:
+    """Archived purchases with card numbers masked to the fourth dash group."""
     return P.mask_cards(_archive_once(spark, base))
 
 
 def reward_points(spark: SparkSession, base: str) -> DataFrame:
+    """Spend in cents and points earned by each scorable archived purchase."""
     return _scored(spark, base).select("src_partition", "src_offset", "customerId", "spend", "points")
 
 
 def rekey_by_customer(spark: SparkSession, base: str) -> DataFrame:
+    """Archived purchases keyed by the customer id of the purchase value."""
     return P.rekey_by_customer(_archive_once(spark, base))
 
 
 def big_spenders(spark: SparkSession, base: str) -> DataFrame:
+    """Masked archived purchases with a unit price strictly above the threshold."""
     return once_per_record(P.mask_cards(P.big_spenders(_archive(spark, base))))
 
 
 def rekey_by_time(spark: SparkSession, base: str) -> DataFrame:
+    """Big spenders keyed by the epoch milliseconds of their nested key's date."""
     return once_per_record(P.rekey_by_time(P.mask_cards(P.big_spenders(_archive(spark, base)))))
 
 
 def route_regions(spark: SparkSession, base: str) -> DataFrame:
+    """Masked archived purchases routed to the north or south region, others dropped."""
     return once_per_record(P.route_regions(P.mask_cards(_archive(spark, base))))
 
 
 def region_north(spark: SparkSession, base: str) -> DataFrame:
+    """Masked archived purchases of north-region stores."""
     return once_per_record(P.region_north(P.mask_cards(_archive(spark, base))))
 
 
 def region_south(spark: SparkSession, base: str) -> DataFrame:
+    """Masked archived purchases of south-region stores."""
     return once_per_record(P.region_south(P.mask_cards(_archive(spark, base))))
 
 
 def watchlist_purchases(spark: SparkSession, base: str) -> DataFrame:
+    """Masked archived purchases whose record key names a watch-listed customer."""
     return once_per_record(P.mask_cards(P.watchlist_purchases(_archive(spark, base))))
 
 
 def security_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """A warning line per watch-listed archived purchase, facts from the value."""
     return once_per_record(P.security_alerts(P.watchlist_purchases(_archive(spark, base))))
 
 
 def item_names(spark: SparkSession, base: str) -> DataFrame:
+    """The record key and item name of each archived purchase."""
     return once_per_record(P.item_names(_archive(spark, base)))
 
 
 def item_names_upper(spark: SparkSession, base: str) -> DataFrame:
+    """The record key and upper-cased item name of each archived purchase."""
     return once_per_record(P.item_names_upper(_archive(spark, base)))
 
 
 def watchlist_big_spenders(spark: SparkSession, base: str) -> DataFrame:
+    """Archived purchases both under a watch-listed key and above the threshold."""
     return once_per_record(P.watchlist_big_spenders(_archive(spark, base)))
 
 
 def simple_rewards(spark: SparkSession, base: str) -> DataFrame:
+    """A stateless reward per archived purchase (total = its own points)."""
     return once_per_record(W.simple_rewards(_archive(spark, base)))
 
 
@@ -209,24 +223,29 @@ def running_rewards(spark: SparkSession, base: str, block_span: int = DEFAULT_BL
 
 
 def reward_balances(spark: SparkSession, base: str) -> DataFrame:
+    """Each customer's points balance over the archive."""
     return W.reward_balances(_scored(spark, base))
 
 
 # ---- reports ----------------------------------------------------------------
 
 def region_points_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Purchases, spend and points per region, unrouted stores as 'none'."""
     return R.region_points_totals(_scored(spark, base, keep=("store",)))
 
 
 def store_sales_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Purchases, units, spend and points per case-folded store code."""
     return R.store_sales_summary(_scored(spark, base, keep=("store", "quantity")))
 
 
 def customer_reward_statement(spark: SparkSession, base: str) -> DataFrame:
+    """Per customer: purchases, spend, balance, first and last purchase."""
     return R.customer_reward_statement(_scored(spark, base, keep=("transactionDate",)))
 
 
 def daily_store_points(spark: SparkSession, base: str) -> DataFrame:
+    """Purchases, spend and points per UTC day and case-folded store."""
     return R.daily_store_points(_scored(spark, base, keep=("store", "transactionDate")))
 
 
@@ -236,24 +255,29 @@ def bigspender_share_by_store(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_items_by_spend(spark: SparkSession, base: str) -> DataFrame:
+    """The ten items with the highest total spend, boundary ties kept."""
     return R.top_items_by_spend(_scored(spark, base, keep=("item",)))
 
 
 def top_customers_by_points(spark: SparkSession, base: str) -> DataFrame:
+    """The hundred customers with the largest balances, boundary ties kept."""
     return R.top_customers_by_points(reward_balances(spark, base))
 
 
 def purchase_gaps(spark: SparkSession, base: str, block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
+    """Milliseconds since each customer's previous purchase in arrival order."""
     return R.purchase_gaps(_archive(spark, base), block_span)
 
 
 # ---- data quality -----------------------------------------------------------
 
 def key_copy_mismatches(spark: SparkSession, base: str) -> DataFrame:
+    """Archived purchases whose key, nested key and value disagree."""
     return once_per_record(Q.key_copy_mismatches(_archive(spark, base)))
 
 
 def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
+    """Identical key and value bytes delivered at several offsets."""
     return Q.duplicate_deliveries(_log(spark, base))
 
 
@@ -278,28 +302,34 @@ def unrouted_stores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def invalid_card_formats(spark: SparkSession, base: str) -> DataFrame:
+    """Archived purchases whose card masks to a bare 'xxxx'."""
     return once_per_record(Q.invalid_card_formats(_archive(spark, base)))
 
 
 def bigspender_key_collisions(spark: SparkSession, base: str) -> DataFrame:
+    """Bigspenders topic keys carried by several records."""
     return Q.key_collisions(rekey_by_time(spark, base))
 
 
 # ---- sketches -----------------------------------------------------------------
 
 def approx_customers_per_store(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct customers per case-folded store (HyperLogLog)."""
     return S.approx_customers_per_store(_archive(spark, base))
 
 
 def approx_cards_per_customer(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct cards used by each customer (HyperLogLog)."""
     return S.approx_cards_per_customer(_archive(spark, base))
 
 
 def approx_spend_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate spend p50, p90 and p99 per region."""
     return S.approx_spend_quantiles(_scored(spark, base, keep=("store",)))
 
 
 def approx_top_items(spark: SparkSession, base: str) -> DataFrame:
+    """Frequent items with estimated counts, from mergeable summaries."""
     return S.approx_top_items(_archive(spark, base))
 
 
