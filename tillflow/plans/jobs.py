@@ -250,6 +250,7 @@ def daily_store_points(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bigspender_share_by_store(spark: SparkSession, base: str) -> DataFrame:
+    """Share of purchases above the threshold per case-folded store."""
     rows = once_per_record(_archive(spark, base).select("src_partition", "src_offset", "store", "price"))
     return R.bigspender_share_by_store(rows)
 
@@ -282,21 +283,25 @@ def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
 
 
 def deduplicated_purchases(spark: SparkSession, base: str) -> DataFrame:
+    """Valid topic purchases with redelivered copies removed (first kept)."""
     records = _log(spark, base)
     return Q.first_deliveries(records, J.decode_purchases(records, on_error="quarantine"))
 
 
 def late_arrivals(spark: SparkSession, base: str, allowed_ms: int = Q.HOUR_MS) -> DataFrame:
+    """Valid purchases that reached the broker more than the allowed delay late."""
     valid = J.classify(_log(spark, base)).valid
     return once_per_record(Q.late_arrivals(valid, allowed_ms))
 
 
 def customer_case_collisions(spark: SparkSession, base: str) -> DataFrame:
+    """Customer ids differing only in case, each with its own balance."""
     rows = once_per_record(_archive(spark, base).select("src_partition", "src_offset", "customerId"))
     return Q.customer_case_collisions(rows)
 
 
 def unrouted_stores(spark: SparkSession, base: str) -> DataFrame:
+    """Archived purchases per exact store code that no region takes."""
     rows = once_per_record(_archive(spark, base).select("src_partition", "src_offset", "store"))
     return Q.unrouted_stores(rows)
 
