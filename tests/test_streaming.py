@@ -67,7 +67,11 @@ def test_stream_aggregates_equal_batch_aggregates(spark, tables):
     assert all(abs(got[h] - exact[h]) <= 0.05 * exact[h] for h in exact)
 
 
-def test_state_orders_rows_split_over_batches_and_skips_late_copies(spark):
+@pytest.mark.parametrize("arrow_rows", [10000, 1])
+def test_state_orders_rows_split_over_batches_and_skips_late_copies(spark, arrow_rows):
+    # With one row per Arrow batch, each customer's rows reach the state
+    # function in many chunks, which must still be scored in offset order.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(arrow_rows))
     run = new_run_dir(spark, "state-test")
     # Rows of customer 'a' arrive out of order inside a batch; a copy of offset 1 lands again later.
     batches = [
@@ -82,6 +86,7 @@ def test_state_orders_rows_split_over_batches_and_skips_late_copies(spark):
     q = (running_rewards_stream(stream).writeStream.format("parquet").option("path", f"{run}/out")
          .option("checkpointLocation", f"{run}/ck").trigger(availableNow=True).start())
     q.awaitTermination()
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     got = sorted((r.src_offset, r.customerId, r.totalPoints) for r in spark.read.parquet(f"{run}/out").collect())
     assert got == [(1, "a", 1), (2, "b", 7), (3, "a", 6), (4, "a", 16), (5, "b", 5), (6, "a", 116)]
 
