@@ -3,7 +3,7 @@
 purchases ─┬─ unchanged ─────────────────────────────► storage (clear cards)
            └─ mask card ─► masked ─┬─ running points ─► rewards
                                    ├─ price > 5.00 ───► bigspenders
-                                   ├─ by store ───────► north / south
+                                   ├─ by store ───────► north / south (partitions of masked)
                                    └─ watch list ─────► alerts
 
 The topic is decoded and de-duplicated once and written as the storage
@@ -18,39 +18,47 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillflow.config import DEFAULT_BLOCK_SPAN, DEFAULT_RULES, Rules
+from tillflow.functions import region_of
 from tillflow.operators.purchases import (big_spenders, mask_cards, rekey_by_time,
-                                          route_regions, security_alerts, watchlist_purchases)
+                                          security_alerts, watchlist_purchases)
 from tillflow.operators.rewards import reward_points, running_rewards
 from tillflow.sources.purchase_json import classify, fail_on_invalid
 from tillflow.sources.topics import once_per_record
 from tillflow.schemas import PURCHASE_COLUMNS
 
 OUTPUTS = ("storage", "masked", "rewards", "bigspenders", "north", "south", "alerts")
+UNROUTED = "none"
 
 
 def derived_outputs(storage: DataFrame, rules: Rules = DEFAULT_RULES,
                     block_span: int = DEFAULT_BLOCK_SPAN) -> dict[str, DataFrame]:
-    """The six outputs that follow from the decoded purchases, by name."""
+    """The outputs that follow from the decoded purchases, by name.
+
+    ``masked`` carries a ``region`` column ('north', 'south' or 'none'):
+    written partitioned by it, the north and south outputs are its pruned
+    partitions rather than second copies of most masked rows.
+    """
     masked = mask_cards(storage)
-    regions = route_regions(masked, rules)
     return {
-        "masked": masked,
+        "masked": masked.withColumn("region", F.coalesce(region_of(F.col("store"), rules),
+                                                         F.lit(UNROUTED))),
         "rewards": running_rewards(reward_points(masked, rules), block_span, dedupe=False),
         "bigspenders": rekey_by_time(big_spenders(masked, rules)),
-        "north": regions.filter(F.col("region") == "north").drop("region"),
-        "south": regions.filter(F.col("region") == "south").drop("region"),
         "alerts": security_alerts(watchlist_purchases(masked, rules)),
     }
 
 
 def run_fanout(spark: SparkSession, records: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES,
-               on_error: str = "quarantine", block_span: int = DEFAULT_BLOCK_SPAN) -> dict[str, str]:
+               on_error: str = "quarantine",
+               block_span: int = DEFAULT_BLOCK_SPAN) -> dict[str, DataFrame]:
     """Run the dataflow over a topic and write every output under ``out_dir``,
     which must not hold outputs yet (nothing is overwritten).
 
-    Returns the folder of each output. Invalid records stop the job
-    (``on_error="fail"``) or go to the ``quarantine`` folder. The storage
-    folder holds clear card numbers and must be access-restricted.
+    Returns each output read back from its folder. Invalid records stop the
+    job (``on_error="fail"``) or go to the ``quarantine`` folder. The
+    storage folder holds clear card numbers and must be access-restricted.
+    The masked folder is partitioned by region; north and south read its
+    partitions.
     """
     rows = classify(records).rows
     if on_error == "fail":
@@ -58,20 +66,33 @@ def run_fanout(spark: SparkSession, records: DataFrame, out_dir: str, rules: Rul
     # Parse and de-duplicate once; the quarantine and storage writes both
     # read the persisted rows (recomputed from the topic if blocks are lost).
     rows = once_per_record(rows).persist()
-    paths = {name: f"{out_dir}/{name}" for name in OUTPUTS}
     try:
         if on_error != "fail":
             rows.filter(F.col("reason").isNotNull()).select(
                 "src_partition", "src_offset", "timestamp", "reason"
             ).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
         rows.filter(F.col("reason").isNull()).select(*PURCHASE_COLUMNS) \
-            .write.mode("errorifexists").parquet(paths["storage"])
+            .write.mode("errorifexists").parquet(f"{out_dir}/storage")
     finally:
         rows.unpersist()
-    storage = spark.read.parquet(paths["storage"])
+    storage = spark.read.parquet(f"{out_dir}/storage")
     for name, df in derived_outputs(storage, rules, block_span).items():
-        df.write.mode("errorifexists").parquet(paths[name])
-    return paths
+        writer = df.write.mode("errorifexists")
+        if name == "masked":
+            writer = writer.partitionBy("region")
+        writer.parquet(f"{out_dir}/{name}")
+    return read_fanout(spark, out_dir)
+
+
+def read_fanout(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The outputs of a finished fan-out run, by name."""
+    outputs = {name: spark.read.parquet(f"{out_dir}/{name}")
+               for name in ("storage", "rewards", "bigspenders", "alerts")}
+    masked = spark.read.parquet(f"{out_dir}/masked")
+    outputs["masked"] = masked.select(*PURCHASE_COLUMNS)
+    for region in ("north", "south"):
+        outputs[region] = masked.filter(F.col("region") == region).select(*PURCHASE_COLUMNS)
+    return outputs
 
 
 def fanout_summary(outputs: dict[str, DataFrame]) -> DataFrame:

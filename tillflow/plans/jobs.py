@@ -22,7 +22,7 @@ from tillflow.operators.forecast import store_demand_forecast as _forecast
 from tillflow.operators.links import card_edges, shared_card_groups as _groups
 from tillflow.operators.links import watchlist_card_links as _links
 from tillflow.operators.segments import customer_spend_segments as _segments
-from tillflow.plans.fanout import OUTPUTS, fanout_summary, run_fanout
+from tillflow.plans.fanout import fanout_summary, run_fanout
 from tillflow.sources import purchase_json as J
 from tillflow.sources.archive import duplicate_requests as _duplicate_requests
 from tillflow.sources.archive import ingest_purchases as _ingest
@@ -344,8 +344,7 @@ def purchase_fanout(spark: SparkSession, base: str, rules: Rules = DEFAULT_RULES
                     block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
     """Run the dataflow once, write its outputs and list what each received."""
     out = new_run_dir(spark, "fanout")
-    paths = run_fanout(spark, _log(spark, base), out, rules, "quarantine", block_span)
-    return fanout_summary({n: spark.read.parquet(paths[n]) for n in OUTPUTS})
+    return fanout_summary(run_fanout(spark, _log(spark, base), out, rules, "quarantine", block_span))
 
 
 

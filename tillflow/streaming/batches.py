@@ -22,8 +22,11 @@ class BatchFolders:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path(name)}/batch_id={batch_id}")
+    def write(self, df: DataFrame, name: str, batch_id: int, partition_by=()) -> None:
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path(name)}/batch_id={batch_id}")
 
     def read(self, spark: SparkSession, name: str, schema=None) -> DataFrame:
         try:

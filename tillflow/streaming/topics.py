@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillflow.config import DEFAULT_RULES, Rules
-from tillflow.functions import long_key_bytes
+from tillflow.functions import long_key_bytes, region_of
 from tillflow.operators.purchases import (big_spenders, mask_cards, rekey_by_time,
-                                          route_regions, security_alerts, watchlist_purchases)
+                                          security_alerts, watchlist_purchases)
 from tillflow.operators.rewards import reward_points
 from tillflow.schemas import PURCHASE_COLUMNS
 from tillflow.sources.purchase_json import classify, purchase_key_json, purchase_value_json
@@ -23,6 +23,8 @@ from tillflow.streaming.batches import BatchFolders, drop_written, record_progre
 from tillflow.streaming.running import running_rewards_stream
 
 RECORD_OUTPUTS = ("storage", "masked", "bigspenders", "north", "south", "alerts", "quarantine")
+REGIONS = ("north", "south")
+UNROUTED = "none"
 
 
 def _with_json(df: DataFrame) -> DataFrame:
@@ -32,24 +34,33 @@ def _with_json(df: DataFrame) -> DataFrame:
 
 
 def record_outputs(classified: DataFrame, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
-    """The per-record outputs of one de-duplicated batch of classified rows."""
+    """The per-record outputs of one de-duplicated batch of classified rows.
+
+    ``masked`` carries ``region`` ('north', 'south' or 'none') and is
+    written partitioned by it: the north and south topics are its pruned
+    partitions, not second copies of the same rows.
+    """
     valid = classified.filter(F.col("reason").isNull()).select(*PURCHASE_COLUMNS)
     masked = mask_cards(valid)
-    regions = route_regions(masked, rules)
     big = rekey_by_time(big_spenders(masked, rules))
+    region = F.coalesce(region_of(F.col("store"), rules), F.lit(UNROUTED))
     return {
         "storage": _with_json(valid),
-        "masked": _with_json(masked),
+        "masked": _with_json(masked).withColumn("region", region),
         "bigspenders": big.withColumn("key_bytes", long_key_bytes(F.col("key")))
                           .withColumn("value_bytes", purchase_value_json(big).cast("binary")),
-        "north": _with_json(regions.filter(F.col("region") == "north").drop("region")),
-        "south": _with_json(regions.filter(F.col("region") == "south").drop("region")),
         "alerts": security_alerts(watchlist_purchases(masked, rules)),
         "quarantine": classified.filter(F.col("reason").isNotNull()).select(
             "src_partition", "src_offset", "timestamp", "reason"),
     }
 
 
+def _written(outputs) -> list[str]:
+    """Folders to write for the requested outputs (regions live in masked)."""
+    names = ["masked" if n in REGIONS else n for n in outputs]
+    return list(dict.fromkeys(names))
+
+
 def write_record_batch(folders: BatchFolders, outputs=RECORD_OUTPUTS, rules: Rules = DEFAULT_RULES):
     """A ``foreachBatch`` function writing the chosen outputs of each batch."""
     def write(records: DataFrame, batch_id: int) -> None:
@@ -58,8 +69,9 @@ def write_record_batch(folders: BatchFolders, outputs=RECORD_OUTPUTS, rules: Rul
         rows = rows.persist()
         try:
             produced = record_outputs(rows, rules)
-            for name in outputs:
-                folders.write(produced[name], name, batch_id)
+            for name in _written(outputs):
+                folders.write(produced[name], name, batch_id,
+                              partition_by=("region",) if name == "masked" else ())
             record_progress(rows, folders, batch_id)
         finally:
             rows.unpersist()
@@ -104,5 +116,13 @@ def run_running_rewards(scored: DataFrame, sink: str, checkpoint: str, available
 
 
 def read_outputs(spark: SparkSession, out_dir: str, names) -> dict[str, DataFrame]:
+    """What the record outputs hold: every batch of each, north and south
+    as partitions of masked."""
     folders = BatchFolders(out_dir)
-    return {n: folders.read(spark, n).drop("batch_id") for n in names}
+    out = {}
+    for n in names:
+        if n in REGIONS:
+            out[n] = folders.read(spark, "masked").filter(F.col("region") == n).drop("batch_id", "region")
+        else:
+            out[n] = folders.read(spark, n).drop("batch_id", "region")
+    return out
