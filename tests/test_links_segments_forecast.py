@@ -119,3 +119,11 @@ def test_forecast_beats_a_flat_rate_on_a_held_out_week(spark):
     mae_model = (merged["purchases_forecast"] - merged["count"]).abs().mean()
     mae_flat = (flat - merged["count"]).abs().mean()
     assert mae_model < 0.7 * mae_flat
+
+
+def test_long_chain_of_shared_cards_is_one_group(spark):
+    # A chain c0 - c1 - ... - c199 where neighbours share one card.
+    rows = [(f"c{i:03d}", f"k{i}") for i in range(200)] + [(f"c{i + 1:03d}", f"k{i}") for i in range(199)]
+    df = spark.createDataFrame(rows, "customerId string, creditCardNumber string")
+    got = {(r.group_id, r.group_size) for r in shared_card_groups(card_edges(df)).collect()}
+    assert got == {("c000", 200)}

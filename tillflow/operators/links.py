@@ -2,9 +2,10 @@
 
 The link graph is bipartite: customers on one side, card numbers on the
 other, an edge wherever a card was used by a customer. Connected
-components come from min-label propagation: every round, each card takes
-the smallest label of its customers and each customer the smallest label
-of its cards, until no label changes. Shortest chains to the watch list
+components come from min-label propagation with pointer jumping: every
+round, each card takes the smallest label of its customers, each customer
+the smallest label of its cards and then the label of that label, until no
+label changes. Shortest chains to the watch list
 come from a breadth-first search over the same edges. Both are joins and
 group-bys per round; each round's result is checkpointed to the shared
 work folder, which cuts the lineage and survives lost executors. A card
@@ -40,8 +41,14 @@ def shared_card_groups(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
                            .withColumn("label", F.col("customerId")))
     for _ in range(max_rounds):
         card_label = edges.join(labels, "customerId").groupBy("card").agg(F.min("label").alias("label"))
-        new = (edges.join(card_label, "card").groupBy("customerId")
+        hop = (edges.join(card_label, "card").groupBy("customerId")
                .agg(F.min("label").alias("label")))
+        # Pointer jumping: a customer also takes its label's own label, so
+        # labels travel doubling distances and long chains of shared cards
+        # need a logarithmic number of rounds.
+        jumped = hop.join(labels.select(F.col("customerId").alias("label"),
+                                        F.col("label").alias("_via")), "label", "left")
+        new = jumped.select("customerId", F.least("label", F.coalesce("_via", "label")).alias("label"))
         new = _checkpointed(new)
         changed = new.join(labels.withColumnRenamed("label", "_old"), "customerId") \
                      .filter(F.col("label") != F.col("_old")).limit(1).count()
