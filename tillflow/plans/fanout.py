@@ -23,6 +23,7 @@ from tillflow.operators.purchases import (big_spenders, mask_cards, rekey_by_tim
                                           security_alerts, watchlist_purchases)
 from tillflow.operators.rewards import reward_points, running_rewards
 from tillflow.sources.purchase_json import classify, fail_on_invalid
+from tillflow.sources.topic_files import restrict_access
 from tillflow.sources.topics import once_per_record
 from tillflow.schemas import PURCHASE_COLUMNS
 
@@ -75,6 +76,7 @@ def run_fanout(spark: SparkSession, records: DataFrame, out_dir: str, rules: Rul
             .write.mode("errorifexists").parquet(f"{out_dir}/storage")
     finally:
         rows.unpersist()
+    restrict_access(spark, f"{out_dir}/storage")
     storage = spark.read.parquet(f"{out_dir}/storage")
     for name, df in derived_outputs(storage, rules, block_span).items():
         writer = df.write.mode("errorifexists")

@@ -10,7 +10,7 @@ shuffle that needs is smallest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillflow.config import DEFAULT_BLOCK_SPAN, DEFAULT_RULES, Rules, new_run_dir
 from tillflow.operators import purchases as P
@@ -23,13 +23,14 @@ from tillflow.operators.links import card_edges, shared_card_groups as _groups
 from tillflow.operators.links import watchlist_card_links as _links
 from tillflow.operators.segments import customer_spend_segments as _segments
 from tillflow.plans.fanout import fanout_summary, run_fanout
+from tillflow.schemas import REWARD_COLUMNS
 from tillflow.sources import purchase_json as J
 from tillflow.sources.archive import duplicate_requests as _duplicate_requests
 from tillflow.sources.archive import ingest_purchases as _ingest
 from tillflow.sources.archive import read_archive
 from tillflow.sources.generator import generate_purchases as _generate
 from tillflow.sources.changelog import opening_balances, restore_points_balances as _restore
-from tillflow.sources.topic_files import append_records, read_back_in_order
+from tillflow.sources.topic_files import append_records, read_back_in_order, restrict_access
 from tillflow.sources.topics import once_per_record, read_topic, topic_scan as _topic_scan
 
 
@@ -71,8 +72,11 @@ def decode_purchases(spark: SparkSession, base: str) -> DataFrame:
 
 
 def purchase_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """The topic's invalid records with the first rule each breaks."""
-    return J.quarantine(_log(spark, base))
+    """The topic's invalid records with the first rule each breaks, written
+    to a quarantine folder of their own (no payload) and read back."""
+    folder = f"{new_run_dir(spark, 'quarantine')}/quarantine"
+    J.quarantine(_log(spark, base)).write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def bad_record_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -81,8 +85,12 @@ def bad_record_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def raw_archive(spark: SparkSession, base: str) -> DataFrame:
-    """Every valid purchase exactly as decoded, card numbers clear."""
-    return _decoded(spark, base)
+    """Every valid purchase exactly as decoded, card numbers clear, written to
+    an owner-only storage folder and read back."""
+    folder = f"{new_run_dir(spark, 'storage')}/storage"
+    _decoded(spark, base).write.mode("errorifexists").parquet(folder)
+    restrict_access(spark, folder)
+    return spark.read.parquet(folder)
 
 
 def ingest_purchases(spark: SparkSession, base: str) -> DataFrame:
@@ -90,11 +98,22 @@ def ingest_purchases(spark: SparkSession, base: str) -> DataFrame:
     return _ingest(_table(spark, base, "buy_requests"))
 
 
-def shop_producer(spark: SparkSession, base: str) -> DataFrame:
-    """Shop requests as purchases-topic records: JSON key and value."""
+def shop_producer(spark: SparkSession, base: str, partitions: int = 1) -> DataFrame:
+    """Shop requests published to a purchases topic folder as UTF-8 JSON key
+    and value records (partition by key hash, offset by request id), read back."""
     rows = _ingest(_table(spark, base, "buy_requests"))
-    return rows.select("request_id", J.purchase_key_json(rows).alias("key_json"),
-                       J.purchase_value_json(rows).alias("value_json"))
+    key = J.purchase_key_json(rows).cast("binary")
+    records = rows.select(
+        key.alias("key"), J.purchase_value_json(rows).cast("binary").alias("value"),
+        F.lit("purchases").alias("topic"),
+        F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int").alias("partition"),
+        F.col("request_id").alias("offset"), F.current_timestamp().alias("timestamp"),
+        F.lit(None).cast("array<struct<key:string,value:binary>>").alias("headers"))
+    folder = f"{new_run_dir(spark, 'purchases')}/purchases"
+    append_records(records, folder)
+    back = spark.read.parquet(folder)
+    return back.select(F.col("offset").alias("request_id"), F.col("key").cast("string").alias("key_json"),
+                       F.col("value").cast("string").alias("value_json"))
 
 
 def encode_purchases(spark: SparkSession, base: str) -> DataFrame:
@@ -130,10 +149,16 @@ def restore_points_balances(spark: SparkSession, base: str) -> DataFrame:
 
 def rewards_restore_resume(spark: SparkSession, base: str,
                            block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:
-    """Running rewards over the topic, continuing from restored balances."""
+    """Running rewards over the topic, continuing from balances restored from
+    the points store's change log, written as rewards-topic records (customer
+    id key, JSON value) and read back."""
     opening = opening_balances(_restore(_table(spark, base, "points_changelog")))
     scored = W.reward_points(P.mask_cards(_decoded(spark, base)))
-    return W.running_rewards(scored, block_span, opening=opening, dedupe=False)
+    rewards = W.running_rewards(scored, block_span, opening=opening, dedupe=False)
+    topic = J.encode_rewards(rewards).join(rewards, ["src_partition", "src_offset"])
+    folder = f"{new_run_dir(spark, 'rewards')}/rewards"
+    topic.write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder).select(*REWARD_COLUMNS)
 
 
 def topic_roundtrip(spark: SparkSession, base: str, date_format: str = "iso") -> DataFrame:

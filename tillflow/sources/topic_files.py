@@ -45,3 +45,15 @@ def read_back_in_order(spark: SparkSession, folder: str, partition: str = "parti
                        offset: str = "offset") -> DataFrame:
     """A landed topic sorted by partition, then offset (a range-partitioned sort)."""
     return spark.read.parquet(folder).orderBy(partition, offset)
+
+
+def restrict_access(spark: SparkSession, folder: str, mode: int = 0o700) -> None:
+    """Limit a written folder to its owner (clear card numbers live there).
+
+    Uses the Hadoop FileSystem permission call, which HDFS and local disks
+    honour; object stores ignore it and rely on bucket policies instead.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.setPermission(path, jvm.org.apache.hadoop.fs.permission.FsPermission(mode))

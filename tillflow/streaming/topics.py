@@ -19,6 +19,7 @@ from tillflow.operators.purchases import (big_spenders, mask_cards, rekey_by_tim
 from tillflow.operators.rewards import reward_points
 from tillflow.schemas import PURCHASE_COLUMNS
 from tillflow.sources.purchase_json import classify, purchase_key_json, purchase_value_json
+from tillflow.sources.topic_files import restrict_access
 from tillflow.streaming.batches import BatchFolders, drop_written, record_progress
 from tillflow.streaming.running import running_rewards_stream
 
@@ -72,6 +73,8 @@ def write_record_batch(folders: BatchFolders, outputs=RECORD_OUTPUTS, rules: Rul
             for name in _written(outputs):
                 folders.write(produced[name], name, batch_id,
                               partition_by=("region",) if name == "masked" else ())
+                if name == "storage":
+                    restrict_access(records.sparkSession, folders.path(name))
             record_progress(rows, folders, batch_id)
         finally:
             rows.unpersist()
