@@ -113,3 +113,36 @@ def test_watchlist_links_on_tables_match_breadth_first_search(spark, small_table
                     q.append(n)
     got = {r.customerId: r.hops for r in jobs.watchlist_card_links(spark, small_tables).collect()}
     assert got == dist
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_generated_purchases_follow_the_archive(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    archive = jobs._archive(spark, tables)
+    gen = jobs.generate_purchases(spark, tables)
+    assert gen.count() == archive.count()
+    for field in ("customerId", "item", "creditCardNumber", "store"):
+        seen = {r[0] for r in archive.select(field).distinct().collect()}
+        drawn = {r[0] for r in gen.select(field).distinct().collect()}
+        assert drawn <= seen, field
+    assert gen.filter(~F.col("quantity").between(1, 9) | ~F.col("price").between(1.0, 10.0)).count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_forecast_covers_every_store_for_a_week(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    fc = jobs.store_demand_forecast(spark, tables)
+    stores = {r[0] for r in jobs._archive(spark, tables).filter(
+        F.col("store").isNotNull() & F.col("transactionDate").isNotNull()).select(F.upper("store")).distinct().collect()}
+    per_store = {r.store: r.n for r in fc.groupBy("store").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert stores <= set(per_store) and set(per_store.values()) == {168}
+    assert fc.filter((F.col("purchases_forecast") < 0) | F.col("purchases_forecast").isNull()).count() == 0
+
+
+def test_segments_cover_every_member_once(spark, small_tables):
+    seg = jobs.customer_spend_segments(spark, small_tables)
+    members = jobs._archive(spark, small_tables).filter(
+        F.col("customerId").rlike(r"^m[0-9]{9}$") & F.col("quantity").isNotNull()
+        & F.col("price").isNotNull() & ~F.isnan("price")).select("customerId").distinct().count()
+    assert seg.count() == members == seg.select("customerId").distinct().count()
+    assert {r.segment for r in seg.select("segment").distinct().collect()} == {0, 1, 2, 3}
