@@ -17,6 +17,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -27,41 +28,57 @@ from tillflow.schemas import REWARD_COLUMNS
 # Workers may not have this package installed; ship its functions by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-REWARD_SCHEMA = ("src_partition int, src_offset bigint, customerId string, points bigint, "
-                 "spend double, totalPoints bigint, timeSinceLastPurchase int")
+SCORED_SCHEMA = ("src_partition int, src_offset bigint, customerId string, points bigint, "
+                 "spend double, totalPoints bigint")
 STATE_SCHEMA = "total bigint, partitions array<int>, offsets array<bigint>"
 
 
 def advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Score one customer's rows of a micro-batch in arrival order."""
-    rows = pd.concat(list(chunks), ignore_index=True)
+    """Score one customer's rows of a micro-batch in arrival order.
+
+    Plain numpy on the columns keeps the per-customer cost small: one
+    lexicographic sort, a mask for repeated and already-scored positions,
+    and a cumulative sum.
+    """
+    frames = list(chunks)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    part = rows["src_partition"].to_numpy()
+    off = rows["src_offset"].to_numpy()
+    order = np.lexsort((off, part))
+    part, off = part[order], off[order]
+    keep = np.ones(len(order), dtype=bool)
+    keep[1:] = (part[1:] != part[:-1]) | (off[1:] != off[:-1])
     if state.exists:
         total, partitions, offsets = state.get
         seen = dict(zip(partitions, offsets))
+        for p, high in seen.items():
+            keep &= ~((part == p) & (off <= high))
     else:
         total, seen = 0, {}
-    rows = rows.drop_duplicates(["src_partition", "src_offset"])
-    if seen:
-        high = rows["src_partition"].map(seen).fillna(-1)
-        rows = rows[rows["src_offset"] > high]
-    if rows.empty:
+    if not keep.any():
         return
-    rows = rows.sort_values(["src_partition", "src_offset"], kind="stable")
-    rows["totalPoints"] = total + rows["points"].cumsum()
-    rows["timeSinceLastPurchase"] = pd.Series([None] * len(rows), dtype="Int32", index=rows.index)
-    latest = rows.groupby("src_partition")["src_offset"].max()
-    for p, o in latest.items():
-        seen[int(p)] = max(int(o), seen.get(int(p), -1))
-    state.update((int(rows["totalPoints"].iloc[-1]), list(seen.keys()), list(seen.values())))
-    yield rows[REWARD_COLUMNS]
+    chosen = order[keep]
+    part, off = part[keep], off[keep]
+    points = rows["points"].to_numpy()[chosen]
+    totals = total + np.cumsum(points)
+    # Rows are sorted by partition, so the last row of each partition run
+    # holds that partition's highest offset.
+    last = np.r_[part[1:] != part[:-1], True]
+    for p, o in zip(part[last].tolist(), off[last].tolist()):
+        seen[p] = max(o, seen.get(p, -1))
+    state.update((int(totals[-1]), list(seen.keys()), list(seen.values())))
+    yield pd.DataFrame({
+        "src_partition": part, "src_offset": off, "customerId": key[0], "points": points,
+        "spend": rows["spend"].to_numpy()[chosen], "totalPoints": totals})
 
 
 def running_rewards_stream(scored: DataFrame) -> DataFrame:
     """Streaming rewards with running balances from a stream of scored rows
     (src_partition, src_offset, customerId, points, spend)."""
     rows = scored.select("src_partition", "src_offset", "customerId", "points", "spend")
-    return rows.groupBy("customerId").applyInPandasWithState(
-        advance, REWARD_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    rewards = rows.groupBy("customerId").applyInPandasWithState(
+        advance, SCORED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return rewards.withColumn("timeSinceLastPurchase", F.lit(None).cast("int")).select(*REWARD_COLUMNS)
 
 
 def balances_from_state(spark: SparkSession, checkpoint: str) -> DataFrame:
