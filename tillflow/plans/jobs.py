@@ -155,7 +155,8 @@ def rewards_restore_resume(spark: SparkSession, base: str,
     opening = opening_balances(_restore(_table(spark, base, "points_changelog")))
     scored = W.reward_points(P.mask_cards(_decoded(spark, base)))
     rewards = W.running_rewards(scored, block_span, opening=opening, dedupe=False)
-    topic = J.encode_rewards(rewards).join(rewards, ["src_partition", "src_offset"])
+    topic = rewards.select("*", J.reward_key(rewards).alias("key"),
+                           J.reward_value_json(rewards).cast("binary").alias("value"))
     folder = f"{new_run_dir(spark, 'rewards')}/rewards"
     topic.write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder).select(*REWARD_COLUMNS)

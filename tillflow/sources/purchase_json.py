@@ -281,14 +281,24 @@ def encode_purchases(purchases: DataFrame, date_format: str = "iso") -> DataFram
         purchase_value_json(kept, date_format).alias("value_json"))
 
 
+def reward_key(rewards: DataFrame) -> Column:
+    """The rewards-topic key: the customer id as plain UTF-8 bytes."""
+    return F.encode("customerId", "UTF-8")
+
+
+def reward_value_json(rewards: DataFrame) -> Column:
+    """The rewards-topic value: the JSON reward, a null gap written as null."""
+    return F.to_json(F.struct("customerId", "points", "spend", "totalPoints",
+                              "timeSinceLastPurchase"), _JSON_OPTIONS)
+
+
 def encode_rewards(rewards: DataFrame) -> DataFrame:
     """Records of the rewards topic: the customer id's UTF-8 bytes as the
     key (shown as hex) and the JSON reward value."""
     return rewards.select(
         "src_partition", "src_offset",
-        F.hex(F.encode("customerId", "UTF-8")).alias("key_hex"),
-        F.to_json(F.struct("customerId", "points", "spend", "totalPoints",
-                           "timeSinceLastPurchase"), _JSON_OPTIONS).alias("value_json"))
+        F.hex(reward_key(rewards)).alias("key_hex"),
+        reward_value_json(rewards).alias("value_json"))
 
 
 def encode_big_spenders(rekeyed: DataFrame, date_format: str = "iso") -> DataFrame:

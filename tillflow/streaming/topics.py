@@ -18,7 +18,8 @@ from tillflow.operators.purchases import (big_spenders, mask_cards, rekey_by_tim
                                           security_alerts, watchlist_purchases)
 from tillflow.operators.rewards import reward_points
 from tillflow.schemas import PURCHASE_COLUMNS
-from tillflow.sources.purchase_json import classify, purchase_key_json, purchase_value_json
+from tillflow.sources.purchase_json import (classify, purchase_key_json, purchase_value_json,
+                                           reward_key, reward_value_json)
 from tillflow.sources.topic_files import restrict_access
 from tillflow.streaming.batches import BatchFolders, drop_written, record_progress
 from tillflow.streaming.running import running_rewards_stream
@@ -107,10 +108,8 @@ def run_running_rewards(scored: DataFrame, sink: str, checkpoint: str, available
     """
     rewards = running_rewards_stream(scored)
     if as_topic:
-        rewards = rewards.withColumn("key_bytes", F.encode("customerId", "UTF-8")).withColumn(
-            "value_bytes", F.to_json(F.struct("customerId", "points", "spend", "totalPoints",
-                                              "timeSinceLastPurchase"),
-                                     {"ignoreNullFields": "false"}).cast("binary"))
+        rewards = rewards.withColumn("key_bytes", reward_key(rewards)).withColumn(
+            "value_bytes", reward_value_json(rewards).cast("binary"))
     w = (rewards.writeStream.format("parquet").option("path", sink)
          .option("checkpointLocation", checkpoint).outputMode("append"))
     if available_now:
