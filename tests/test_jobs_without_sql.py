@@ -146,3 +146,19 @@ def test_segments_cover_every_member_once(spark, small_tables):
         & F.col("price").isNotNull() & ~F.isnan("price")).select("customerId").distinct().count()
     assert seg.count() == members == seg.select("customerId").distinct().count()
     assert {r.segment for r in seg.select("segment").distinct().collect()} == {0, 1, 2, 3}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_only_storage_holds_clear_cards(spark, data_root, folder):
+    summary = jobs.purchase_fanout(spark, f"{data_root}/{folder}")
+    masked_form = F.col("creditCardNumber").rlike(r"^xxxx(-xxxx-xxxx-.*)?$")
+    by_output = {r.output: (r.n, r.masked, r.cards) for r in summary.groupBy("output").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(masked_form.cast("int")).alias("masked"),
+        F.count("creditCardNumber").alias("cards")).collect()}
+    for name in ("masked", "bigspenders", "north", "south"):
+        n, masked, cards = by_output[name]
+        assert masked == cards == n, name
+    for name in ("rewards", "alerts"):
+        assert by_output[name][2] == 0, name
+    n, masked, cards = by_output["storage"]
+    assert cards == n and masked < n
