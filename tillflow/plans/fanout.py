@@ -56,28 +56,22 @@ def run_fanout(spark: SparkSession, records: DataFrame, out_dir: str, rules: Rul
     which must not hold outputs yet (nothing is overwritten).
 
     Returns each output read back from its folder. Invalid records stop the
-    job (``on_error="fail"``) or go to the ``quarantine`` folder. The
-    storage folder holds clear card numbers and must be access-restricted.
-    The masked folder is partitioned by region; north and south read its
-    partitions.
+    job (``on_error="fail"``) or are quarantined. Storage and quarantine
+    share the owner-only ``records`` folder, partitioned by kind (storage
+    holds clear card numbers; quarantine rows hold no payload). The masked
+    folder is partitioned by region; north and south read its partitions.
     """
     rows = classify(records).rows
     if on_error == "fail":
         rows = fail_on_invalid(rows)
-    # Parse and de-duplicate once; the quarantine and storage writes both
-    # read the persisted rows (recomputed from the topic if blocks are lost).
-    rows = once_per_record(rows).persist()
-    try:
-        if on_error != "fail":
-            rows.filter(F.col("reason").isNotNull()).select(
-                "src_partition", "src_offset", "timestamp", "reason"
-            ).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-        rows.filter(F.col("reason").isNull()).select(*PURCHASE_COLUMNS) \
-            .write.mode("errorifexists").parquet(f"{out_dir}/storage")
-    finally:
-        rows.unpersist()
-    restrict_access(spark, f"{out_dir}/storage")
-    storage = spark.read.parquet(f"{out_dir}/storage")
+    # Parse and de-duplicate once and write valid and invalid records in one
+    # pass, as one table split by kind: 'storage' rows carry the purchase,
+    # 'quarantine' rows only their position, broker time and reason.
+    kind = F.when(F.col("reason").isNull(), F.lit("storage")).otherwise(F.lit("quarantine"))
+    once_per_record(rows).withColumn("kind", kind) \
+        .write.mode("errorifexists").partitionBy("kind").parquet(f"{out_dir}/records")
+    restrict_access(spark, f"{out_dir}/records")
+    storage = read_fanout_records(spark, out_dir, "storage")
     for name, df in derived_outputs(storage, rules, block_span).items():
         writer = df.write.mode("errorifexists")
         if name == "masked":
@@ -86,10 +80,20 @@ def run_fanout(spark: SparkSession, records: DataFrame, out_dir: str, rules: Rul
     return read_fanout(spark, out_dir)
 
 
+def read_fanout_records(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
+    """The storage output (valid purchases, cards clear) or the quarantine."""
+    records = spark.read.parquet(f"{out_dir}/records").filter(F.col("kind") == kind)
+    if kind == "storage":
+        return records.select(*PURCHASE_COLUMNS)
+    return records.select("src_partition", "src_offset", "timestamp", "reason")
+
+
 def read_fanout(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The outputs of a finished fan-out run, by name."""
     outputs = {name: spark.read.parquet(f"{out_dir}/{name}")
-               for name in ("storage", "rewards", "bigspenders", "alerts")}
+               for name in ("rewards", "bigspenders", "alerts")}
+    outputs["storage"] = read_fanout_records(spark, out_dir, "storage")
+    outputs["quarantine"] = read_fanout_records(spark, out_dir, "quarantine")
     masked = spark.read.parquet(f"{out_dir}/masked")
     outputs["masked"] = masked.select(*PURCHASE_COLUMNS)
     for region in ("north", "south"):

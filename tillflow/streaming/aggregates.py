@@ -16,7 +16,7 @@ from tillflow.functions import is_watchlisted, region_of
 from tillflow.operators.reports import utc_hour
 from tillflow.operators.rewards import reward_points
 from tillflow.sources.purchase_json import classify
-from tillflow.streaming.batches import BatchFolders, drop_written, record_progress
+from tillflow.streaming.batches import BatchFolders, distinct_positions, drop_written, record_progress
 
 PARTIALS = "partials"
 SKETCH_LG_K = 14
@@ -24,8 +24,7 @@ SKETCH_LG_K = 14
 
 def _new_valid(records: DataFrame, folders: BatchFolders, batch_id: int):
     rows = classify(records).rows
-    rows = drop_written(rows, folders, batch_id).dropDuplicates(["src_partition", "src_offset"])
-    return rows
+    return distinct_positions(drop_written(rows, folders, batch_id))
 
 
 def _partial_writer(folders: BatchFolders, partial_of):

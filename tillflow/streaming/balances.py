@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillflow.streaming.batches import BatchFolders
-from tillflow.streaming.running import running_rewards_stream
+from tillflow.streaming.running import running_rewards_stream, state_partitions
 
 UPSERTS = "upserts"
 
@@ -28,13 +28,15 @@ def upsert_writer(folders: BatchFolders):
     return write
 
 
-def run_balance_upserts(scored: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
+def run_balance_upserts(scored: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
+                        partitions: int | None = None):
     """Start the running-rewards query that merges balances after each batch."""
     w = running_rewards_stream(scored).writeStream.foreachBatch(upsert_writer(BatchFolders(out_dir)))
     w = w.option("checkpointLocation", checkpoint)
     if available_now:
         w = w.trigger(availableNow=True)
-    return w.start()
+    with state_partitions(scored.sparkSession, partitions):
+        return w.start()
 
 
 def read_balances(spark: SparkSession, out_dir: str) -> DataFrame:

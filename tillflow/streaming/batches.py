@@ -63,3 +63,17 @@ def record_progress(batch: DataFrame, folders: BatchFolders, batch_id: int,
     """Remember the highest offset this batch saw in each partition."""
     marks = batch.groupBy(partition).agg(F.max(offset).alias(offset))
     folders.write(marks, PROGRESS, batch_id)
+
+
+def distinct_positions(rows: DataFrame, partition: str = "src_partition",
+                       offset: str = "src_offset") -> DataFrame:
+    """One row per position within a micro-batch, spread over one partition
+    per core.
+
+    The result is persisted by the writers; a cached plan keeps its shuffle
+    partitioning (adaptive coalescing is off for cached plans), so the
+    shuffle is sized to the cluster's cores rather than to the batch-query
+    shuffle setting, which would write hundreds of tiny files per output.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, partition, offset).dropDuplicates([partition, offset])

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -81,6 +82,26 @@ def running_rewards_stream(scored: DataFrame) -> DataFrame:
     return rewards.withColumn("timeSinceLastPurchase", F.lit(None).cast("int")).select(*REWARD_COLUMNS)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None):
+    """Start stateful queries with ``partitions`` state partitions (default:
+    the cluster's cores).
+
+    A streaming query fixes its state partitioning from the session's
+    shuffle-partition setting when it first starts and keeps it in its
+    checkpoint; a setting meant for batch shuffles (200 by default) would
+    make every micro-batch load and commit that many mostly empty state
+    stores. The session setting is restored once the query has started.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def balances_from_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Each customer's balance as kept in a running-rewards query's state."""
     state = spark.read.format("statestore").load(checkpoint)

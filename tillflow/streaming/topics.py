@@ -21,8 +21,8 @@ from tillflow.schemas import PURCHASE_COLUMNS
 from tillflow.sources.purchase_json import (classify, purchase_key_json, purchase_value_json,
                                            reward_key, reward_value_json)
 from tillflow.sources.topic_files import restrict_access
-from tillflow.streaming.batches import BatchFolders, drop_written, record_progress
-from tillflow.streaming.running import running_rewards_stream
+from tillflow.streaming.batches import BatchFolders, distinct_positions, drop_written, record_progress
+from tillflow.streaming.running import running_rewards_stream, state_partitions
 
 RECORD_OUTPUTS = ("storage", "masked", "bigspenders", "north", "south", "alerts", "quarantine")
 REGIONS = ("north", "south")
@@ -67,8 +67,7 @@ def write_record_batch(folders: BatchFolders, outputs=RECORD_OUTPUTS, rules: Rul
     """A ``foreachBatch`` function writing the chosen outputs of each batch."""
     def write(records: DataFrame, batch_id: int) -> None:
         rows = classify(records).rows
-        rows = drop_written(rows, folders, batch_id).dropDuplicates(["src_partition", "src_offset"])
-        rows = rows.persist()
+        rows = distinct_positions(drop_written(rows, folders, batch_id)).persist()
         try:
             produced = record_outputs(rows, rules)
             for name in _written(outputs):
@@ -100,7 +99,7 @@ def scored_stream(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 
 def run_running_rewards(scored: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
-                        as_topic: bool = True):
+                        as_topic: bool = True, partitions: int | None = None):
     """Start the stateful rewards query writing to a file sink (exactly once).
 
     With ``as_topic`` the sink also carries the rewards-topic record: the
@@ -114,7 +113,8 @@ def run_running_rewards(scored: DataFrame, sink: str, checkpoint: str, available
          .option("checkpointLocation", checkpoint).outputMode("append"))
     if available_now:
         w = w.trigger(availableNow=True)
-    return w.start()
+    with state_partitions(scored.sparkSession, partitions):
+        return w.start()
 
 
 def read_outputs(spark: SparkSession, out_dir: str, names) -> dict[str, DataFrame]:
