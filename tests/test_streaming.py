@@ -59,6 +59,7 @@ def test_stream_aggregates_equal_batch_aggregates(spark, tables):
     same(streams.hourly_region_points_stream(spark, tables),
          A.merge_region_hours(A.region_hour_partials()(valid)))
     same(streams.alert_counts_stream(spark, tables), A.merge_alerts(A.alert_partials()(valid)))
+    same(streams.store_hourly_load_stream(spark, tables), A.merge_store_load(A.store_load_partials()(valid)))
     exact = {r.hour: r.n for r in valid.groupBy(
         F.timestamp_millis(F.floor(F.unix_millis("timestamp") / 3600000) * 3600000).alias("hour")).agg(
         F.count_distinct("customerId").alias("n")).collect()}

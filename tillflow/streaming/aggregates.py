@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillflow.config import DEFAULT_RULES, Rules
-from tillflow.functions import is_watchlisted, region_of
+from tillflow.functions import fold_case, is_watchlisted, region_of
 from tillflow.operators.reports import utc_hour
 from tillflow.operators.rewards import reward_points
 from tillflow.sources.purchase_json import classify
@@ -53,6 +53,19 @@ def merge_region_hours(partials: DataFrame) -> DataFrame:
         F.sum("purchases").cast("long").alias("purchases"), F.sum("points").cast("long").alias("points"))
 
 
+def store_load_partials():
+    def partial(valid: DataFrame) -> DataFrame:
+        return valid.groupBy(fold_case(F.col("store")).alias("store"),
+                             utc_hour(F.col("timestamp")).alias("hour")).agg(
+            F.count(F.lit(1)).alias("purchases"), F.sum("quantity").cast("long").alias("units"))
+    return partial
+
+
+def merge_store_load(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("store", "hour").agg(
+        F.sum("purchases").cast("long").alias("purchases"), F.sum("units").cast("long").alias("units"))
+
+
 def alert_partials(rules: Rules = DEFAULT_RULES):
     def partial(valid: DataFrame) -> DataFrame:
         watched = valid.filter(is_watchlisted(F.col("key.customerId"), rules))

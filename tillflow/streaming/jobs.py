@@ -152,6 +152,12 @@ def hourly_region_points_stream(spark: SparkSession, base: str) -> DataFrame:
     return _aggregate(spark, base, "region-hours", A.region_hour_partials(), A.merge_region_hours)
 
 
+def store_hourly_load_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Valid purchases and units per case-folded store and UTC hour of broker
+    time, to watch store load as it happens next to the demand forecast."""
+    return _aggregate(spark, base, "store-load", A.store_load_partials(), A.merge_store_load)
+
+
 def alert_counts_stream(spark: SparkSession, base: str) -> DataFrame:
     """Alerts and latest alerted purchase time per watch-listed key spelling."""
     return _aggregate(spark, base, "alert-counts", A.alert_partials(), A.merge_alerts)
