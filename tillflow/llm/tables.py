@@ -1,0 +1,16 @@
+"""Intermediate tables in the cluster's shared work folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tillflow.config import new_run_dir
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Writes ``df`` once to a new folder under the shared work folder and
+    returns the written table: the lineage ends there, and lost executors
+    do not lose it."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
