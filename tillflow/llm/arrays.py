@@ -21,6 +21,8 @@ SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+# Everything in ASCII but letters and digits, for words without punctuation.
+PUNCTUATED = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 
@@ -49,13 +51,14 @@ def text_runs(column: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[in
         row = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and the index of each row's first word
-    (with the number of words as last entry)."""
+    (with the number of words as last entry). ``breaks`` marks the bytes
+    between words."""
     if not data.size:
         none = np.zeros(0, np.int64)
         return none, none, np.zeros(len(offsets), np.int64)
-    space = SPACE[data]
+    space = breaks[data]
     edge = np.zeros(data.size + 1, bool)
     edge[offsets] = True
     edge[0] = edge[-1] = True

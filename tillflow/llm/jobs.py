@@ -6,15 +6,43 @@ tables and whole texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from tillflow.llm import near_duplicates
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from tillflow.llm import contamination, near_duplicates, token_codec, token_counts as counting
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{name}.parquet")
 
 
+def _tokenizer(folder: str | None, name: str) -> str:
+    """Content of a public tokenizer file, by default from TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def token_counts(spark: SparkSession, base: str, tokenizer_dir: str | None = None, limit: int = 1024) -> DataFrame:
+    """Bytes and byte-level BPE tokens of every document, and whether it is
+    longer than ``limit`` tokens."""
+    counted = _table(spark, base, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text").cast("bigint"), F.lit(0).cast("bigint")).alias("n_bytes"),
+        counting.token_count(F.col("text"), _tokenizer(tokenizer_dir, "byte_bpe_50k.json")).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def leaked_benchmark_items(spark: SparkSession, base: str) -> DataFrame:
+    """Benchmark items that documents contain, with the share of each found."""
+    return contamination.leaked_items(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+
+
+def token_round_trip(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count of every document and digests of its ids and decoded text."""
+    digests = token_codec.round_trip_digests(F.col("text"), _tokenizer(tokenizer_dir, "word_bpe_49k.json"))
+    return _table(spark, base, "documents").select("doc_id", digests.alias("d")).select("doc_id", "d.*")
+
+
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return near_duplicates.near_duplicate_groups(_table(spark, base, "documents"), shingle_words=3, max_bits=3)
