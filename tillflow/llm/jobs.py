@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillflow.llm import contamination, near_duplicates, token_codec, token_counts as counting
+from tillflow.llm import contamination, near_duplicates, quality_rules, token_codec, token_counts as counting
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -32,6 +32,11 @@ def token_counts(spark: SparkSession, base: str, tokenizer_dir: str | None = Non
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Word statistics and verdict of the quality rules for every document."""
+    return quality_rules.judged(_table(spark, base, "documents"))
+
+
 def leaked_benchmark_items(spark: SparkSession, base: str) -> DataFrame:
     """Benchmark items that documents contain, with the share of each found."""
     return contamination.leaked_items(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
