@@ -112,3 +112,10 @@ def shingle_hashes(words: np.ndarray, begins: np.ndarray, size: int) -> np.ndarr
     for k in range(size):
         value = value * np.uint64(_BASE) + words[begins + k]
     return mix(value)
+
+
+def row_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of the values of each row; ``first`` has each row's first value
+    and the number of values as last entry."""
+    total = np.concatenate(([0], np.cumsum(values, dtype=np.float64 if values.dtype.kind == "f" else np.int64)))
+    return total[first[1:]] - total[first[:-1]]

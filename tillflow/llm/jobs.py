@@ -10,7 +10,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillflow.llm import contamination, near_duplicates, quality_rules, token_codec, token_counts as counting
+from tillflow.llm import (contamination, near_duplicates, preference_ranking, quality_rules, token_codec,
+                          token_counts as counting, toxicity)
+from tillflow.llm.samples import id_remainder
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -37,6 +39,27 @@ def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     return quality_rules.judged(_table(spark, base, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, base: str, threshold: float = 0.3) -> DataFrame:
+    """Toxicity of every document and its offending sentences. One document in
+    four, by the checksum of its id, is held out from training."""
+    documents, labels = _table(spark, base, "documents"), _table(spark, base, "labels")
+    held_out = id_remainder(F.col("doc_id"), 4) == 2
+    model = toxicity.train(documents, labels.where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("t"))
+    return scored.select("doc_id", "held_out", F.col("t.score").alias("score"),
+                         (F.col("t.score") >= threshold).cast("int").alias("predicted"), F.col("t.sentences").alias("sentences"))
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Quality of every document by pairwise ranking. One document in three,
+    by the checksum of its id, is held out from training."""
+    documents, labels = _table(spark, base, "documents"), _table(spark, base, "labels")
+    held_out = id_remainder(F.col("doc_id"), 3) == 1
+    model = preference_ranking.train(documents, labels.where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), preference_ranking.quality(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def leaked_benchmark_items(spark: SparkSession, base: str) -> DataFrame:
     """Benchmark items that documents contain, with the share of each found."""
     return contamination.leaked_items(_table(spark, base, "documents"), _table(spark, base, "benchmark"))

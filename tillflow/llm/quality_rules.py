@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tillflow.llm.arrays import SPACE, mix, shingle_hashes, shingle_starts, span_hashes, text_runs, word_spans
+from tillflow.llm.arrays import SPACE, mix, row_sums, shingle_hashes, shingle_starts, span_hashes, text_runs, word_spans
 from tillflow.llm.tables import stored
 
 SYMBOLS = 64
@@ -172,11 +172,6 @@ def perplexity_models(documents: DataFrame, languages: int = LANGUAGES) -> dict[
     return models
 
 
-def _row_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    total = np.concatenate(([0], np.cumsum(values, dtype=np.float64 if values.dtype.kind == "f" else np.int64)))
-    return total[first[1:]] - total[first[:-1]]
-
-
 def _repeated(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each entry: how often its hash occurs in its row, and whether it
     stands there for the first time."""
@@ -186,7 +181,8 @@ def _repeated(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndar
     return counts[inverse], first
 
 
-def _statistics(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
+def word_statistics(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
+    """The counts named in ``COUNTS`` for each row of a run of texts."""
     starts, ends, first = word_spans(data, offsets)
     word_count = np.diff(first)
     begins = shingle_starts(first, WINDOW)
@@ -207,10 +203,10 @@ def _statistics(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     _, new = _repeated(span_hashes(data, line_starts, line_ends), np.repeat(np.arange(len(word_count)), np.diff(line_first)))
     return {
         "n_words": word_count,
-        "word_chars": _row_sums(~SPACE[data] & (data & 0xC0 != 0x80), offsets),
-        "n_symbols": _row_sums(SIGNS[data], offsets),
-        "n_dup_lines": _row_sums(~new, line_first),
-        "n_repeat_words": _row_sums(np.cumsum(covered)[:-1] > 0, first),
+        "word_chars": row_sums(~SPACE[data] & (data & 0xC0 != 0x80), offsets),
+        "n_symbols": row_sums(SIGNS[data], offsets),
+        "n_dup_lines": row_sums(~new, line_first),
+        "n_repeat_words": row_sums(np.cumsum(covered)[:-1] > 0, first),
     }
 
 
@@ -228,11 +224,11 @@ def text_statistics(text: Column, model: Column, models: dict[str, PerplexityMod
         for name, rows, own in _by_language(names, texts):
             for row, data, offsets in text_runs(own):
                 at = rows[row:row + len(offsets) - 1]
-                for column, values in _statistics(data, offsets).items():
+                for column, values in word_statistics(data, offsets).items():
                     out[column][at] = values
                 grams, first = _trigrams(data, offsets)
                 out["symbols"][at] = np.diff(first)
-                out["bits"][at] = -_row_sums(models[name].log2(grams), first) / np.maximum(np.diff(first), 1)
+                out["bits"][at] = -row_sums(models[name].log2(grams), first) / np.maximum(np.diff(first), 1)
         columns = [pa.array(v, mask=out["symbols"] == 0 if c == "bits" else None) for c, v in out.items()]
         return pa.StructArray.from_arrays(columns, fields=list(kind))
 
