@@ -68,41 +68,50 @@ class _WordWeights(dict):
 
 
 def _bags(text: Column, features: list[str]) -> Column:
-    """For each sentence, the numbers of the known features of its words."""
+    """struct<plain, marked>: how many sentences have no known feature, and
+    for each of the others the numbers of its words' known features."""
     number = {f: i for i, f in enumerate(features)}
+    kind = pa.struct([("plain", pa.int64()), ("marked", pa.list_(pa.list_(pa.int64())))])
 
-    @F.arrow_udf("array<array<int>>")
+    @F.arrow_udf("struct<plain:bigint,marked:array<array<bigint>>>")
     def bags(texts: pa.Array) -> pa.Array:
-        return pa.array([[[number[f] for w in WORD.findall(s) for f in _features(w) if f in number]
-                          for s in SENTENCE.findall((t.as_py() or "").lower())] for t in texts], pa.list_(pa.list_(pa.int32())))
+        out = []
+        for text in texts:
+            bag = [[number[f] for w in WORD.findall(s) for f in _features(w) if f in number]
+                   for s in SENTENCE.findall((text.as_py() or "").lower())]
+            marked = [s for s in bag if s]
+            out.append({"plain": len(bag) - len(marked), "marked": marked})
+        return pa.array(out, kind)
 
     return bags(text)
 
 
-def _fit(bags: list[list[list[int]]], labels: np.ndarray, features: int, steps: int = 400, decay: float = 2e-3) -> tuple[np.ndarray, float]:
+def _fit(bags: pa.StructArray, labels: np.ndarray, features: int, steps: int = 400, decay: float = 2e-3) -> tuple[np.ndarray, float]:
     """Sentence weights and base that make the noisy-or of each bag fit its
     label, by gradient steps with a running scale per weight (Adam)."""
-    sentences = [(d, s) for d, bag in enumerate(bags) for s in bag]
-    document = np.array([d for d, _ in sentences], np.int64)
-    lengths = np.array([len(s) for _, s in sentences], np.int64)
-    feature = np.array([f for _, s in sentences for f in s], np.int64)
-    sentence = np.repeat(np.arange(len(sentences)), lengths)
+    plain, marked = bags.field("plain").to_numpy(), bags.field("marked")
+    sentences = marked.flatten()
+    document = np.repeat(np.arange(len(labels)), marked.value_lengths().to_numpy())
+    sentence = np.repeat(np.arange(len(sentences)), sentences.value_lengths().to_numpy())
+    feature = sentences.flatten().to_numpy()
     values = np.zeros(features + 1)
     values[-1] = -5.0
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
-        odds = values[-1] + np.bincount(sentence, values[feature], len(sentences))
-        clean = -np.bincount(document, np.logaddexp(0, odds), len(labels))  # log chance that no sentence is toxic
-        toxic = np.maximum(-np.expm1(clean), 1e-9)
-        pull = np.where(labels == 1, -np.exp(clean) / toxic, 1.0)[document] / (1 + np.exp(-odds))
-        slope = np.append(np.bincount(feature, pull[sentence], features), pull.sum()) / len(labels)
-        slope[:-1] += decay * values[:-1] / max(len(labels), 1) * 10
+        base = values[-1]
+        odds = base + np.bincount(sentence, values[feature], len(sentences))
+        # Log chance that no sentence is toxic, and how it changes the loss.
+        clean = -np.bincount(document, np.logaddexp(0, odds), len(labels)) - plain * np.logaddexp(0, base)
+        pull = np.where(labels == 1, -np.exp(clean) / np.maximum(-np.expm1(clean), 1e-9), 1.0)
+        each = pull[document] / (1 + np.exp(-odds))
+        slope = np.append(np.bincount(feature, each[sentence], features) + decay * values[:-1],
+                          each.sum() + (pull * plain).sum() / (1 + np.exp(-base))) / len(labels)
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         values -= 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
     return values[:-1], float(values[-1])
 
 
-def train(documents: DataFrame, labels: DataFrame, sample: int = 10_000, features: int = 3_000) -> ToxicityModel:
+def train(documents: DataFrame, labels: DataFrame, sample: int = 20_000, features: int = 500) -> ToxicityModel:
     """Learns from (doc_id, toxic) labels.
 
     ``sample`` bounds the labelled documents that training reads; ``features``
@@ -121,7 +130,7 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 10_000, feature
               .orderBy(F.desc(F.abs(F.col("toxic") - expected) / F.sqrt(expected)), "feature").limit(features))
     names = [r.feature for r in chosen.collect()]
     bags = drawn.select(_bags(F.col("text"), names).alias("bags"), "label").toArrow()
-    weights, base = _fit(bags["bags"].to_pylist(), bags["label"].to_numpy(), len(names))
+    weights, base = _fit(pa.concat_arrays(bags["bags"].chunks), bags["label"].to_numpy(), len(names))
     return ToxicityModel(dict(zip(names, weights.tolist())), base)
 
 
