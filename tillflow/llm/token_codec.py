@@ -92,9 +92,8 @@ def split_words(text: str, added: dict[str, int]) -> list[str]:
     return WORDS.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
 
-def _encoded_words(texts: list[str], tokenizer: str) -> tuple[list[list[str]], dict[str, tuple[int, ...]]]:
+def _encoded_words(texts: list[str], encoder: WordEncoder) -> tuple[list[list[str]], dict[str, tuple[int, ...]]]:
     """Each text's words, and the token ids of every distinct word."""
-    encoder = _encoder(tokenizer)
     added = encoder.table.added
     split = [split_words(t, added) for t in texts]
     return split, encoder.learn(set().union(*split) - added.keys()) | {t: (i,) for t, i in added.items()}
@@ -102,15 +101,14 @@ def _encoded_words(texts: list[str], tokenizer: str) -> tuple[list[list[str]], d
 
 def encode_texts(texts: list[str], tokenizer: str) -> list[list[int]]:
     """Token ids of each text, without begin or end tokens."""
-    split, ids = _encoded_words(texts, tokenizer)
+    split, ids = _encoded_words(texts, _encoder(tokenizer))
     return [[i for w in words for i in ids[w]] for words in split]
 
 
-def decode_ids(ids: Iterable[int], tokenizer: str) -> str:
+def decode_ids(ids: Iterable[int], table: MergeTable) -> str:
     """The tokens' own spellings joined by one space, as this kind of
     tokenizer file, which names no decoder, asks for."""
-    texts = merge_table(tokenizer).texts
-    return " ".join([texts[i] for i in ids])
+    return " ".join([table.texts[i] for i in ids])
 
 
 def _runs(texts: pa.Array, letters: int = 1 << 20):
@@ -140,7 +138,8 @@ def decode(ids: Column, tokenizer: str) -> Column:
     """The text that token ids stand for; null ids give an empty text."""
     @F.arrow_udf("string")
     def text(lists: pa.Array) -> pa.Array:
-        return pa.array([decode_ids(x.as_py() or [], tokenizer) for x in lists], pa.string())
+        table = merge_table(tokenizer)
+        return pa.array([decode_ids(x.as_py() or [], table) for x in lists], pa.string())
 
     return text(ids)
 
@@ -153,13 +152,13 @@ def round_trip_digests(text: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf("struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>")
     def digests(texts: pa.Array) -> pa.Array:
-        out = []
+        out, encoder = [], _encoder(tokenizer)
         for run in _runs(texts):
             # Both forms join their parts by one space, so words can be
             # listed and decoded once each.
-            split, ids = _encoded_words(run, tokenizer)
+            split, ids = _encoded_words(run, encoder)
             listed = {w: " ".join(map(str, own)) for w, own in ids.items()}
-            decoded = {w: decode_ids(own, tokenizer) for w, own in ids.items()}
+            decoded = {w: decode_ids(own, encoder.table) for w, own in ids.items()}
             for words in split:
                 numbers = " ".join([listed[w] for w in words])
                 spelled = " ".join([decoded[w] for w in words])
