@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillflow.llm.merges import merge_table
-from tillflow.llm.token_codec import decode, encode, encode_texts, round_trip_digests
+from tillflow.llm.token_codec import decode, encode, encode_texts, round_trip
 from tillflow.llm.token_counts import count_tokens, token_count
 
 
@@ -67,11 +67,13 @@ def test_columns_take_nulls_and_empty_tables(spark):
     assert [r.ids for r in ids.collect()] == [library.encode(t or "", add_special_tokens=False).ids for _, t in rows]
     back = [r.text for r in ids.select(decode(F.col("ids"), word_file).alias("text")).collect()]
     assert back == [library.decode(library.encode(t or "", add_special_tokens=False).ids, skip_special_tokens=False) for _, t in rows]
-    digests = df.select(round_trip_digests(F.col("text"), word_file).alias("d")).select("d.*").collect()
+    digests = df.select(round_trip(F.col("text"), word_file).alias("d")).select("d.*").collect()
+    with_ids = df.select(round_trip(F.col("text"), word_file, with_ids=True).alias("d")).select("d.ids").collect()
+    assert [r.ids for r in with_ids] == [r.ids for r in ids.collect()]
     for (_, t), text, d in zip(rows, back, digests):
         own = library.encode(t or "", add_special_tokens=False).ids
         assert tuple(d) == (len(own), sha256(" ".join(map(str, own)).encode()).hexdigest(), sha256(text.encode()).hexdigest())
-    assert df.limit(0).select(round_trip_digests(F.col("text"), word_file)).count() == 0
+    assert df.limit(0).select(round_trip(F.col("text"), word_file)).count() == 0
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])

@@ -10,16 +10,21 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillflow.llm import (contamination, near_duplicates, preference_ranking, quality_rules, token_codec,
-                          token_counts as counting, toxicity)
+from tillflow.config import new_run_dir
+from tillflow.llm import (contamination, licenses, near_duplicates, preference_ranking, quality_rules, token_codec,
+                          token_counts as counting, toxicity, url_filter, warc)
 from tillflow.llm.samples import id_remainder
 
+# Host and path rules for pages, by verdict.
+PAGE_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
+              ("com/fr/", "allow"), ("com/de/", "block"))
+
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{name}.parquet")
 
 
-def _tokenizer(folder: str | None, name: str) -> str:
+def tokenizer_file(folder: str | None, name: str) -> str:
     """Content of a public tokenizer file, by default from TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
@@ -30,7 +35,7 @@ def token_counts(spark: SparkSession, base: str, tokenizer_dir: str | None = Non
     longer than ``limit`` tokens."""
     counted = _table(spark, base, "documents").select(
         "doc_id", F.coalesce(F.octet_length("text").cast("bigint"), F.lit(0).cast("bigint")).alias("n_bytes"),
-        counting.token_count(F.col("text"), _tokenizer(tokenizer_dir, "byte_bpe_50k.json")).alias("n_tokens"))
+        counting.token_count(F.col("text"), tokenizer_file(tokenizer_dir, "byte_bpe_50k.json")).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
@@ -67,10 +72,30 @@ def leaked_benchmark_items(spark: SparkSession, base: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count of every document and digests of its ids and decoded text."""
-    digests = token_codec.round_trip_digests(F.col("text"), _tokenizer(tokenizer_dir, "word_bpe_49k.json"))
+    digests = token_codec.round_trip(F.col("text"), tokenizer_file(tokenizer_dir, "word_bpe_49k.json"))
     return _table(spark, base, "documents").select("doc_id", digests.alias("d")).select("doc_id", "d.*")
 
 
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return near_duplicates.near_duplicate_groups(_table(spark, base, "documents"), shingle_words=3, max_bits=3)
+
+
+def url_verdicts(spark: SparkSession, base: str, rules: tuple[tuple[str, str], ...] = PAGE_RULES) -> DataFrame:
+    """Host, path, fitting rule and verdict of every page's URL. Pages that no
+    host and path rule fits are blocked where the host names an unwanted trade."""
+    unwanted = [url_filter.host_word_rule(word, "block") for word in url_filter.UNWANTED_HOST_WORDS]
+    return url_filter.judged(_table(spark, base, "pages"), [url_filter.path_rule(*r) for r in rules], unwanted)
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """All pages written to WARC files and read back: size and digest of each
+    payload, and the page that a revisit refers to."""
+    path = new_run_dir(spark, "warc")
+    warc.write_pages(_table(spark, base, "pages"), path)
+    return warc.page_records(warc.read_records(spark, path))
+
+
+def license_notices(spark: SparkSession, base: str) -> DataFrame:
+    """Licence notices that documents contain, with the share of each found."""
+    return licenses.license_notices(_table(spark, base, "documents"), licenses.notices(spark))

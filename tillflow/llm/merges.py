@@ -30,6 +30,8 @@ def byte_letters() -> dict[int, str]:
 class MergeTable:
     """Vocabulary, merges and added tokens of one tokenizer file."""
 
+    SHORT = 64  # symbols up to which scanning all pairs beats a queue
+
     def __init__(self, text: str):
         spec = json.loads(text)
         model = spec["model"]
@@ -94,6 +96,22 @@ class MergeTable:
 
     def merged(self, symbols: list[int]) -> list[int]:
         """The exact result of merging a sequence of basic symbols."""
+        if len(symbols) > self.SHORT:
+            return self._merged_long(symbols)
+        tokens, find, last = list(symbols), self.merge.get, (NEVER, 0)
+        found = [find(pair, last) for pair in zip(tokens, tokens[1:])]
+        while found and (best := min(found)) is not last:
+            i = found.index(best)
+            tokens[i:i + 2] = [best[1]]
+            del found[i]
+            if i:
+                found[i - 1] = find((tokens[i - 1], tokens[i]), last)
+            if i < len(found):
+                found[i] = find((tokens[i], tokens[i + 1]), last)
+        return tokens
+
+    def _merged_long(self, symbols: list[int]) -> list[int]:
+        """The same with a queue of pairs, for sequences of any length."""
         tokens, end = list(symbols), len(symbols)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
         queue = [(found[0], i) for i in range(end - 1) if (found := self.merge.get((tokens[i], tokens[i + 1])))]

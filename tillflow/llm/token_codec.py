@@ -12,6 +12,7 @@ import unicodedata
 from collections.abc import Iterable
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from tillflow.llm.merges import MergeTable, byte_letters, merge_table
 WORD_END = "</w>"
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # Words a Python worker remembers, and the longest it does.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 REMEMBERED_LETTERS = 64
 
 
@@ -33,20 +34,25 @@ class WordEncoder:
     def __init__(self, table: MergeTable):
         self.table = table
         self.letters = byte_letters()
-        self.longest = max(map(len, table.ids))
+        self.reach: dict[str, int] = {}  # longest token by first three letters
+        for token in table.ids:
+            self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 3))
         self.known: dict[str, tuple[int, ...]] = {}
 
     def _greedy(self, letters: str) -> list[int]:
         """The longest token at each place; the last one carries the word end."""
-        ids, at, end, out = self.table.ids, 0, len(letters), []
+        find, reach, at, end, out = self.table.ids.get, self.reach.get, 0, len(letters), []
         while at < end:
-            token = ids.get(letters[at:] + WORD_END) if end - at <= self.longest else None
+            token = find(letters[at:] + WORD_END)
             stop = end
-            while token is None:
-                stop = min(stop - 1, at + self.longest)
-                token = ids.get(letters[at:stop]) if stop > at else ids[letters[at] + WORD_END]
+            if token is None:
+                # Tokens that go on beyond two letters have a known longest one.
+                stop = min(at + reach(letters[at:at + 3], 2), end - 1) + 1
+                while token is None:
+                    stop -= 1
+                    token = find(letters[at:stop])
             out.append(token)
-            at = max(stop, at + 1)
+            at = stop
         return out
 
     def learn(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
@@ -144,26 +150,34 @@ def decode(ids: Column, tokenizer: str) -> Column:
     return text(ids)
 
 
-def round_trip_digests(text: Column, tokenizer: str) -> Column:
+def round_trip(text: Column, tokenizer: str, with_ids: bool = False) -> Column:
     """struct<n_tokens, ids_sha256, decoded_sha256>: the number of tokens, and
     SHA-256 digests of the ids (decimal, joined by one space) and of the text
-    decoded from them, without holding either for more than a run of texts."""
-    kind = pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
+    decoded from them; on request also the ``ids`` themselves."""
+    kind = "n_tokens:bigint,ids_sha256:string,decoded_sha256:string" + ",ids:array<int>" * with_ids
 
-    @F.arrow_udf("struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>")
-    def digests(texts: pa.Array) -> pa.Array:
-        out, encoder = [], _encoder(tokenizer)
+    @F.arrow_udf(f"struct<{kind}>")
+    def encoded(texts: pa.Array) -> pa.Array:
+        encoder = _encoder(tokenizer)
+        counts, digests, ids = [], ([], []), [np.zeros(0, np.int32)]
         for run in _runs(texts):
             # Both forms join their parts by one space, so words can be
             # listed and decoded once each.
-            split, ids = _encoded_words(run, encoder)
-            listed = {w: " ".join(map(str, own)) for w, own in ids.items()}
-            decoded = {w: decode_ids(own, encoder.table) for w, own in ids.items()}
+            split, known = _encoded_words(run, encoder)
+            forms = [{w: " ".join(map(str, own)) for w, own in known.items()},
+                     {w: decode_ids(own, encoder.table) for w, own in known.items()}]
             for words in split:
-                numbers = " ".join([listed[w] for w in words])
-                spelled = " ".join([decoded[w] for w in words])
-                out.append({"n_tokens": numbers.count(" ") + bool(words), "ids_sha256": sha256(numbers.encode()).hexdigest(),
-                            "decoded_sha256": sha256(spelled.encode()).hexdigest()})
-        return pa.array(out, kind)
-
-    return digests(text)
+                for form, out in zip(forms, digests):
+                    joined = " ".join([form[w] for w in words])
+                    out.append(sha256(joined.encode()).hexdigest())
+                counts.append(sum([len(known[w]) for w in words]))
+                if with_ids:
+                    ids.append(np.fromiter(chain.from_iterable([known[w] for w in words]), np.int32, counts[-1]))
+        columns = {"n_tokens": pa.array(counts, pa.int64()), "ids_sha256": pa.array(digests[0], pa.string()),
+                   "decoded_sha256": pa.array(digests[1], pa.string())}
+        if with_ids:
+            ends = np.concatenate(([0], np.cumsum(counts)))
+            columns["ids"] = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
+        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+
+    return encoded(text)
