@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tillflow.llm.merges import merge_table
 from tillflow.llm.token_codec import decode, encode, encode_texts, round_trip
-from tillflow.llm.token_counts import count_tokens, token_count
+from tillflow.llm.token_counts import WordTransducer, count_tokens, token_count
 
 
 def _path(name: str) -> str:
@@ -44,6 +44,14 @@ def test_counts_and_ids_match_the_library():
     assert encode_texts(texts, _content("word_bpe_49k.json")) == want
 
 
+def test_counts_do_not_depend_on_what_is_remembered(monkeypatch):
+    texts, file = odd_texts(), _content("byte_bpe_50k.json")
+    want = count_tokens(texts, file).tolist()
+    monkeypatch.setattr(WordTransducer, "REMEMBERED", 5)
+    monkeypatch.setattr(WordTransducer, "COMPILED", 50)
+    assert count_tokens(texts, file).tolist() == want
+
+
 def test_adjacent_tokens_stand_together_exactly_when_merging_keeps_them():
     table = merge_table(_content("byte_bpe_50k.json"))
     rnd = np.random.default_rng(2)

@@ -168,6 +168,8 @@ class WordTransducer(dict):
         return number, added
 
     def __missing__(self, word: str) -> int:
+        if word == EDGE:
+            return 0
         if len(self.moves) > self.COMPILED:
             self._forget()
         state = count = 0
@@ -198,7 +200,6 @@ def count_tokens(texts: list[str], tokenizer: str) -> np.ndarray:
     begins = word_begins(np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32))
     cuts = begins.tolist()
     words = [joined[a:b] for a, b in zip(cuts, cuts[1:] + [len(joined)])]
-    counts[EDGE] = 0
     tokens = np.fromiter(map(counts.__getitem__, words), np.int64, len(words))
     total = np.concatenate(([0], np.cumsum(tokens)))
     lengths = np.array([sum(map(len, own)) + len(own) for own in parts])
