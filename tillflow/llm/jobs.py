@@ -91,7 +91,7 @@ def url_verdicts(spark: SparkSession, base: str, rules: tuple[tuple[str, str], .
 def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     """All pages written to WARC files and read back: size and digest of each
     payload, and the page that a revisit refers to."""
-    path = new_run_dir(spark, "warc")
+    path = f"{new_run_dir(spark, 'warc')}/pages"
     warc.write_pages(_table(spark, base, "pages"), path)
     return warc.page_records(warc.read_records(spark, path))
 

@@ -11,6 +11,6 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """Writes ``df`` once to a new folder under the shared work folder and
     returns the written table: the lineage ends there, and lost executors
     do not lose it."""
-    path = new_run_dir(df.sparkSession, label)
+    path = f"{new_run_dir(df.sparkSession, label)}/table"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
