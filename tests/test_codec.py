@@ -41,6 +41,11 @@ CASES = [
     (KEY, "", "malformed_value"),
     (KEY, value() + " trailing", "malformed_value"),
     (KEY + " x", value(), "malformed_key"),
+    *[(f"{KEY}{end}", f"{value()}{end}", None) for end in ("\n", "\r\n", "\t", " ")],
+    *[(KEY, wrong(value()), "malformed_value") for wrong in (
+        lambda v: v + v, lambda v: f"{v},{v}", lambda v: v + " junk}", lambda v: v + "] }", lambda v: f"[{v}]")],
+    *[(wrong(KEY), value(), "malformed_key") for wrong in (
+        lambda k: k + k, lambda k: f"{k},{k}", lambda k: k + " junk}", lambda k: k + "] }")],
     (KEY, value(creditCardNumber=...), "missing_field"),
     (KEY, value(store=None), "missing_field"),
     (KEY, value(purchaseKey=...), "missing_field"),

@@ -90,7 +90,9 @@ def test_segments_are_stable_and_ordered_by_spend(spark, small_tables):
     scored = jobs._scored(spark, small_tables, keep=("price",))
     a = customer_spend_segments(scored).toPandas()
     b = customer_spend_segments(scored).toPandas()
-    assert a["customerId"].is_unique and a["customerId"].str.match(r"^m[0-9]{9}$").all()
+    assert a["customerId"].is_unique
+    everyone = {r.customerId for r in scored.select("customerId").distinct().collect()}
+    assert set(a["customerId"]) == everyone - {"guest"} and "joe" in everyone
     merged = a.merge(b, on="customerId")
     assert (merged["segment_x"] == merged["segment_y"]).all()
     means = a.groupby("segment")["spend"].mean()
@@ -110,7 +112,12 @@ def test_forecast_beats_a_flat_rate_on_a_held_out_week(spark):
     df = spark.createDataFrame(rows, "store string, transactionDate timestamp, spend double")
     cut = start + dt.timedelta(days=35)
     train, test = df.filter(F.col("transactionDate") < cut), df.filter(F.col("transactionDate") >= cut)
-    fc = store_demand_forecast(train).toPandas()
+    # Wrong dates of another store leave this one's forecast as it is.
+    wrong = spark.createDataFrame([("ADE", dt.datetime(2036, 1, 1), 5.0), ("ADE", dt.datetime(1970, 1, 2), 5.0)], df.schema)
+    fc = store_demand_forecast(train, cut).toPandas()
+    with_wrong = store_demand_forecast(train.unionByName(wrong), cut).where("store = 'SYD'").toPandas()
+    numbers = [f.set_index("hour")[["purchases_forecast", "spend_forecast"]] for f in (fc, with_wrong)]
+    assert (numbers[0] - numbers[1]).abs().max().max() < 0.01
     actual = test.groupBy(F.date_trunc("hour", "transactionDate").alias("hour")).count().toPandas()
     fc["hour"] = fc["hour"].dt.tz_localize(None) if fc["hour"].dt.tz is not None else fc["hour"]
     merged = fc.merge(actual, on="hour", how="left").fillna({"count": 0})

@@ -1,5 +1,5 @@
 """Plan shape: stateless operators never shuffle, and batch jobs run no
-Python on executors except where the operator needs it."""
+Python on executors."""
 
 from __future__ import annotations
 
@@ -13,8 +13,6 @@ from tillflow.plans import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonMapInArrow",
                 "FlatMapGroupsInPandas", "FlatMapCoGroupsInPandas", "AggregateInPandas")
-# Jobs that need Python on executors: per-partition frequent-item summaries.
-PYTHON_ALLOWED = {"approx_top_items"}
 # Jobs that write or iterate (their returned DataFrame reads written output).
 SKIP = {"purchase_fanout", "topic_roundtrip", "shared_card_groups", "watchlist_card_links",
         "customer_spend_segments", "store_demand_forecast", "generate_purchases"}
@@ -43,8 +41,7 @@ BATCH_JOBS = sorted(n for n, f in vars(jobs).items()
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_batch_jobs_stay_in_the_jvm(spark, small_tables, name):
     plan = plan_of(getattr(jobs, name)(spark, small_tables))
-    uses_python = any(node in plan for node in PYTHON_NODES)
-    assert uses_python == (name in PYTHON_ALLOWED), name
+    assert not any(node in plan for node in PYTHON_NODES), name
 
 
 def test_big_spender_filter_reaches_the_scan(spark, small_tables):

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -60,5 +60,23 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A new, unique folder under the shared work folder for one run."""
-    return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """A new, unique folder under the shared work folder for one run.
+
+    It exists and is open to its owner only before anything is written to
+    it, as runs may hold clear card numbers. Object stores ignore file
+    permissions and rely on their bucket policies.
+    """
+    folder = f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop.FileSystem.mkdirs(files, path, hadoop.permission.FsPermission("700"))
+    return folder
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a run folder and read back: what several steps
+    read is then computed once, and a lost executor does not lose it."""
+    folder = f"{new_run_dir(df.sparkSession, label)}/table"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

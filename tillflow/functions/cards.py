@@ -13,7 +13,7 @@ MASK_SHORT = "xxxx"
 
 
 def _stripped(card: Column) -> Column:
-    return F.regexp_replace(card, "-+$", "")
+    return F.regexp_replace(card, r"-+\z", "")
 
 
 def card_parts(card: Column) -> Column:

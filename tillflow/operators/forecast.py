@@ -3,14 +3,15 @@
 A seasonal profile: for every store, weekday and hour of day, the mean
 number of purchases and spend per week of history (hours without sales
 count as zero), scaled by the store's recent level (the last four weeks
-against the whole history). The forecast covers the hours after the last
-purchase seen. Everything is a group-by over purchases; the future hours
+against the whole history). The forecast covers the hours after a given time. Everything is a group-by over purchases; the future hours
 are generated per store with ``sequence``, so nothing passes through the
 driver.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, functions as F
 
 from tillflow.functions import fold_case
@@ -26,16 +27,21 @@ def _slot(ts):
     return [F.pmod(F.floor(hours / 24), F.lit(7)).alias("dow"), F.pmod(hours, F.lit(24)).alias("hod")]
 
 
-def store_demand_forecast(history: DataFrame, horizon_hours: int = 168,
+def store_demand_forecast(history: DataFrame, as_of: dt.datetime, horizon_hours: int = 168,
                           recent_weeks: int = 4) -> DataFrame:
-    """``history`` has store, transactionDate and spend, one row per purchase."""
+    """``history`` has store, transactionDate and spend, one row per purchase.
+
+    The forecast begins with the hour after ``as_of`` (UTC). Purchases with a
+    later date are ignored, and so is the earliest thousandth of the others:
+    a few wrong dates do not move the forecast.
+    """
+    last = int(as_of.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
     h = history.filter(F.col("transactionDate").isNotNull() & F.col("store").isNotNull()).select(
         fold_case(F.col("store")).alias("store"), "spend",
-        F.unix_millis("transactionDate").alias("_ms"))
-    # Two numbers: the first and last purchase time of the whole history.
-    first, last = h.agg(F.min("_ms"), F.max("_ms")).first()
-    if first is None:
-        first = last = 0
+        F.unix_millis("transactionDate").alias("_ms")).filter(F.col("_ms") <= last)
+    # One number: when the history begins.
+    first = h.agg(F.percentile_approx("_ms", 0.001, 10_000)).first()[0] or last
+    h = h.filter(F.col("_ms") >= first)
     first_ms, last_ms = F.lit(first), F.lit(last)
     weeks = F.greatest((last_ms - first_ms) / F.lit(_WEEK_MS), F.lit(1.0 / 168))
     recent_from = last_ms - F.lit(recent_weeks * _WEEK_MS)

@@ -22,11 +22,15 @@ from tillflow.functions import is_watchlisted
 
 
 def card_edges(purchases: DataFrame) -> DataFrame:
-    """Distinct (customerId, card) pairs; masked or empty cards are ignored."""
+    """Distinct (customerId, card) pairs; masked or empty cards are ignored.
+
+    ``card`` is a SHA-256 digest: equal cards stay equal, and the tables that
+    the searches write hold no card numbers.
+    """
     card = F.col("creditCardNumber")
     kept = purchases.filter(F.col("customerId").isNotNull() & card.isNotNull() & (card != "")
                             & ~card.contains("x"))
-    return kept.select("customerId", card.alias("card")).distinct()
+    return kept.select("customerId", F.sha2(card, 256).alias("card")).distinct()
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
@@ -34,12 +38,12 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def shared_card_groups(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def shared_card_groups(edges: DataFrame) -> DataFrame:
     """Per customer: the group's smallest customerId (UTF-8 byte order) and size."""
     edges = _checkpointed(edges)
     labels = _checkpointed(edges.select("customerId").distinct()
                            .withColumn("label", F.col("customerId")))
-    for _ in range(max_rounds):
+    while True:
         card_label = edges.join(labels, "customerId").groupBy("card").agg(F.min("label").alias("label"))
         hop = (edges.join(card_label, "card").groupBy("customerId")
                .agg(F.min("label").alias("label")))
@@ -59,21 +63,18 @@ def shared_card_groups(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     return labels.join(sizes, "label").select("customerId", F.col("label").alias("group_id"), "group_size")
 
 
-def watchlist_card_links(edges: DataFrame, rules: Rules = DEFAULT_RULES,
-                         max_hops: int = 1000) -> DataFrame:
+def watchlist_card_links(edges: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Customers reachable from a watch-listed customer, with the fewest links."""
     edges = _checkpointed(edges)
     customers = edges.select("customerId").distinct()
-    reached = _checkpointed(customers.filter(is_watchlisted(F.col("customerId"), rules))
-                            .withColumn("hops", F.lit(0)))
-    frontier = reached
-    for hop in range(1, max_hops + 1):
+    frontier = _checkpointed(customers.filter(is_watchlisted(F.col("customerId"), rules))
+                             .withColumn("hops", F.lit(0)))
+    reached, hop = frontier, 0
+    while not frontier.isEmpty():
+        hop += 1
         cards = edges.join(frontier, "customerId").select("card").distinct()
-        nxt = (edges.join(cards, "card").select("customerId").distinct()
-               .join(reached, "customerId", "left_anti").withColumn("hops", F.lit(hop)))
-        nxt = _checkpointed(nxt)
-        if nxt.limit(1).count() == 0:
-            break
-        reached = _checkpointed(reached.unionByName(nxt))
-        frontier = nxt
+        # Each hop writes its new customers only; earlier hops stay as they are.
+        frontier = _checkpointed(edges.join(cards, "card").select("customerId").distinct()
+                                 .join(reached, "customerId", "left_anti").withColumn("hops", F.lit(hop)))
+        reached = reached.unionByName(frontier)
     return reached.select("customerId", F.col("hops").cast("int"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from tillflow.config import DEFAULT_RULES, Rules
 from tillflow.functions import card_parts, fold_case, region_of
+from tillflow.schemas import PURCHASE_COLUMNS
 
 HOUR_MS = 3_600_000
 
@@ -41,18 +42,15 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
         F.col("partition").alias("src_partition"), "first_offset", "last_offset", "copies")
 
 
-def first_deliveries(records: DataFrame, valid: DataFrame) -> DataFrame:
+def first_deliveries(valid: DataFrame) -> DataFrame:
     """Valid purchases with redelivered copies removed (first offset kept).
 
-    ``records`` is the raw topic, ``valid`` its decoded rows; records are
-    copies when partition, key bytes and value bytes are all identical.
+    ``valid`` carries digests of the key and value bytes (``_k``, ``_v``);
+    records are copies when partition and both digests are equal.
     """
-    ids = records.select(F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
-                         _digest("key").alias("_k"), _digest("value").alias("_v")).dropDuplicates(
-        ["src_partition", "src_offset"])
-    firsts = ids.groupBy("src_partition", "_k", "_v").agg(F.min("src_offset").alias("src_offset"))
-    return valid.join(firsts.select("src_partition", "src_offset"), ["src_partition", "src_offset"],
-                      "left_semi")
+    row = F.struct(*PURCHASE_COLUMNS)
+    first = valid.groupBy(F.col("src_partition").alias("_p"), "_k", "_v").agg(F.min_by(row, "src_offset").alias("row"))
+    return first.select("row.*")
 
 
 def late_arrivals(valid_with_time: DataFrame, allowed_ms: int = HOUR_MS) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tillflow.config import DEFAULT_BLOCK_SPAN, DEFAULT_RULES, Rules
+from tillflow.config import DEFAULT_BLOCK_SPAN, DEFAULT_RULES, Rules, written
 from tillflow.functions import fold_case, region_of
 from tillflow.operators.ranking import top_k_with_ties
 
@@ -75,15 +75,21 @@ def bigspender_share_by_store(purchases: DataFrame, rules: Rules = DEFAULT_RULES
 
 
 def top_items_by_spend(scored: DataFrame, k: int = 10) -> DataFrame:
-    """The k items with the highest total spend, ties at the boundary kept."""
+    """The k items with the highest total spend, ties at the boundary kept.
+
+    Spend is summed in whole cents, so equal totals are equal whatever the
+    order in which purchases are added.
+    """
+    cents = F.round(F.col("spend") * 100).cast("bigint")
     items = scored.filter(F.col("item").isNotNull()).groupBy("item").agg(
-        F.sum("spend").alias("spend"), F.count(F.lit(1)).alias("purchases"))
-    return top_k_with_ties(items, "spend", k).select("rank", "item", "spend", "purchases")
+        F.sum(cents).alias("cents"), F.count(F.lit(1)).alias("purchases"))
+    top = top_k_with_ties(written(items, "item-totals"), "cents", k)
+    return top.select("rank", "item", (F.col("cents") / 100).alias("spend"), "purchases")
 
 
 def top_customers_by_points(balances: DataFrame, k: int = 100) -> DataFrame:
     """The k customers with the largest balances, ties at the boundary kept."""
-    return top_k_with_ties(balances, "totalPoints", k).select("rank", "customerId", "totalPoints")
+    return top_k_with_ties(written(balances, "balances"), "totalPoints", k).select("rank", "customerId", "totalPoints")
 
 
 def purchase_gaps(purchases: DataFrame, block_span: int = DEFAULT_BLOCK_SPAN) -> DataFrame:

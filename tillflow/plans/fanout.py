@@ -23,7 +23,6 @@ from tillflow.operators.purchases import (big_spenders, mask_cards, rekey_by_tim
                                           security_alerts, watchlist_purchases)
 from tillflow.operators.rewards import reward_points, running_rewards
 from tillflow.sources.purchase_json import classify, fail_on_invalid
-from tillflow.sources.topic_files import restrict_access
 from tillflow.sources.topics import once_per_record
 from tillflow.schemas import PURCHASE_COLUMNS
 
@@ -53,11 +52,12 @@ def run_fanout(spark: SparkSession, records: DataFrame, out_dir: str, rules: Rul
                on_error: str = "quarantine",
                block_span: int = DEFAULT_BLOCK_SPAN) -> dict[str, DataFrame]:
     """Run the dataflow over a topic and write every output under ``out_dir``,
-    which must not hold outputs yet (nothing is overwritten).
+    which must not hold outputs yet (nothing is overwritten) and must be open
+    to its owner only, as ``new_run_dir`` makes it: storage holds clear cards.
 
     Returns each output read back from its folder. Invalid records stop the
     job (``on_error="fail"``) or are quarantined. Storage and quarantine
-    share the owner-only ``records`` folder, partitioned by kind (storage
+    share the ``records`` folder, partitioned by kind (storage
     holds clear card numbers; quarantine rows hold no payload). The masked
     folder is partitioned by region; north and south read its partitions.
     """
@@ -70,7 +70,6 @@ def run_fanout(spark: SparkSession, records: DataFrame, out_dir: str, rules: Rul
     kind = F.when(F.col("reason").isNull(), F.lit("storage")).otherwise(F.lit("quarantine"))
     once_per_record(rows).withColumn("kind", kind) \
         .write.mode("errorifexists").partitionBy("kind").parquet(f"{out_dir}/records")
-    restrict_access(spark, f"{out_dir}/records")
     storage = read_fanout_records(spark, out_dir, "storage")
     for name, df in derived_outputs(storage, rules, block_span).items():
         writer = df.write.mode("errorifexists")

@@ -10,6 +10,8 @@ shuffle that needs is smallest.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillflow.config import DEFAULT_BLOCK_SPAN, DEFAULT_RULES, Rules, new_run_dir
@@ -30,7 +32,7 @@ from tillflow.sources.archive import ingest_purchases as _ingest
 from tillflow.sources.archive import read_archive
 from tillflow.sources.generator import generate_purchases as _generate
 from tillflow.sources.changelog import opening_balances, restore_points_balances as _restore
-from tillflow.sources.topic_files import append_records, read_back_in_order, restrict_access
+from tillflow.sources.topic_files import append_records, read_back_in_order
 from tillflow.sources.topics import once_per_record, read_topic, topic_scan as _topic_scan
 
 
@@ -86,10 +88,9 @@ def bad_record_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def raw_archive(spark: SparkSession, base: str) -> DataFrame:
     """Every valid purchase exactly as decoded, card numbers clear, written to
-    an owner-only storage folder and read back."""
+    a storage folder that only its owner can open, and read back."""
     folder = f"{new_run_dir(spark, 'storage')}/storage"
     _decoded(spark, base).write.mode("errorifexists").parquet(folder)
-    restrict_access(spark, folder)
     return spark.read.parquet(folder)
 
 
@@ -310,8 +311,8 @@ def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
 
 def deduplicated_purchases(spark: SparkSession, base: str) -> DataFrame:
     """Valid topic purchases with redelivered copies removed (first kept)."""
-    records = _log(spark, base)
-    return Q.first_deliveries(records, J.decode_purchases(records, on_error="quarantine"))
+    digests = {"_k": F.sha2("key", 256), "_v": F.sha2("value", 256)}
+    return Q.first_deliveries(J.classify(_log(spark, base), digests).rows.filter(F.col("reason").isNull()))
 
 
 def late_arrivals(spark: SparkSession, base: str, allowed_ms: int = Q.HOUR_MS) -> DataFrame:
@@ -350,7 +351,7 @@ def approx_customers_per_store(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_cards_per_customer(spark: SparkSession, base: str) -> DataFrame:
-    """Estimated distinct cards used by each customer (HyperLogLog)."""
+    """Distinct cards used by each customer."""
     return S.approx_cards_per_customer(_archive(spark, base))
 
 
@@ -393,8 +394,12 @@ def customer_spend_segments(spark: SparkSession, base: str) -> DataFrame:
 
 def store_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Hourly purchases and spend forecast per store for the week after the
-    history (archive and valid topic purchases)."""
+    topic's latest broker time, from archived and topic purchases, each
+    counted once however often it was delivered."""
     archive = _scored(spark, base, keep=("store", "transactionDate"))
-    topic = W.reward_points(_decoded(spark, base), keep=("store", "transactionDate"))
+    topic = W.reward_points(deduplicated_purchases(spark, base), keep=("store", "transactionDate"))
     cols = ["store", "transactionDate", "spend"]
-    return _forecast(archive.select(*cols).unionByName(topic.select(*cols)))
+    # An epoch count, as the session's time zone plays no part.
+    latest = _log(spark, base).agg(F.unix_millis(F.max("timestamp"))).first()[0] or 0
+    as_of = dt.datetime.fromtimestamp(latest / 1000, dt.timezone.utc)
+    return _forecast(archive.select(*cols).unionByName(topic.select(*cols)), as_of)

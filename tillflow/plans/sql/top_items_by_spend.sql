@@ -7,5 +7,5 @@ WITH a AS (SELECT * FROM purchase_archive QUALIFY row_number() OVER (PARTITION B
                 WHERE customerId IS NOT NULL AND quantity IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)))))
 SELECT * FROM (
   SELECT CAST(rank() OVER (ORDER BY spend DESC) AS INTEGER) AS rank, item, spend, purchases
-  FROM (SELECT item, sum(spend) AS spend, count(*) AS purchases FROM scored WHERE item IS NOT NULL GROUP BY item))
+  FROM (SELECT item, sum(CAST(round(spend * 100) AS BIGINT)) / 100.0 AS spend, count(*) AS purchases FROM scored WHERE item IS NOT NULL GROUP BY item))
 WHERE rank <= 10

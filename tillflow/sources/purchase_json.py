@@ -25,10 +25,8 @@ from tillflow.sources.topics import once_per_record
 REASONS = ("null_key", "null_value", "malformed_key", "malformed_value",
            "missing_field", "bad_type", "non_finite_price")
 
-_CORRUPT = "_corrupt"
-_VALUE_FIELDS = ("customerId", "item", "quantity", "price", "creditCardNumber",
-                 "store", "transactionDate", "purchaseKey")
-_KEY_FIELDS = ("customerId", "transactionDate")
+# Stands behind the text in an array, to see where its first JSON value ends.
+_END = "~end~"
 
 # An ISO-8601 instant with an explicit zone: 'Z' or '+hh:mm' / '-hh:mm'.
 _ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
@@ -43,13 +41,16 @@ _JSON_OPTIONS = {
 }
 
 
-def _parse_schema(fields) -> str:
-    return ", ".join(f"{f} variant" for f in fields) + f", {_CORRUPT} string"
+def _parse(text: Column) -> Column:
+    """The text as the first element of an array that ends with a marker."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<variant>")
 
 
-def _parse(text: Column, fields) -> Column:
-    return F.from_json(text, _parse_schema(fields),
-                       {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+def _object(text: Column, parsed: Column) -> Column:
+    """The variant of a text that is one JSON object; null for anything else,
+    such as two objects, or an object with text behind it."""
+    alone = (F.size(parsed) == 2) & (F.try_variant_get(F.get(parsed, F.lit(1)), "$", "string") == _END)
+    return F.when(alone & text.rlike(r"\A[ \t\r\n]*\{"), F.get(parsed, F.lit(0)))
 
 
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -86,13 +87,6 @@ def _instant(v: Column, kind: Column) -> Column:
     return F.date_trunc("millisecond", parsed)
 
 
-def _malformed(parsed: Column, closed: Column) -> Column:
-    """Not one JSON object: unparsable, not an object, or text after it
-    (the parser stops at the end of the first object, so trailing text is
-    caught by requiring the trimmed text to end with its closing brace)."""
-    return parsed.isNull() | parsed[_CORRUPT].isNotNull() | ~F.coalesce(closed, F.lit(False))
-
-
 @dataclass(frozen=True)
 class Classified:
     """One row per topic row: position, broker time, reason (null if valid)
@@ -113,35 +107,38 @@ class Classified:
 # Variant columns of one record after parsing: key fields, value fields and
 # the nested purchase key's fields.
 _PARTS = {
-    "kc": "k.customerId", "kd": "k.transactionDate",
-    "c": "v.customerId", "i": "v.item", "q": "v.quantity", "pr": "v.price",
-    "card": "v.creditCardNumber", "st": "v.store", "d": "v.transactionDate",
-    "pk": "v.purchaseKey",
+    "kc": ("k", "customerId"), "kd": ("k", "transactionDate"),
+    "c": ("v", "customerId"), "i": ("v", "item"), "q": ("v", "quantity"), "pr": ("v", "price"),
+    "card": ("v", "creditCardNumber"), "st": ("v", "store"), "d": ("v", "transactionDate"),
+    "pk": ("v", "purchaseKey"),
 }
 _REQUIRED_PARTS = ("kc", "kd", "c", "q", "pr", "card", "st", "d", "pk")
 
 
-def classify(records: DataFrame) -> Classified:
+def classify(records: DataFrame, keep: dict[str, Column] | None = None) -> Classified:
     """Parse and validate every record of a purchase topic (no de-duplication).
 
+    ``keep`` names further columns of the raw records to carry along.
+
     The work runs in small projections (parse, JSON types, typed values,
     reason) so that each stays inside whole-stage code generation and
     every variant is inspected once.
     """
-    kj = _parse(F.col("key").cast("string"), _KEY_FIELDS)
-    vj = _parse(F.col("value").cast("string"), _VALUE_FIELDS)
-    pos = ["src_partition", "src_offset", "timestamp"]
+    keep = keep or {}
+    pos = ["src_partition", "src_offset", "timestamp", *keep]
     parsed = records.select(
         F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), "timestamp",
+        *[c.alias(name) for name, c in keep.items()],
         F.col("key").isNull().alias("null_key"), F.col("value").isNull().alias("null_value"),
-        F.rtrim(F.col("key").cast("string")).endswith("}").alias("k_closed"),
-        F.rtrim(F.col("value").cast("string")).endswith("}").alias("v_closed"),
-        kj.alias("k"), vj.alias("v"))
-    flat = parsed.select(
+        *[F.col(c).cast("string").alias(f"{c}_text") for c in ("key", "value")],
+        *[_parse(F.col(c).cast("string")).alias(f"{c}_array") for c in ("key", "value")])
+    objects = parsed.select(
         *pos, "null_key", "null_value",
-        _malformed(F.col("k"), F.col("k_closed")).alias("bad_k"),
-        _malformed(F.col("v"), F.col("v_closed")).alias("bad_v"),
-        *[F.col(src).alias(name) for name, src in _PARTS.items()])
+        _object(F.col("key_text"), F.col("key_array")).alias("k"),
+        _object(F.col("value_text"), F.col("value_array")).alias("v"))
+    flat = objects.select(
+        *pos, "null_key", "null_value", F.col("k").isNull().alias("bad_k"), F.col("v").isNull().alias("bad_v"),
+        *[_sub(F.col(of), field).alias(name) for name, (of, field) in _PARTS.items()])
     nested = flat.select("*", _sub(F.col("pk"), "customerId").alias("pkc"),
                          _sub(F.col("pk"), "transactionDate").alias("pkd"))
     parts = list(_PARTS) + ["pkc", "pkd"]
@@ -195,16 +192,16 @@ def classify(records: DataFrame) -> Classified:
     judged = typed.withColumn("reason", F.when(F.spark_partition_id() >= 0, reason))
     ok = F.col("reason").isNull()
 
-    def keep(c: Column) -> Column:
+    def if_valid(c: Column) -> Column:
         return F.when(ok, c)
 
     out = judged.select(
         *pos, "reason",
-        *[keep(F.col(c)).alias(c) for c in ("customerId", "item", "quantity", "price",
+        *[if_valid(F.col(c)).alias(c) for c in ("customerId", "item", "quantity", "price",
                                             "creditCardNumber", "store", "transactionDate")],
-        keep(F.struct(F.col("pkc_s").alias("customerId"),
+        if_valid(F.struct(F.col("pkc_s").alias("customerId"),
                       F.col("pkd_ts").alias("transactionDate"))).alias("purchaseKey"),
-        keep(F.struct(F.col("kc_s").alias("customerId"),
+        if_valid(F.struct(F.col("kc_s").alias("customerId"),
                       F.col("kd_ts").alias("transactionDate"))).alias("key"))
     return Classified(out)
 
