@@ -1,9 +1,7 @@
-"""Streams equal their batch counterparts across micro-batches and restarts."""
+"""Streams equal their batch counterparts, whatever lands when."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,11 +9,16 @@ from tillflow.config import new_run_dir
 from tillflow.operators import rewards as W
 from tillflow.plans import jobs
 from tillflow.sources import purchase_json as J
-from tillflow.sources.topic_files import land_in_slices
+from tillflow.sources.topics import read_topic_stream
+from tillflow.streaming import aggregates as A
 from tillflow.streaming import jobs as streams
-from tillflow.streaming.running import running_rewards_stream
+from tillflow.streaming.batches import BatchFolders, MergedTable
+from tillflow.streaming.rewards import balances, read_rewards, run_running_rewards
+from tillflow.streaming.topics import read_outputs, run_record_outputs, scored_stream, write_record_batch
 from tests.compare import rows_of_spark
 
+OUTPUTS = ("storage", "masked", "bigspenders", "north", "south", "alerts", "quarantine")
+
 
 def same(a, b):
     assert a.columns == b.columns
@@ -27,39 +30,103 @@ def tables(small_tables):
     return small_tables
 
 
-def test_running_rewards_stream_equals_batch(spark, tables):
-    same(streams.running_rewards_stream(spark, tables), jobs.running_rewards(spark, tables))
+@pytest.fixture(scope="module")
+def topic(spark, tables):
+    """The purchases topic dealt over three partitions."""
+    log = spark.read.parquet(f"{tables}/purchase_log.parquet")
+    return log.withColumn("partition", (F.col("offset") % 3).cast("int")).persist()
+
 
+def landings(spark, topic, parts):
+    """Lands each part of the topic as several files and yields the folder."""
+    run = new_run_dir(spark, "stream-test")
+    for part in parts:
+        topic.where(part).repartition(3).write.mode("append").parquet(f"{run}/landed")
+        yield run
 
-def test_balances_from_state_and_upserts_equal_batch(spark, tables):
+
+def test_streams_over_the_archive_equal_batch(spark, tables):
+    same(streams.running_rewards_stream(spark, tables), jobs.running_rewards(spark, tables))
     want = jobs.reward_balances(spark, tables)
     same(streams.reward_balances_stream(spark, tables), want)
     same(streams.reward_balances_upsert(spark, tables), want)
 
 
-def test_rewards_topic_stream_and_resume_equal_batch(spark, tables):
+def test_balances_follow_partitions_and_offsets_across_batches(spark, topic):
+    middle = topic.agg(F.percentile_approx("offset", 0.5)).first()[0]
+    parts = ["partition = 0", f"partition = 1 AND offset <= {middle}", f"partition = 1 AND offset > {middle}", "partition = 2"]
+    for run in landings(spark, topic, parts):
+        streams._drain(run_running_rewards(scored_stream(read_topic_stream(spark, f"{run}/landed")), f"{run}/out", f"{run}/ck",
+                                           block_span=64))
+    want = W.running_rewards(W.reward_points(J.decode_purchases(topic, "quarantine")), dedupe=False)
+    same(read_rewards(spark, f"{run}/out"), want)
+    same(balances(f"{run}/out").read(spark), W.reward_balances(want))
+
+
+def test_records_landing_out_of_order_and_twice_count_once(spark, topic):
+    middle = topic.agg(F.percentile_approx("offset", 0.5)).first()[0]
+    late_first = [f"offset > {middle}", f"offset <= {middle}", "partition = 1"]
+    for run in landings(spark, topic, late_first):
+        stream = read_topic_stream(spark, f"{run}/landed")
+        streams._drain(run_record_outputs(stream, f"{run}/out", f"{run}/ck", OUTPUTS))
+    got = read_outputs(spark, f"{run}/out", OUTPUTS)
+    positions = topic.select("partition", "offset").distinct().count()
+    assert got["storage"].count() + got["quarantine"].count() == positions
+    valid = J.decode_purchases(topic, "quarantine")
+    same(got["storage"], valid)
+    assert got["alerts"].count() == valid.where("upper(key.customerId) = 'JOE'").count() > 0
+    # A batch written again after a failure leaves everything as it was.
+    before = {name: rows_of_spark(rows) for name, rows in got.items()}
+    folders = BatchFolders(f"{run}/out")
+    write_record_batch(folders, OUTPUTS)(topic.where(f"offset <= {middle}"), 1)
+    after = read_outputs(spark, f"{run}/out", OUTPUTS)
+    assert {name: rows_of_spark(rows) for name, rows in after.items()} == before
+
+
+def test_topic_streams_equal_batch(spark, tables):
     records = jobs.read_topic(spark, f"{tables}/purchase_log.parquet")
     want = W.running_rewards(W.reward_points(J.decode_purchases(records, "quarantine")), dedupe=False)
     same(streams.rewards_topic_stream(spark, tables), want)
     same(streams.running_rewards_resume(spark, tables), want)
-
-
-def test_fanout_stream_with_restart_equals_batch(spark, tables):
     same(streams.purchase_fanout_stream(spark, tables), jobs.purchase_fanout(spark, tables))
 
 
-def test_alert_sink_replay_adds_nothing(spark, tables):
-    same(streams.alert_sink(spark, tables), streams.security_alert_stream(spark, tables))
+def test_alerts_equal_batch_alerts_over_decoded_records(spark, tables):
+    from tillflow.operators.purchases import mask_cards, security_alerts, watchlist_purchases
+    valid = jobs.decode_purchases(spark, tables)
+    want = security_alerts(watchlist_purchases(mask_cards(valid))).select(*streams.ALERT_COLUMNS)
+    same(streams.security_alert_stream(spark, tables), want)
+    same(streams.alert_sink(spark, tables), want)
+
+
+def test_published_records_of_all_six_topics(spark, tables):
+    sent = {(r.topic, r.src_partition, r.src_offset): r for r in streams.publish_topics_stream(spark, tables).collect()}
+    listed = jobs.purchase_fanout(spark, tables).where("output <> 'alerts'")
+    assert set(sent) == {(r.output, r.src_partition, r.src_offset) for r in listed.collect()}
+    valid = jobs.decode_purchases(spark, tables)
+    plain = {(r.src_partition, r.src_offset): r for r in J.encode_purchases(valid).collect()}
+    masked = {(r.src_partition, r.src_offset): r for r in J.encode_purchases(jobs.P.mask_cards(valid)).collect()}
+    rewards = W.running_rewards(W.reward_points(valid), dedupe=False)
+    scores = {(r.src_partition, r.src_offset): r for r in J.encode_rewards(rewards).collect()}
+    big = jobs.P.rekey_by_time(jobs.P.big_spenders(jobs.P.mask_cards(valid)))
+    keys = {(r.src_partition, r.src_offset): r.key_hex for r in J.encode_big_spenders(big).collect()}
+    for (topic, *at), r in sent.items():
+        at = tuple(at)
+        if topic == "rewards":
+            assert (r.key_json, r.key_hex, r.value_json) == (None, scores[at].key_hex, scores[at].value_json)
+        elif topic == "bigspenders":
+            assert (r.key_json, r.key_hex, r.value_json) == (None, keys[at], masked[at].value_json)
+        else:
+            want = plain[at] if topic == "storage" else masked[at]
+            assert (r.key_json, r.key_hex, r.value_json) == (want.key_json, None, want.value_json)
 
 
 def test_stream_aggregates_equal_batch_aggregates(spark, tables):
     valid = J.classify(jobs.read_topic(spark, f"{tables}/purchase_log.parquet")).valid
     valid = valid.dropDuplicates(["src_partition", "src_offset"])
-    from tillflow.streaming import aggregates as A
-    same(streams.hourly_region_points_stream(spark, tables),
-         A.merge_region_hours(A.region_hour_partials()(valid)))
-    same(streams.alert_counts_stream(spark, tables), A.merge_alerts(A.alert_partials()(valid)))
-    same(streams.store_hourly_load_stream(spark, tables), A.merge_store_load(A.store_load_partials()(valid)))
+    same(streams.hourly_region_points_stream(spark, tables), A.region_hour_partials()(valid))
+    same(streams.alert_counts_stream(spark, tables), A.alert_partials()(valid))
+    same(streams.store_hourly_load_stream(spark, tables), A.store_load_partials()(valid))
     exact = {r.hour: r.n for r in valid.groupBy(
         F.timestamp_millis(F.floor(F.unix_millis("timestamp") / 3600000) * 3600000).alias("hour")).agg(
         F.count_distinct("customerId").alias("n")).collect()}
@@ -68,33 +135,11 @@ def test_stream_aggregates_equal_batch_aggregates(spark, tables):
     assert all(abs(got[h] - exact[h]) <= 0.05 * exact[h] for h in exact)
 
 
-@pytest.mark.parametrize("arrow_rows", [10000, 1])
-def test_state_orders_rows_split_over_batches_and_skips_late_copies(spark, arrow_rows):
-    # With one row per Arrow batch, each customer's rows reach the state
-    # function in many chunks, which must still be scored in offset order.
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(arrow_rows))
-    run = new_run_dir(spark, "state-test")
-    # Rows of customer 'a' arrive out of order inside a batch; a copy of offset 1 lands again later.
-    batches = [
-        [(0, 3, "a", 5, 0.5), (0, 1, "a", 1, 0.1), (0, 2, "b", 7, 0.7)],
-        [(0, 4, "a", 10, 1.0), (0, 1, "a", 1, 0.1), (0, 5, "b", -2, -0.2)],
-        [(0, 6, "a", 100, 10.0)],
-    ]
-    schema = "src_partition int, src_offset bigint, customerId string, points bigint, spend double"
-    for b in batches:
-        spark.createDataFrame(b, schema).coalesce(1).write.mode("append").parquet(f"{run}/src")
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{run}/src")
-    q = (running_rewards_stream(stream).writeStream.format("parquet").option("path", f"{run}/out")
-         .option("checkpointLocation", f"{run}/ck").trigger(availableNow=True).start())
-    q.awaitTermination()
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    got = sorted((r.src_offset, r.customerId, r.totalPoints) for r in spark.read.parquet(f"{run}/out").collect())
-    assert got == [(1, "a", 1), (2, "b", 7), (3, "a", 6), (4, "a", 16), (5, "b", 5), (6, "a", 116)]
-
-
-def test_landing_keeps_offset_order(spark):
-    run = new_run_dir(spark, "landing-test")
-    df = spark.range(0, 100).select(F.col("id").alias("offset"), F.lit(dt.datetime(2026, 1, 1)).alias("t"))
-    assert land_in_slices(df, f"{run}/t", 5) == 5
-    files = spark.read.parquet(f"{run}/t").inputFiles()
-    assert len(files) == 5
+def test_merged_table_reads_the_same_after_compaction_and_replay(spark):
+    table = MergedTable(f"{new_run_dir(spark, 'merged-test')}/t", lambda df: df.groupBy("k").agg(F.sum("n").alias("n")), compact_every=3)
+    assert table.read(spark) is None
+    for batch in (0, 1, 2, 3, 3, 4, 5, 6):
+        table.write(spark.createDataFrame([("a", batch), ("b", 1)], "k string, n bigint"), batch)
+    assert table.folders.batches(spark, "merged") == [2, 5]
+    assert {r.k: r.n for r in table.read(spark).collect()} == {"a": 21, "b": 7}
+    assert {r.k: r.n for r in table.read(spark, before=4).collect()} == {"a": 6, "b": 4}

@@ -1,39 +1,12 @@
 """Topics landed as folders of Parquet files.
 
-A sink connector lands a topic as files, each holding a contiguous range of
-offsets. Replayed with the file stream source (one file per trigger), files
-are taken in landing order, which is then offset order. ``land_in_slices``
-lands a topic table that way; ``append_records`` appends records in one
-write; ``read_back_in_order`` reads a landed topic sorted by position.
+``append_records`` appends records in one write; ``read_back_in_order`` reads a
+landed topic sorted by position.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession, functions as F
-
-
-def land_in_slices(records: DataFrame, folder: str, slices: int,
-                   offset_col: str = "offset", first: int = 0, last: int | None = None) -> int:
-    """Append ``records`` to ``folder`` as ``slices`` offset ranges, lowest first.
-
-    Each range is written by its own job as one file, so later ranges are
-    always newer files. ``first`` and ``last`` pick a sub-sequence of the
-    ranges (to land a topic in several goes). Returns the ranges written.
-    """
-    lo, hi = records.agg(F.min(offset_col), F.max(offset_col)).first()
-    if lo is None:
-        return 0
-    step = max(1, math.ceil((hi - lo + 1) / slices))
-    last = slices if last is None else last
-    written = 0
-    for i in range(first, last):
-        start = lo + i * step
-        part = records.filter((F.col(offset_col) >= start) & (F.col(offset_col) < start + step))
-        part.coalesce(1).write.mode("append").parquet(folder)
-        written += 1
-    return written
+from pyspark.sql import DataFrame, SparkSession
 
 
 def append_records(records: DataFrame, folder: str) -> None:
@@ -45,15 +18,3 @@ def read_back_in_order(spark: SparkSession, folder: str, partition: str = "parti
                        offset: str = "offset") -> DataFrame:
     """A landed topic sorted by partition, then offset (a range-partitioned sort)."""
     return spark.read.parquet(folder).orderBy(partition, offset)
-
-
-def restrict_access(spark: SparkSession, folder: str, mode: int = 0o700) -> None:
-    """Limit a written folder to its owner (clear card numbers live there).
-
-    Uses the Hadoop FileSystem permission call, which HDFS and local disks
-    honour; object stores ignore it and rely on bucket policies instead.
-    """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.setPermission(path, jvm.org.apache.hadoop.fs.permission.FsPermission(mode))

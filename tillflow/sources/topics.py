@@ -11,23 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillflow.schemas import TOPIC_RECORD
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition a scan by its record position when it has fewer splits
-    than the cluster has cores.
-
-    Landed files with one large row group scan as one task; spreading them
-    lets the JSON parse and later steps use every core, and clusters copies
-    of a record together so that removing them needs no further shuffle.
-    Scans that already have enough splits are left alone.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
-
 
 def read_topic(spark: SparkSession, source: str, *, kafka: dict | None = None) -> DataFrame:
     """The records of a topic from its earliest offset.
@@ -40,8 +23,8 @@ def read_topic(spark: SparkSession, source: str, *, kafka: dict | None = None) -
         reader = reader.option("startingOffsets", "earliest").option("includeHeaders", "true")
         for k, v in kafka.items():
             reader = reader.option(k, v)
-        return spread(reader.load(), "partition", "offset")
-    return spread(spark.read.parquet(source), "partition", "offset")
+        return reader.load()
+    return spark.read.parquet(source)
 
 
 def read_topic_stream(spark: SparkSession, source: str, *, kafka: dict | None = None,
@@ -49,8 +32,9 @@ def read_topic_stream(spark: SparkSession, source: str, *, kafka: dict | None =
                       max_offsets_per_trigger: int | None = None) -> DataFrame:
     """A topic as a streaming DataFrame, from the earliest offset.
 
-    A landed topic folder is replayed file by file in landing order, which
-    ``land_in_slices`` makes equal to offset order.
+    A landed topic is a folder (or file) of Parquet. All files there are form
+    one micro-batch, unless ``max_files_per_trigger`` says otherwise; running
+    balances then need files that landed in offset order.
     """
     if kafka is not None:
         reader = spark.readStream.format("kafka").option("subscribe", source)
@@ -63,7 +47,10 @@ def read_topic_stream(spark: SparkSession, source: str, *, kafka: dict | None =
     reader = spark.readStream.schema(spark.read.parquet(source).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source)
+    # Spark streams a single file only through a pattern; this one fits the
+    # source itself and nothing else.
+    source = source.rstrip("/")
+    return reader.parquet(f"{source[:-1]}[{source[-1]}]")
 
 
 def once_per_record(df: DataFrame, partition: str = "src_partition",
@@ -91,28 +78,14 @@ def topic_scan(records: DataFrame) -> DataFrame:
     return once_per_record(out)
 
 
-TOPIC_COLUMNS = [f.name for f in TOPIC_RECORD.fields]
-
-
-def write_topic(records: DataFrame, topic: str, kafka: dict) -> None:
-    """Append records (binary ``key`` and ``value`` columns, optional
-    ``partition`` and ``headers``) to a Kafka topic in one batch write."""
-    cols = [c for c in ("key", "value", "partition", "headers") if c in records.columns]
-    writer = records.select(*cols).write.format("kafka").option("topic", topic)
-    for k, v in kafka.items():
-        writer = writer.option(k, v)
-    writer.save()
-
 
-def write_topic_stream(records: DataFrame, topic: str, kafka: dict, checkpoint: str):
-    """Start a streaming query appending records to a Kafka topic.
+def kafka_publisher(kafka: dict[str, str]):
+    """A function that appends a batch of records (``topic``, ``key`` and
+    ``value``) to their Kafka topics, for the ``publish`` option of streams.
 
-    Kafka delivery from Spark is at-least-once; consumers that need exactly
-    once de-duplicate by the record key or by a position carried in headers.
+    Kafka delivery from Spark is at-least-once: a batch replayed after a
+    failure sends the same records again.
     """
-    cols = [c for c in ("key", "value", "partition", "headers") if c in records.columns]
-    w = records.select(*cols).writeStream.format("kafka").option("topic", topic)
-    w = w.option("checkpointLocation", checkpoint)
-    for k, v in kafka.items():
-        w = w.option(k, v)
-    return w.start()
+    def publish(records: DataFrame, batch_id: int) -> None:
+        records.select("topic", "key", "value").write.format("kafka").options(**kafka).save()
+    return publish

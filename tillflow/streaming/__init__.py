@@ -1,12 +1,7 @@
 """Structured Streaming jobs over purchase topics.
 
-Two kinds of streaming work:
-
-* per-record outputs and additive aggregates run in ``foreachBatch``: each
-  micro-batch writes its own folder (overwritten if the batch is replayed,
-  so a replay adds nothing) and a per-partition high-water offset drops
-  copies of records already written by an earlier batch;
-* running reward balances keep per-customer state in the checkpoint with
-  ``applyInPandasWithState``, emitting one reward per purchase in arrival
-  order whatever the batch boundaries.
+Every stream hands its micro-batches to ordinary batch code (``foreachBatch``).
+A batch writes folders of its own, which a replay overwrites, and skips records
+that earlier batches have written, by their exact positions. Balances and
+aggregates are kept as one partial result per batch and merged when read.
 """

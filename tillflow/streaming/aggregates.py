@@ -9,30 +9,26 @@ number of groups, and records arriving late still land in their own hour.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from tillflow.config import DEFAULT_RULES, Rules
 from tillflow.functions import fold_case, is_watchlisted, region_of
 from tillflow.operators.reports import utc_hour
 from tillflow.operators.rewards import reward_points
 from tillflow.sources.purchase_json import classify
-from tillflow.streaming.batches import BatchFolders, distinct_positions, drop_written, record_progress
+from tillflow.streaming.batches import MergedTable, new_records, remember_positions, run_batches
 
-PARTIALS = "partials"
 SKETCH_LG_K = 14
 
 
-def _new_valid(records: DataFrame, folders: BatchFolders, batch_id: int):
-    rows = classify(records).rows
-    return distinct_positions(drop_written(rows, folders, batch_id))
-
-
-def _partial_writer(folders: BatchFolders, partial_of):
+def write_partial_batch(table: MergedTable, partial_of):
+    """A function that adds the partial aggregate of one batch's new valid
+    records to a table."""
     def write(records: DataFrame, batch_id: int) -> None:
-        rows = _new_valid(records, folders, batch_id).persist()
+        rows = new_records(classify(records).rows, table.folders, batch_id).persist()
         try:
-            folders.write(partial_of(rows.filter(F.col("reason").isNull())), PARTIALS, batch_id)
-            record_progress(rows, folders, batch_id)
+            table.write(partial_of(rows.filter(F.col("reason").isNull())), batch_id)
+            remember_positions(rows, table.folders, batch_id)
         finally:
             rows.unpersist()
     return write
@@ -87,19 +83,13 @@ def hourly_customer_sketches(lg_k: int = SKETCH_LG_K):
 
 
 def merge_hourly_customers(partials: DataFrame) -> DataFrame:
-    merged = partials.groupBy("hour").agg(F.hll_union_agg("sketch", True).alias("sketch"))
-    return merged.select("hour", F.hll_sketch_estimate("sketch").cast("double").alias("customers_est"))
+    return partials.groupBy("hour").agg(F.hll_union_agg("sketch", True).alias("sketch"))
 
 
-def run_partials(records: DataFrame, out_dir: str, checkpoint: str, partial_of,
-                 available_now: bool = True):
-    """Start a query writing one partial aggregate per micro-batch."""
-    w = records.writeStream.foreachBatch(_partial_writer(BatchFolders(out_dir), partial_of))
-    w = w.option("checkpointLocation", checkpoint)
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()
+def hourly_customer_estimates(merged: DataFrame) -> DataFrame:
+    return merged.select("hour", F.hll_sketch_estimate("sketch").cast("double").alias("customers_est"))
 
 
-def read_partials(spark: SparkSession, out_dir: str) -> DataFrame:
-    return BatchFolders(out_dir).read(spark, PARTIALS).drop("batch_id")
+def run_partials(records: DataFrame, table: MergedTable, checkpoint: str, partial_of, available_now: bool = True):
+    """Starts a query that keeps an aggregate table up to date."""
+    return run_batches(records, write_partial_batch(table, partial_of), checkpoint, available_now)

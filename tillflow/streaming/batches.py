@@ -1,20 +1,25 @@
-"""Idempotent per-batch outputs and copy removal across micro-batches."""
+"""Tables that a stream fills batch by batch, safely under replays.
+
+Every micro-batch writes a folder of its own and overwrites it when it is
+replayed after a failure, so replays change nothing. ``new_records`` drops
+copies of records that earlier batches have written, by their exact position:
+records may land in any order.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.utils import AnalysisException
 
-PROGRESS = "_progress"
+POSITIONS = "_positions"
+# Offsets per folder of written positions; a batch only reads the folders of
+# the offsets it holds.
+BLOCK = 1 << 24
 
 
 class BatchFolders:
-    """A folder of outputs, one sub-folder per output name and batch id.
-
-    Writing a batch overwrites that batch's folder, so replaying a
-    micro-batch after a failure leaves the same content. Reading an output
-    unions all its batches.
-    """
+    """A folder of outputs, one sub-folder per output name and batch id."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
@@ -22,58 +27,83 @@ class BatchFolders:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, df: DataFrame, name: str, batch_id: int, partition_by=()) -> None:
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.path(name)}/batch_id={batch_id}")
-
-    def read(self, spark: SparkSession, name: str, schema=None) -> DataFrame:
-        try:
-            return spark.read.parquet(self.path(name))
-        except AnalysisException:
-            if schema is None:
-                raise
-            return spark.createDataFrame([], schema)
-
-
-def drop_written(batch: DataFrame, folders: BatchFolders, batch_id: int,
-                 partition: str = "src_partition", offset: str = "src_offset") -> DataFrame:
-    """Rows of this batch not at or below an earlier batch's high-water offset.
-
-    The stream reads each partition in offset order, so a position at or
-    below the highest offset an earlier batch saw is a copy of a record
-    already written. The high-water table has one row per topic partition,
-    which bounds what is broadcast.
+    def write(self, df: DataFrame, name: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{self.path(name)}/batch_id={batch_id}")
+
+    def batches(self, spark: SparkSession, name: str) -> list[int]:
+        """Ids of the batches written completely, in order."""
+        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        done = hadoop.Path(f"{self.path(name)}/batch_id=*/_SUCCESS")
+        files = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+        return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in files or [])
+
+    def read(self, spark: SparkSession, name: str, batch_ids: list[int] | None = None) -> DataFrame:
+        """The rows of all batches, or of the given ones."""
+        root = self.path(name)
+        if batch_ids is None:
+            return spark.read.parquet(root).drop("batch_id")
+        return spark.read.option("basePath", root).parquet(*(f"{root}/batch_id={i}" for i in batch_ids)).drop("batch_id")
+
+
+class MergedTable:
+    """A table kept as one partial result per batch, merged when read.
+
+    ``merge`` turns any number of partial results into one with the same
+    columns. Every ``compact_every`` batches what has been merged so far is
+    written as well, so a read takes that and the few batches behind it.
     """
+
+    def __init__(self, root: str, merge: Callable[[DataFrame], DataFrame], compact_every: int = 20):
+        self.folders = BatchFolders(root)
+        self.merge = merge
+        self.compact_every = compact_every
+
+    def write(self, partial: DataFrame, batch_id: int) -> None:
+        self.folders.write(partial, "partials", batch_id)
+        if batch_id % self.compact_every == self.compact_every - 1:
+            self.folders.write(self.read(partial.sparkSession, batch_id + 1), "merged", batch_id)
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """The table after all batches, or after those before the given one;
+        nothing where there are none."""
+        def ids(name: str) -> list[int]:
+            return [i for i in self.folders.batches(spark, name) if before is None or i < before]
+        merged = ids("merged")[-1:]
+        later = [i for i in ids("partials") if not merged or i > merged[0]]
+        parts = [self.folders.read(spark, name, chosen) for name, chosen in (("merged", merged), ("partials", later)) if chosen]
+        if not parts:
+            return None
+        return self.merge(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]))
+
+
+def new_records(batch: DataFrame, folders: BatchFolders, batch_id: int) -> DataFrame:
+    """One row per position (src_partition, src_offset) that no earlier batch
+    has written."""
     spark = batch.sparkSession
-    try:
-        marks = spark.read.parquet(folders.path(PROGRESS))
-    except AnalysisException:
-        return batch
-    hw = (marks.filter(F.col("batch_id") < batch_id).groupBy(partition)
-          .agg(F.max(offset).alias("_high_water")))
-    joined = batch.join(F.broadcast(hw), partition, "left")
-    return joined.filter(F.col("_high_water").isNull() | (F.col(offset) > F.col("_high_water"))) \
-        .drop("_high_water")
-
-
-def record_progress(batch: DataFrame, folders: BatchFolders, batch_id: int,
-                    partition: str = "src_partition", offset: str = "src_offset") -> None:
-    """Remember the highest offset this batch saw in each partition."""
-    marks = batch.groupBy(partition).agg(F.max(offset).alias(offset))
-    folders.write(marks, PROGRESS, batch_id)
-
-
-def distinct_positions(rows: DataFrame, partition: str = "src_partition",
-                       offset: str = "src_offset") -> DataFrame:
-    """One row per position within a micro-batch, spread over one partition
-    per core.
-
-    The result is persisted by the writers; a cached plan keeps its shuffle
-    partitioning (adaptive coalescing is off for cached plans), so the
-    shuffle is sized to the cluster's cores rather than to the batch-query
-    shuffle setting, which would write hundreds of tiny files per output.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, partition, offset).dropDuplicates([partition, offset])
+    rows = batch.dropDuplicates(["src_partition", "src_offset"])
+    earlier = [i for i in folders.batches(spark, POSITIONS) if i < batch_id]
+    if not earlier:
+        return rows
+    block = F.floor(F.col("src_offset") / BLOCK).cast("bigint")
+    # A few rows, by which Spark prunes the folders of written positions.
+    touched = batch.select("src_partition", block.alias("block")).distinct()
+    known = folders.read(spark, POSITIONS, earlier).join(F.broadcast(touched), ["src_partition", "block"])
+    return rows.join(known.select("src_partition", "src_offset"), ["src_partition", "src_offset"], "left_anti")
+
+
+def remember_positions(rows: DataFrame, folders: BatchFolders, batch_id: int) -> None:
+    """Records the positions that a batch has written; done last, so that a
+    batch that failed half way is written again in full."""
+    positions = rows.select("src_partition", "src_offset", F.floor(F.col("src_offset") / BLOCK).cast("bigint").alias("block"))
+    folders.write(positions, POSITIONS, batch_id, ("src_partition", "block"))
+
+
+def run_batches(records: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True):
+    """Starts a query that hands every micro-batch of ``records`` to ``write``."""
+    def batch(rows: DataFrame, batch_id: int) -> None:
+        # A stream's session has adaptive execution off, which only streaming
+        # state needs; these are ordinary batch jobs.
+        rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        write(rows, batch_id)
+    query = records.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
+    return (query.trigger(availableNow=True) if available_now else query).start()

@@ -1,47 +1,36 @@
 """Streaming jobs over a folder of input tables.
 
-Each job lands its input topic (or the typed archive) into a fresh run
-folder under the shared work folder as offset-ordered files, streams it
-with one file per trigger, waits for the stream to drain and returns the
-outputs read back from their sinks. Jobs that demonstrate a restart land
-part of the input, drain, land the rest and start again from the same
-checkpoint.
+Each job reads its input table as a stream, where it lies, takes everything
+there is and returns what its sinks hold. The sinks, checkpoints and balances
+lie in a new run folder that only its owner can open. On a live topic the same
+query builders keep running (``available_now=False``).
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tillflow.config import new_run_dir
 from tillflow.operators.rewards import reward_points
-from tillflow.schemas import PURCHASE_COLUMNS
-from tillflow.sources.topic_files import land_in_slices
+from tillflow.plans.fanout import fanout_summary
+from tillflow.schemas import PURCHASE_COLUMNS, REWARD_COLUMNS
+from tillflow.sources.topics import read_topic_stream
 from tillflow.streaming import aggregates as A
-from tillflow.streaming.balances import read_balances, run_balance_upserts
-from tillflow.streaming.running import balances_from_state
-from tillflow.streaming.topics import (read_outputs, run_record_outputs, run_running_rewards,
-                                       scored_stream)
+from tillflow.streaming.batches import BatchFolders, MergedTable
+from tillflow.streaming.rewards import balances, read_rewards, run_running_rewards
+from tillflow.streaming.topics import read_outputs, run_record_outputs, scored_stream, topic_records
 
-SLICES = 4
+ALERT_COLUMNS = ("src_partition", "src_offset", "transactionDate", "customerId", "item", "message")
 
 
-def _stream_of(spark: SparkSession, folder: str) -> DataFrame:
-    schema = spark.read.parquet(folder).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+def _log(spark: SparkSession, base: str) -> DataFrame:
+    return read_topic_stream(spark, f"{base.rstrip('/')}/purchase_log.parquet")
 
 
-def _landed_log(spark, base, run, first=0, last=None):
-    log = spark.read.parquet(f"{base.rstrip('/')}/purchase_log.parquet")
-    land_in_slices(log, f"{run}/source", SLICES, "offset", first, last)
-    return f"{run}/source"
-
-
-def _landed_archive(spark, base, run):
-    archive = spark.read.parquet(f"{base.rstrip('/')}/purchase_archive.parquet")
-    land_in_slices(archive, f"{run}/source", SLICES, "src_offset")
-    return f"{run}/source"
+def _archive(spark: SparkSession, base: str) -> DataFrame:
+    return read_topic_stream(spark, f"{base.rstrip('/')}/purchase_archive.parquet")
 
 
 def _drain(*queries) -> None:
@@ -51,170 +40,158 @@ def _drain(*queries) -> None:
             raise q.exception()
 
 
-def _record_output(spark: SparkSession, base: str, name: str, columns) -> DataFrame:
-    run = new_run_dir(spark, f"{name}-stream")
-    src = _landed_log(spark, base, run)
-    _drain(run_record_outputs(_stream_of(spark, src), f"{run}/out", f"{run}/ck", (name,)))
-    return read_outputs(spark, f"{run}/out", (name,))[name].select(*columns)
+def _record_outputs(spark: SparkSession, base: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
+    run = new_run_dir(spark, "topic-stream")
+    _drain(run_record_outputs(_log(spark, base), f"{run}/out", f"{run}/ck", names))
+    return read_outputs(spark, f"{run}/out", names)
 
 
 def storage_archive_stream(spark: SparkSession, base: str) -> DataFrame:
     """Valid purchases copied to the storage topic, cards clear."""
-    return _record_output(spark, base, "storage", PURCHASE_COLUMNS)
+    return _record_outputs(spark, base, ("storage",))["storage"].select(*PURCHASE_COLUMNS)
 
 
 def card_masking_stream(spark: SparkSession, base: str) -> DataFrame:
     """Valid purchases with masked cards, published to the masked topic."""
-    return _record_output(spark, base, "masked", PURCHASE_COLUMNS)
+    return _record_outputs(spark, base, ("masked",))["masked"].select(*PURCHASE_COLUMNS)
 
 
 def bigspenders_topic_stream(spark: SparkSession, base: str) -> DataFrame:
     """Masked purchases above the price threshold keyed by nested-date millis."""
-    cols = ["key"] + [c for c in PURCHASE_COLUMNS if c != "key"]
-    return _record_output(spark, base, "bigspenders", cols)
-
-
-def security_alert_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Alerts for purchases under a watch-listed key, appended idempotently."""
-    return _record_output(spark, base, "alerts", ["src_partition", "src_offset", "transactionDate",
-                                                  "customerId", "item", "message"])
+    big = _record_outputs(spark, base, ("bigspenders",))["bigspenders"]
+    return big.select("key", *(c for c in PURCHASE_COLUMNS if c != "key"))
 
 
 def region_topics_stream(spark: SparkSession, base: str) -> DataFrame:
     """Masked purchases split into the north and south topics."""
-    run = new_run_dir(spark, "regions-stream")
-    src = _landed_log(spark, base, run)
-    _drain(run_record_outputs(_stream_of(spark, src), f"{run}/out", f"{run}/ck", ("north", "south")))
-    outs = read_outputs(spark, f"{run}/out", ("north", "south"))
+    outs = _record_outputs(spark, base, ("north", "south"))
     return reduce(DataFrame.unionByName, [
         outs[r].select(F.lit(r).alias("region"), *PURCHASE_COLUMNS) for r in ("north", "south")])
 
 
-def rewards_topic_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Rewards with running balances over the purchases topic."""
-    run = new_run_dir(spark, "rewards-stream")
-    src = _landed_log(spark, base, run)
-    _drain(run_running_rewards(scored_stream(_stream_of(spark, src)), f"{run}/rewards", f"{run}/ck"))
-    return _rewards(spark, f"{run}/rewards")
+def security_alert_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts for purchases under a watch-listed key, appended idempotently."""
+    return _record_outputs(spark, base, ("alerts",))["alerts"].select(*ALERT_COLUMNS)
 
 
-def _rewards(spark, sink):
-    return spark.read.parquet(sink).select("src_partition", "src_offset", "customerId", "points",
-                                           "spend", "totalPoints", "timeSinceLastPurchase")
+def alert_sink(spark: SparkSession, base: str) -> DataFrame:
+    """Security alerts saved by a stream to an alerts table, to which retries
+    and replays of a batch add nothing."""
+    return security_alert_stream(spark, base)
 
 
-def running_rewards_resume(spark: SparkSession, base: str, stop_after: int = SLICES // 2) -> DataFrame:
-    """Rewards stream stopped after ``stop_after`` batches and restarted from
-    its checkpoint; the output is everything both runs emitted."""
-    run = new_run_dir(spark, "rewards-resume")
-    src = _landed_log(spark, base, run, 0, stop_after)
-    _drain(run_running_rewards(scored_stream(_stream_of(spark, src)), f"{run}/rewards", f"{run}/ck"))
-    _landed_log(spark, base, run, stop_after, SLICES)
-    _drain(run_running_rewards(scored_stream(_stream_of(spark, src)), f"{run}/rewards", f"{run}/ck"))
-    return _rewards(spark, f"{run}/rewards")
+def _rewards(spark: SparkSession, scored: DataFrame, run: str) -> DataFrame:
+    _drain(run_running_rewards(scored, f"{run}/out", f"{run}/ck"))
+    return read_rewards(spark, f"{run}/out").select(*REWARD_COLUMNS)
+
+
+def rewards_topic_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Rewards with running balances over the purchases topic."""
+    return _rewards(spark, scored_stream(_log(spark, base)), new_run_dir(spark, "rewards-stream"))
 
 
 def running_rewards_stream(spark: SparkSession, base: str) -> DataFrame:
     """Running balances over the purchase archive read as a stream."""
-    run = new_run_dir(spark, "archive-rewards")
-    src = _landed_archive(spark, base, run)
-    _drain(run_running_rewards(reward_points(_stream_of(spark, src)), f"{run}/rewards", f"{run}/ck",
-                               as_topic=False))
-    return _rewards(spark, f"{run}/rewards")
+    return _rewards(spark, reward_points(_archive(spark, base)), new_run_dir(spark, "archive-rewards"))
+
+
+def _up_to_share(records: DataFrame, share: float) -> Column:
+    """Whether a record belongs to the first ``share`` in (partition, offset) order."""
+    counts = records.groupBy("partition").count().orderBy("partition").collect()
+    left = share * sum(r["count"] for r in counts)
+    for r in counts:
+        if left <= r["count"]:
+            inside = records.where(F.col("partition") == r.partition)
+            last = inside.agg(F.percentile_approx("offset", left / r["count"], 10_000)).first()[0]
+            return (F.col("partition") < r.partition) | ((F.col("partition") == r.partition) & (F.col("offset") <= last))
+        left -= r["count"]
+    return F.lit(True)
+
+
+def running_rewards_resume(spark: SparkSession, base: str, share: float = 0.5) -> DataFrame:
+    """Rewards stream stopped after the first ``share`` of the topic has
+    landed and restarted from its checkpoint for the rest; the output is
+    everything both runs emitted."""
+    run = new_run_dir(spark, "rewards-resume")
+    log = spark.read.parquet(f"{base.rstrip('/')}/purchase_log.parquet")
+    early = _up_to_share(log, share)
+    for landed in (log.where(early), log.where(~early)):
+        landed.write.mode("append").parquet(f"{run}/landed")
+        rewards = _rewards(spark, scored_stream(read_topic_stream(spark, f"{run}/landed")), run)
+    return rewards
 
 
-def reward_balances_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Balances read from the running-rewards stream's state after the archive."""
+def _balances(spark: SparkSession, base: str, keep_rewards: bool) -> DataFrame:
     run = new_run_dir(spark, "archive-balances")
-    src = _landed_archive(spark, base, run)
-    _drain(run_running_rewards(reward_points(_stream_of(spark, src)), f"{run}/rewards", f"{run}/ck",
-                               as_topic=False))
-    return balances_from_state(spark, f"{run}/ck")
+    _drain(run_running_rewards(reward_points(_archive(spark, base)), f"{run}/out", f"{run}/ck", keep_rewards=keep_rewards))
+    return balances(f"{run}/out").read(spark)
+
+
+def reward_balances_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The balances that the running-rewards stream keeps after the archive."""
+    return _balances(spark, base, keep_rewards=True)
 
 
 def reward_balances_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """A balances table merged from each micro-batch of the archive stream."""
-    run = new_run_dir(spark, "archive-upserts")
-    src = _landed_archive(spark, base, run)
-    _drain(run_balance_upserts(reward_points(_stream_of(spark, src)), f"{run}/table", f"{run}/ck"))
-    return read_balances(spark, f"{run}/table")
+    """A balances table brought up to date by each micro-batch of the archive
+    stream, without writing the single rewards."""
+    return _balances(spark, base, keep_rewards=False)
 
 
-def _aggregate(spark, base, label, partial_of, merge):
-    run = new_run_dir(spark, label)
-    src = _landed_log(spark, base, run)
-    _drain(A.run_partials(_stream_of(spark, src), f"{run}/out", f"{run}/ck", partial_of))
-    return merge(A.read_partials(spark, f"{run}/out"))
+def _aggregate(spark: SparkSession, base: str, partial_of, merge) -> DataFrame:
+    run = new_run_dir(spark, "stream-aggregate")
+    table = MergedTable(f"{run}/out", merge)
+    _drain(A.run_partials(_log(spark, base), table, f"{run}/ck", partial_of))
+    return table.read(spark)
 
 
 def hourly_region_points_stream(spark: SparkSession, base: str) -> DataFrame:
     """Purchases and points per region and UTC hour of purchase time."""
-    return _aggregate(spark, base, "region-hours", A.region_hour_partials(), A.merge_region_hours)
+    return _aggregate(spark, base, A.region_hour_partials(), A.merge_region_hours)
 
 
 def store_hourly_load_stream(spark: SparkSession, base: str) -> DataFrame:
     """Valid purchases and units per case-folded store and UTC hour of broker
     time, to watch store load as it happens next to the demand forecast."""
-    return _aggregate(spark, base, "store-load", A.store_load_partials(), A.merge_store_load)
+    return _aggregate(spark, base, A.store_load_partials(), A.merge_store_load)
 
 
 def alert_counts_stream(spark: SparkSession, base: str) -> DataFrame:
     """Alerts and latest alerted purchase time per watch-listed key spelling."""
-    return _aggregate(spark, base, "alert-counts", A.alert_partials(), A.merge_alerts)
+    return _aggregate(spark, base, A.alert_partials(), A.merge_alerts)
 
 
 def approx_customers_hourly_stream(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct customers per UTC hour of broker time."""
-    return _aggregate(spark, base, "hourly-customers", A.hourly_customer_sketches(),
-                      A.merge_hourly_customers)
-
-
-FANOUT_OUTPUTS = ("storage", "masked", "rewards", "bigspenders", "north", "south", "alerts")
+    return A.hourly_customer_estimates(_aggregate(spark, base, A.hourly_customer_sketches(), A.merge_hourly_customers))
 
 
-def purchase_fanout_stream(spark: SparkSession, base: str, stop_after: int = SLICES // 2) -> DataFrame:
-    """The whole dataflow over the topic as two streaming queries, stopped
-    part way and restarted from their checkpoints; all outputs listed."""
+def purchase_fanout_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The whole dataflow over the topic as two streaming queries, one for the
+    balances and one for the rest; all outputs listed."""
     run = new_run_dir(spark, "fanout-stream")
-    src = _landed_log(spark, base, run, 0, stop_after)
-
-    def start():
-        records = _stream_of(spark, src)
-        return (run_record_outputs(records, f"{run}/out", f"{run}/ck-records"),
-                run_running_rewards(scored_stream(_stream_of(spark, src)), f"{run}/rewards",
-                                    f"{run}/ck-rewards"))
-    _drain(*start())
-    _landed_log(spark, base, run, stop_after, SLICES)
-    _drain(*start())
-    outs = read_outputs(spark, f"{run}/out", [n for n in FANOUT_OUTPUTS if n != "rewards"])
-    outs["rewards"] = spark.read.parquet(f"{run}/rewards")
-
-    def part(name: str) -> DataFrame:
-        df = outs[name]
-        card = (F.col("creditCardNumber") if name not in ("rewards", "alerts")
-                else F.lit(None).cast("string"))
-        total = F.col("totalPoints") if name == "rewards" else F.lit(None).cast("long")
-        return df.select(F.lit(name).alias("output"), "src_partition", "src_offset",
-                         card.alias("creditCardNumber"), total.alias("totalPoints"))
-    return reduce(DataFrame.unionByName, [part(n) for n in FANOUT_OUTPUTS])
-
-
-def alert_sink(spark: SparkSession, base: str) -> DataFrame:
-    """Security alerts appended to an alerts table by a stream, with the
-    last micro-batch written a second time to show that a replay adds
-    nothing."""
-    from tillflow.streaming.batches import BatchFolders
-    from tillflow.streaming.topics import write_record_batch
-
-    run = new_run_dir(spark, "alert-sink")
-    src = _landed_log(spark, base, run)
-    _drain(run_record_outputs(_stream_of(spark, src), f"{run}/out", f"{run}/ck", ("alerts",)))
-    folders = BatchFolders(f"{run}/out")
-    last = spark.read.parquet(folders.path("_progress")).agg(F.max("batch_id")).first()[0]
-    if last is not None:
-        # Replaying the whole landed topic under the last batch id rewrites
-        # exactly that batch: positions of earlier batches are below their
-        # high-water marks and are dropped.
-        write_record_batch(folders, ("alerts",))(spark.read.parquet(src), last)
-    return read_outputs(spark, f"{run}/out", ("alerts",))["alerts"].select(
-        "src_partition", "src_offset", "transactionDate", "customerId", "item", "message")
+    _drain(run_record_outputs(_log(spark, base), f"{run}/records", f"{run}/ck-records"),
+           run_running_rewards(scored_stream(_log(spark, base)), f"{run}/rewards", f"{run}/ck-rewards"))
+    outs = read_outputs(spark, f"{run}/records", ("storage", "masked", "bigspenders", "north", "south", "alerts"))
+    return fanout_summary(outs | {"rewards": read_rewards(spark, f"{run}/rewards")})
+
+
+def publish_topics_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The dataflow's six topics published as key and value bytes, here to
+    folders (``kafka_publisher`` sends the same records to a broker): one row
+    per record, JSON keys and values as text, other keys in hexadecimal."""
+    run = new_run_dir(spark, "published-topics")
+    sink = BatchFolders(f"{run}/topics")
+
+    def publish(records: DataFrame, batch_id: int) -> None:
+        sink.write(records, "records", batch_id, ("topic",))
+
+    def publish_rewards(rewards: DataFrame, batch_id: int) -> None:
+        sink.write(topic_records(rewards, "rewards"), "rewards", batch_id, ("topic",))
+    _drain(run_record_outputs(_log(spark, base), f"{run}/records", f"{run}/ck-records", publish=publish),
+           run_running_rewards(scored_stream(_log(spark, base)), f"{run}/rewards", f"{run}/ck-rewards", publish=publish_rewards))
+    sent = sink.read(spark, "records").unionByName(sink.read(spark, "rewards"))
+    plain = F.col("topic").isin("rewards", "bigspenders")
+    return sent.select("topic", "src_partition", "src_offset",
+                       F.when(~plain, F.col("key").cast("string")).alias("key_json"),
+                       F.when(plain, F.hex("key")).alias("key_hex"), F.col("value").cast("string").alias("value_json"))

@@ -1,15 +1,15 @@
 """The purchase dataflow over a streaming topic.
 
-``run_record_outputs`` runs the stateless part (storage, masked,
-bigspenders, north, south, alerts and the quarantine) as one query whose
-``foreachBatch`` decodes a micro-batch once, caches it and writes every
-output's batch folder. ``run_running_rewards`` runs the stateful rewards
-query with its file sink. Both keep their progress in checkpoints, so
-stopping and starting again resumes where they left off.
+``run_record_outputs`` runs the part without balances (storage, masked,
+bigspenders, north, south, alerts and the quarantine) as one query, which
+decodes each micro-batch once. ``topic_records`` gives every output its record
+form, key and value bytes, which folders and a Kafka broker take alike.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillflow.config import DEFAULT_RULES, Rules
@@ -20,21 +20,13 @@ from tillflow.operators.rewards import reward_points
 from tillflow.schemas import PURCHASE_COLUMNS
 from tillflow.sources.purchase_json import (classify, purchase_key_json, purchase_value_json,
                                            reward_key, reward_value_json)
-from tillflow.sources.topic_files import restrict_access
-from tillflow.streaming.batches import BatchFolders, distinct_positions, drop_written, record_progress
-from tillflow.streaming.running import running_rewards_stream, state_partitions
+from tillflow.streaming.batches import BatchFolders, new_records, remember_positions, run_batches
 
 RECORD_OUTPUTS = ("storage", "masked", "bigspenders", "north", "south", "alerts", "quarantine")
 REGIONS = ("north", "south")
 UNROUTED = "none"
 
 
-def _with_json(df: DataFrame) -> DataFrame:
-    """Adds the topic key and value bytes of a purchase (JSON, UTF-8)."""
-    return df.withColumn("key_bytes", purchase_key_json(df).cast("binary")) \
-             .withColumn("value_bytes", purchase_value_json(df).cast("binary"))
-
-
 def record_outputs(classified: DataFrame, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
     """The per-record outputs of one de-duplicated batch of classified rows.
 
@@ -44,52 +36,57 @@ def record_outputs(classified: DataFrame, rules: Rules = DEFAULT_RULES) -> dict[
     """
     valid = classified.filter(F.col("reason").isNull()).select(*PURCHASE_COLUMNS)
     masked = mask_cards(valid)
-    big = rekey_by_time(big_spenders(masked, rules))
-    region = F.coalesce(region_of(F.col("store"), rules), F.lit(UNROUTED))
     return {
-        "storage": _with_json(valid),
-        "masked": _with_json(masked).withColumn("region", region),
-        "bigspenders": big.withColumn("key_bytes", long_key_bytes(F.col("key")))
-                          .withColumn("value_bytes", purchase_value_json(big).cast("binary")),
+        "storage": valid,
+        "masked": masked.withColumn("region", F.coalesce(region_of(F.col("store"), rules), F.lit(UNROUTED))),
+        "bigspenders": rekey_by_time(big_spenders(masked, rules)),
         "alerts": security_alerts(watchlist_purchases(masked, rules)),
         "quarantine": classified.filter(F.col("reason").isNotNull()).select(
             "src_partition", "src_offset", "timestamp", "reason"),
     }
 
 
-def _written(outputs) -> list[str]:
-    """Folders to write for the requested outputs (regions live in masked)."""
-    names = ["masked" if n in REGIONS else n for n in outputs]
-    return list(dict.fromkeys(names))
+def topic_records(output: DataFrame, topic: str) -> DataFrame:
+    """Rows of an output as records of its topic: (topic, key, value) with the
+    source position. Keys are the purchase key as JSON, the customer id as
+    plain text for rewards, and 8-byte epoch milliseconds for bigspenders."""
+    if topic == "rewards":
+        key, value = reward_key(output), reward_value_json(output)
+    else:
+        key = long_key_bytes(F.col("key")) if topic == "bigspenders" else purchase_key_json(output).cast("binary")
+        value = purchase_value_json(output)
+    return output.select(F.lit(topic).alias("topic"), key.alias("key"), value.cast("binary").alias("value"),
+                         "src_partition", "src_offset")
+
+
+def write_record_batch(folders: BatchFolders, outputs=RECORD_OUTPUTS, rules: Rules = DEFAULT_RULES, publish=None):
+    """A function that writes the chosen outputs of one batch.
 
+    ``publish``, if given, is called with the batch's topic records and its id.
+    """
+    names = list(dict.fromkeys("masked" if n in REGIONS else n for n in outputs))
 
-def write_record_batch(folders: BatchFolders, outputs=RECORD_OUTPUTS, rules: Rules = DEFAULT_RULES):
-    """A ``foreachBatch`` function writing the chosen outputs of each batch."""
     def write(records: DataFrame, batch_id: int) -> None:
-        rows = classify(records).rows
-        rows = distinct_positions(drop_written(rows, folders, batch_id)).persist()
+        rows = new_records(classify(records).rows, folders, batch_id).persist()
         try:
             produced = record_outputs(rows, rules)
-            for name in _written(outputs):
-                folders.write(produced[name], name, batch_id,
-                              partition_by=("region",) if name == "masked" else ())
-                if name == "storage":
-                    restrict_access(records.sparkSession, folders.path(name))
-            record_progress(rows, folders, batch_id)
+            for name in names:
+                folders.write(produced[name], name, batch_id, ("region",) if name == "masked" else ())
+            if publish:
+                regions = {r: produced["masked"].filter(F.col("region") == r) for r in REGIONS}
+                topics = [topic_records((produced | regions)[n], n) for n in outputs if n not in ("alerts", "quarantine")]
+                publish(reduce(DataFrame.unionByName, topics), batch_id)
+            remember_positions(rows, folders, batch_id)
         finally:
             rows.unpersist()
     return write
 
 
-def run_record_outputs(records: DataFrame, out_dir: str, checkpoint: str,
-                       outputs=RECORD_OUTPUTS, rules: Rules = DEFAULT_RULES,
-                       available_now: bool = True):
-    """Start the stateless part of the dataflow over a streaming topic."""
-    w = records.writeStream.foreachBatch(write_record_batch(BatchFolders(out_dir), outputs, rules))
-    w = w.option("checkpointLocation", checkpoint)
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()
+def run_record_outputs(records: DataFrame, out_dir: str, checkpoint: str, outputs=RECORD_OUTPUTS,
+                       rules: Rules = DEFAULT_RULES, available_now: bool = True, publish=None):
+    """Starts the part of the dataflow without balances over a streaming topic.
+    ``out_dir`` receives clear card numbers, so it must be open to its owner only."""
+    return run_batches(records, write_record_batch(BatchFolders(out_dir), outputs, rules, publish), checkpoint, available_now)
 
 
 def scored_stream(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -98,33 +95,9 @@ def scored_stream(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     return reward_points(valid, rules)
 
 
-def run_running_rewards(scored: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
-                        as_topic: bool = True, partitions: int | None = None):
-    """Start the stateful rewards query writing to a file sink (exactly once).
-
-    With ``as_topic`` the sink also carries the rewards-topic record: the
-    customer id as UTF-8 key bytes and the JSON reward value.
-    """
-    rewards = running_rewards_stream(scored)
-    if as_topic:
-        rewards = rewards.withColumn("key_bytes", reward_key(rewards)).withColumn(
-            "value_bytes", reward_value_json(rewards).cast("binary"))
-    w = (rewards.writeStream.format("parquet").option("path", sink)
-         .option("checkpointLocation", checkpoint).outputMode("append"))
-    if available_now:
-        w = w.trigger(availableNow=True)
-    with state_partitions(scored.sparkSession, partitions):
-        return w.start()
-
-
 def read_outputs(spark: SparkSession, out_dir: str, names) -> dict[str, DataFrame]:
     """What the record outputs hold: every batch of each, north and south
     as partitions of masked."""
     folders = BatchFolders(out_dir)
-    out = {}
-    for n in names:
-        if n in REGIONS:
-            out[n] = folders.read(spark, "masked").filter(F.col("region") == n).drop("batch_id", "region")
-        else:
-            out[n] = folders.read(spark, n).drop("batch_id", "region")
-    return out
+    regions = {n: folders.read(spark, "masked").filter(F.col("region") == n).drop("region") for n in names if n in REGIONS}
+    return regions | {n: folders.read(spark, n).drop("region") for n in names if n not in REGIONS}
