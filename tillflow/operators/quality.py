@@ -42,17 +42,32 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
         F.col("partition").alias("src_partition"), "first_offset", "last_offset", "copies")
 
 
-def first_deliveries(valid: DataFrame) -> DataFrame:
-    """Valid purchases with redelivered copies removed (first offset kept).
+def first_deliveries(valid: DataFrame, columns: list[str] = PURCHASE_COLUMNS) -> DataFrame:
+    """``columns`` of valid purchases with redelivered copies removed (first
+    offset kept).
 
     ``valid`` carries digests of the key and value bytes (``_k``, ``_v``);
     records are copies when partition and both digests are equal.
     """
-    row = F.struct(*PURCHASE_COLUMNS)
+    row = F.struct(*columns)
     first = valid.groupBy(F.col("src_partition").alias("_p"), "_k", "_v").agg(F.min_by(row, "src_offset").alias("row"))
     return first.select("row.*")
 
 
+def points_corrections(scored: DataFrame) -> DataFrame:
+    """Customers credited for redelivered purchases, and what puts them right.
+
+    ``scored`` has the points of every valid record and digests of its bytes
+    (``_k``, ``_v``). Identical records earn the same points, so each group of
+    copies counts once for what is due and once per offset for what was credited.
+    """
+    copies = scored.groupBy("src_partition", "_k", "_v").agg(
+        F.max("customerId").alias("customerId"), F.max("points").alias("points"), F.count_distinct("src_offset").alias("copies"))
+    sums = copies.groupBy("customerId").agg(
+        F.sum(F.col("points") * F.col("copies")).cast("bigint").alias("credited"), F.sum("points").cast("bigint").alias("due"))
+    return sums.withColumn("correction", F.col("due") - F.col("credited")).where(F.col("correction") != 0)
+
+
 def late_arrivals(valid_with_time: DataFrame, allowed_ms: int = HOUR_MS) -> DataFrame:
     """Valid purchases whose broker time trails their date by more than allowed."""
     delay = F.unix_millis("timestamp") - F.unix_millis("transactionDate")

@@ -11,6 +11,7 @@ shuffle that needs is smallest.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -20,10 +21,15 @@ from tillflow.operators import quality as Q
 from tillflow.operators import reports as R
 from tillflow.operators import rewards as W
 from tillflow.operators import sketches as S
+from tillflow.operators.baskets import items_bought_together as _baskets
+from tillflow.operators.churn import churn_risk
+from tillflow.operators.facts import load_facts, purchase_facts as _facts
 from tillflow.operators.forecast import store_demand_forecast as _forecast
 from tillflow.operators.links import card_edges, shared_card_groups as _groups
 from tillflow.operators.links import watchlist_card_links as _links
+from tillflow.operators.privacy import erase_customers
 from tillflow.operators.segments import customer_spend_segments as _segments
+from tillflow.operators.travel import card_travel_alerts as _travel
 from tillflow.plans.fanout import fanout_summary, run_fanout
 from tillflow.schemas import REWARD_COLUMNS
 from tillflow.sources import purchase_json as J
@@ -57,6 +63,12 @@ def _scored(spark, base, keep=(), rules=DEFAULT_RULES):
     return once_per_record(W.reward_points(_archive(spark, base), rules, keep))
 
 
+def _with_digests(spark, base):
+    """The topic's valid records with digests of their key and value bytes."""
+    digests = {"_k": F.sha2("key", 256), "_v": F.sha2("value", 256)}
+    return J.classify(_log(spark, base), digests).rows.filter(F.col("reason").isNull())
+
+
 def _decoded(spark, base):
     return J.decode_purchases(_log(spark, base), on_error="quarantine")
 
@@ -311,8 +323,28 @@ def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
 
 def deduplicated_purchases(spark: SparkSession, base: str) -> DataFrame:
     """Valid topic purchases with redelivered copies removed (first kept)."""
-    digests = {"_k": F.sha2("key", 256), "_v": F.sha2("value", 256)}
-    return Q.first_deliveries(J.classify(_log(spark, base), digests).rows.filter(F.col("reason").isNull()))
+    return Q.first_deliveries(_with_digests(spark, base))
+
+
+def points_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """Customers whose balance counts redelivered purchases, with the correction."""
+    return Q.points_corrections(W.reward_points(_with_digests(spark, base), keep=("_k", "_v")))
+
+
+def purchase_facts(spark: SparkSession, base: str, secret: bytes | None = None) -> DataFrame:
+    """The topic loaded into an analysts' table by day, cards replaced by tokens.
+
+    ``secret`` makes the tokens; loads that shall join need the same one. By
+    default this load gets a new secret, which is then forgotten."""
+    table = f"{new_run_dir(spark, 'facts')}/purchases"
+    facts = _facts(_with_digests(spark, base), secret or secrets.token_bytes(32))
+    load_facts(facts, table)
+    return spark.read.schema(facts.schema).parquet(table).select(facts.columns)
+
+
+def card_travel_alerts(spark: SparkSession, base: str, limit_ms: int = Q.HOUR_MS) -> DataFrame:
+    """Topic purchases whose card was used in another city within the limit."""
+    return _travel(deduplicated_purchases(spark, base), limit_ms)
 
 
 def late_arrivals(spark: SparkSession, base: str, allowed_ms: int = Q.HOUR_MS) -> DataFrame:
@@ -403,3 +435,23 @@ def store_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
     latest = _log(spark, base).agg(F.unix_millis(F.max("timestamp"))).first()[0] or 0
     as_of = dt.datetime.fromtimestamp(latest / 1000, dt.timezone.utc)
     return _forecast(archive.select(*cols).unionByName(topic.select(*cols)), as_of)
+
+
+def items_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of archived items that share a basket, and how much more often than by chance."""
+    return _baskets(_archive(spark, base))
+
+
+def customer_churn_risk(spark: SparkSession, base: str) -> DataFrame:
+    """Every archived customer's risk of not coming back within a month; the
+    trained model stays in the run folder."""
+    return churn_risk(_archive_once(spark, base), f"{new_run_dir(spark, 'churn')}/model")
+
+
+def customer_erasure(spark: SparkSession, base: str, ids: tuple[str, ...] = ("joe",)) -> DataFrame:
+    """The purchase archive without the customers ``ids``, written to a folder
+    that only its owner can open, and read back."""
+    folder = f"{new_run_dir(spark, 'erased')}/purchase_archive"
+    # Erased first: nothing that is shuffled or written holds an erased value.
+    once_per_record(erase_customers(_archive(spark, base), list(ids))).write.parquet(folder)
+    return spark.read.parquet(folder)

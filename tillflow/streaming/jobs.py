@@ -161,6 +161,11 @@ def alert_counts_stream(spark: SparkSession, base: str) -> DataFrame:
     return _aggregate(spark, base, A.alert_partials(), A.merge_alerts)
 
 
+def customer_first_purchase_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Earliest purchase time per customer, moved back by late records."""
+    return _aggregate(spark, base, A.first_purchase_partials(), A.merge_first_purchases)
+
+
 def approx_customers_hourly_stream(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct customers per UTC hour of broker time."""
     return A.hourly_customer_estimates(_aggregate(spark, base, A.hourly_customer_sketches(), A.merge_hourly_customers))
