@@ -139,10 +139,10 @@ def test_forecast_covers_every_store_for_a_week(spark, data_root, folder):
     assert fc.filter((F.col("purchases_forecast") < 0) | F.col("purchases_forecast").isNull()).count() == 0
 
 
-def test_segments_cover_every_member_once(spark, small_tables):
+def test_segments_cover_every_customer_once(spark, small_tables):
     seg = jobs.customer_spend_segments(spark, small_tables)
     members = jobs._archive(spark, small_tables).filter(
-        F.col("customerId").rlike(r"^m[0-9]{9}$") & F.col("quantity").isNotNull()
+        (F.col("customerId") != "guest") & F.col("quantity").isNotNull()
         & F.col("price").isNotNull() & ~F.isnan("price")).select("customerId").distinct().count()
     assert seg.count() == members == seg.select("customerId").distinct().count()
     assert {r.segment for r in seg.select("segment").distinct().collect()} == {0, 1, 2, 3}
