@@ -48,10 +48,13 @@ def test_bands_reject_noise_and_keep_ordinary_text(spark):
     rows = [(i, prose(lang, rnd.randint(40, 300)), lang) for i, lang in enumerate(["en", "de"] * 150)]
     noise = ["".join(rnd.choice("qxzjkvwpy0123456789|#!;") for _ in range(9)) for _ in range(60)]
     flat = [("m" * k) for k in range(1, 80)]
+    quoting = f"{prose('en', 60)} {prose('de', 40)}"
+    signs = " ".join(w + rnd.choice(["###", "&&&", " |"]) for w in prose("en", 90).split())
+    rows += [(500, quoting, "en"), (1003, signs, "en")]
     rows += [(1000, " ".join(noise), "en"), (1001, " ".join(flat), "de"), (1002, prose("en", 20), None)]
     df = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     kept = {r.doc_id for r in judged(df).collect() if r.kept}
-    assert set(range(300)) <= kept and not {1000, 1001} & kept
+    assert {*range(300), 500} <= kept and not {1000, 1001, 1003} & kept
     assert {r.doc_id for r in passing(df).collect()} == kept and passing(df).columns == df.columns
     assert judged(df.limit(0)).count() == 0
 

@@ -1,8 +1,10 @@
 """Quality rules: word statistics and n-gram perplexity bands.
 
 Two passes over the documents. The first counts symbol trigrams per language
-over all texts; from these counts a modified Kneser-Ney model is built and kept
-as sorted arrays of n-gram hashes with their log probabilities. The second pass
+over all texts but those full of signs, which must not make signs look usual.
+From these counts modified Kneser-Ney models are built and kept as sorted
+arrays of n-gram hashes with their log probabilities: one per language, and one
+for all together, which expects passages in another language. The second pass
 scores every text and takes its word statistics. A document is rejected when
 its statistics break a rule, or when its perplexity lies outside the band of
 its language: text unlike the language lies above, monotonous text below.
@@ -29,6 +31,7 @@ GRAMS = SYMBOLS ** 3
 # Languages with a model of their own; the others share one.
 LANGUAGES = 32
 OTHERS = "(others)"
+EVERYTHING = "(everything)"
 WINDOW = 5
 
 
@@ -80,7 +83,9 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, _, texts in _by_language(batch.column(0), batch.column(1)):
             own = totals.setdefault(lang, np.zeros(GRAMS, np.int64))
             for _, data, offsets in text_runs(texts):
-                own += np.bincount(_trigrams(data, offsets)[0], minlength=GRAMS)
+                grams, first = _trigrams(data, offsets)
+                plain = 100 * row_sums(SIGNS[data], offsets) <= np.diff(offsets)
+                own += np.bincount(grams[np.repeat(plain, np.diff(first))], minlength=GRAMS)
     for lang, own in totals.items():
         seen = np.flatnonzero(own)
         yield pa.RecordBatch.from_arrays(
@@ -137,15 +142,20 @@ class PerplexityModel:
         return self.hashes[at] == hashes, self.values[at]
 
     def log2(self, grams: np.ndarray) -> np.ndarray:
-        """Log2 probability of each trigram's last symbol after the first two.
-        Every distinct trigram is looked up once."""
-        distinct = np.flatnonzero(np.bincount(grams, minlength=GRAMS))
-        own, value = self._find(_gram_hash(3, distinct))
-        known, left = self._find(_gram_hash(1, distinct // SYMBOLS))
-        lower = self._find(_gram_hash(2, distinct % SYMBOLS ** 2))[1]
-        table = np.zeros(GRAMS, np.float32)
-        table[distinct] = np.where(own, value, np.where(known, left, 0) + lower)
-        return table[grams]
+        """Log2 probability of each trigram's last symbol after the first two."""
+        own, value = self._find(_gram_hash(3, grams))
+        known, left = self._find(_gram_hash(1, grams // SYMBOLS))
+        lower = self._find(_gram_hash(2, grams % SYMBOLS ** 2))[1]
+        return np.where(own, value, np.where(known, left, 0) + lower)
+
+
+def _bits(grams: np.ndarray, own: PerplexityModel, everything: PerplexityModel) -> np.ndarray:
+    """Bits of each trigram's last symbol, expected from the language and from
+    everything in equal parts. Every distinct trigram is looked up once."""
+    distinct = np.flatnonzero(np.bincount(grams, minlength=GRAMS))
+    table = np.zeros(GRAMS)
+    table[distinct] = 1 - np.logaddexp2(own.log2(distinct), everything.log2(distinct))
+    return table[grams]
 
 
 def _gram_hash(kind: int, grams: np.ndarray) -> np.ndarray:
@@ -157,8 +167,8 @@ def _model_name(lang: Column, named: list[str]) -> Column:
 
 
 def perplexity_models(documents: DataFrame, languages: int = LANGUAGES) -> dict[str, PerplexityModel]:
-    """A model for each of the most frequent languages and one for the rest,
-    from the trigram counts of all texts."""
+    """A model for each of the most frequent languages, one for the rest and
+    one for everything, from the trigram counts of all texts."""
     frequent = (documents.where(F.col("lang").isNotNull()).groupBy("lang").count()
                 .orderBy(F.desc("count"), "lang").limit(languages).collect())
     named = [r.lang for r in frequent]
@@ -169,6 +179,8 @@ def perplexity_models(documents: DataFrame, languages: int = LANGUAGES) -> dict[
     for name in pc.unique(counts["model"]).to_pylist():
         own = counts.filter(pc.equal(counts["model"], name))
         models[name] = PerplexityModel.build(own["gram"].to_numpy(), own["count"].to_numpy())
+    total = counts.group_by("gram").aggregate([("count", "sum")])
+    models[EVERYTHING] = PerplexityModel.build(total["gram"].to_numpy(), total["count_sum"].to_numpy())
     return models
 
 
@@ -228,7 +240,7 @@ def text_statistics(text: Column, model: Column, models: dict[str, PerplexityMod
                     out[column][at] = values
                 grams, first = _trigrams(data, offsets)
                 out["symbols"][at] = np.diff(first)
-                out["bits"][at] = -row_sums(models[name].log2(grams), first) / np.maximum(np.diff(first), 1)
+                out["bits"][at] = row_sums(_bits(grams, models[name], models[EVERYTHING]), first) / np.maximum(np.diff(first), 1)
         columns = [pa.array(v, mask=out["symbols"] == 0 if c == "bits" else None) for c, v in out.items()]
         return pa.StructArray.from_arrays(columns, fields=list(kind))
 
@@ -236,7 +248,7 @@ def text_statistics(text: Column, model: Column, models: dict[str, PerplexityMod
 
 
 def judged(documents: DataFrame, min_words: int = 10, max_repeat_percent: int = 20,
-           lowest: float = 0.7, highest: float = 1.9) -> DataFrame:
+           lowest: float = 0.7, highest: float = 1.6) -> DataFrame:
     """One row per document: word statistics, ``base_failed``, ``kept``, the
     mean ``bits`` per symbol and its band (``low``, ``high``).
 
@@ -244,12 +256,11 @@ def judged(documents: DataFrame, min_words: int = 10, max_repeat_percent: int =
     ``max_repeat_percent`` of the words lie in repeated five-word windows. Of
     the others, those are kept whose bits (the logarithm of the perplexity) lie
     between ``lowest`` and ``highest`` times the median of their language,
-    taken over all documents that pass the base rules. The upper bound leaves
-    room for documents that quote another language. Null texts count as empty;
+    taken over all documents that pass the base rules. Null texts count as empty;
     documents without a language or of a rare one share one model.
     """
     models = perplexity_models(documents)
-    named = [m for m in models if m != OTHERS]
+    named = [m for m in models if m not in (OTHERS, EVERYTHING)]
     rows = documents.select("doc_id", "text", _model_name(F.col("lang"), named).alias("model"))
     stats = stored(rows.select("doc_id", "model", text_statistics(F.col("text"), F.col("model"), models).alias("s"))
                    .select("doc_id", "model", "s.*")
