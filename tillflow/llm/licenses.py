@@ -18,6 +18,7 @@ digits, A-Z as a-z.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -53,14 +54,20 @@ def notices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(NOTICES, "license string, text string")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once per row, however often
+    ``use`` refers to it, also inside lambda functions."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def shingles(text: Column, size: int) -> Column:
     """Hashes of all runs of ``size`` words; empty for shorter and null texts."""
     capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     plain = F.translate(F.coalesce(text, F.lit("")), capitals, capitals.lower())
     words = F.filter(F.split(plain, r"[\x00-/:-`{-\x7f]+"), lambda w: w != "")
-    return F.transform(
-        F.slice(words, 1, F.greatest(F.size(words) - (size - 1), F.lit(0))),
-        lambda _, i: F.xxhash64(F.slice(words, i + 1, size)))
+    return _once(words, lambda known: F.transform(
+        F.slice(known, 1, F.greatest(F.size(known) - (size - 1), F.lit(0))),
+        lambda _, i: F.xxhash64(F.slice(known, i + 1, size))))
 
 
 def band_count(threshold: float) -> int:
@@ -71,8 +78,8 @@ def band_count(threshold: float) -> int:
 
 def _minima(hashes: Column, bands: int) -> Column:
     """One MinHash minimum per band; the band's number is part of the hash."""
-    return F.transform(F.sequence(F.lit(1), F.lit(bands)),
-                       lambda band: F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, band))))
+    return _once(hashes, lambda known: F.transform(
+        F.sequence(F.lit(1), F.lit(bands)), lambda band: F.array_min(F.transform(known, lambda h: F.xxhash64(h, band)))))
 
 
 def license_notices(documents: DataFrame, templates: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
