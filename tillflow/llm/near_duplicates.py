@@ -202,7 +202,11 @@ def without_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bi
     """``documents`` with one document of each near-duplicate group, the one
     with the smallest doc_id. Rows without a doc_id cannot be told apart and
     all stay; of rows that repeat a doc_id, one stays."""
-    groups = near_duplicate_groups(documents, shingle_words, max_bits)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    known = documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return known.select(documents.columns).unionByName(documents.where(F.col("doc_id").isNull()))
+    # By doc_id: whether it comes first in a group, and whether it is repeated.
+    ids = near_duplicate_groups(documents, shingle_words, max_bits).where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
+        F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first"), (F.count(F.lit(1)) > 1).alias("repeated"))
+    # Texts are only shuffled if these lists are too long to send to all executors.
+    special = stored(ids.where(~F.col("first") | F.col("repeated")), "duplicate-ids")
+    others = documents.join(special.select("doc_id"), "doc_id", "left_anti")
+    repeated = documents.join(special.where("first").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return others.select(documents.columns).unionByName(repeated.select(documents.columns))

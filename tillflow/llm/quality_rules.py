@@ -277,5 +277,6 @@ def judged(documents: DataFrame, min_words: int = 10, max_repeat_percent: int =
 def passing(documents: DataFrame, **limits: float) -> DataFrame:
     """``documents`` without those that the rules reject. Where rows repeat a
     doc_id, one rejected row takes all of them; rows without a doc_id stay."""
-    rejected = judged(documents, **limits).where(~F.col("kept")).select("doc_id")
+    # Written first, so that Spark knows how few ids there are to send.
+    rejected = stored(judged(documents, **limits).where(~F.col("kept")).select("doc_id"), "rejected-documents")
     return documents.join(rejected, "doc_id", "left_anti").select(documents.columns)
