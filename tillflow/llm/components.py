@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tillflow.llm.tables import stored
+from tillflow.config import written
+
 
 
 def _to_smallest(pairs: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
              .distinct())
     mark = None
     while True:
-        edges = stored(edges, "components")
+        edges = written(edges, "components")
         now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "near"))).first()
         if now == mark or not now[0]:
             break

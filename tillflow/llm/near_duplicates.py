@@ -20,9 +20,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tillflow.config import written
 from tillflow.llm.arrays import LOWER, SPACE, text_runs, word_spans
 from tillflow.llm.components import connected_components
-from tillflow.llm.tables import stored
 
 SEED = 42
 _LANES = np.uint64(0x0101010101010101)
@@ -186,9 +186,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_bits
     empty texts. Rows that repeat a doc_id each keep a row of their own. Only
     ``doc_id`` and ``text`` are read; other columns do not matter.
     """
-    prints = stored(documents.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")),
+    prints = written(documents.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")),
                     "fingerprints")
-    classes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprint-classes")
+    classes = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprint-classes")
     roots = connected_components(fingerprint_links(classes.select("fingerprint"), max_bits))
     linked = (classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
               .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
@@ -206,7 +206,7 @@ def without_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bi
     ids = near_duplicate_groups(documents, shingle_words, max_bits).where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
         F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first"), (F.count(F.lit(1)) > 1).alias("repeated"))
     # Texts are only shuffled if these lists are too long to send to all executors.
-    special = stored(ids.where(~F.col("first") | F.col("repeated")), "duplicate-ids")
+    special = written(ids.where(~F.col("first") | F.col("repeated")), "duplicate-ids")
     others = documents.join(special.select("doc_id"), "doc_id", "left_anti")
     repeated = documents.join(special.where("first").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return others.select(documents.columns).unionByName(repeated.select(documents.columns))

@@ -23,8 +23,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tillflow.config import written
 from tillflow.llm.arrays import SPACE, mix, row_sums, shingle_hashes, shingle_starts, span_hashes, text_runs, word_spans
-from tillflow.llm.tables import stored
 
 SYMBOLS = 64
 GRAMS = SYMBOLS ** 3
@@ -262,7 +262,7 @@ def judged(documents: DataFrame, min_words: int = 10, max_repeat_percent: int =
     models = perplexity_models(documents)
     named = [m for m in models if m not in (OTHERS, EVERYTHING)]
     rows = documents.select("doc_id", "text", _model_name(F.col("lang"), named).alias("model"))
-    stats = stored(rows.select("doc_id", "model", text_statistics(F.col("text"), F.col("model"), models).alias("s"))
+    stats = written(rows.select("doc_id", "model", text_statistics(F.col("text"), F.col("model"), models).alias("s"))
                    .select("doc_id", "model", "s.*")
                    .withColumn("base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))),
                    "text-statistics")
@@ -278,5 +278,5 @@ def passing(documents: DataFrame, **limits: float) -> DataFrame:
     """``documents`` without those that the rules reject. Where rows repeat a
     doc_id, one rejected row takes all of them; rows without a doc_id stay."""
     # Written first, so that Spark knows how few ids there are to send.
-    rejected = stored(judged(documents, **limits).where(~F.col("kept")).select("doc_id"), "rejected-documents")
+    rejected = written(judged(documents, **limits).where(~F.col("kept")).select("doc_id"), "rejected-documents")
     return documents.join(rejected, "doc_id", "left_anti").select(documents.columns)

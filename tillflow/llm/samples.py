@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tillflow.llm.tables import stored
+from tillflow.config import written
+
 
 
 def id_remainder(doc_id: Column, modulus: int) -> Column:
@@ -24,4 +25,4 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, size: i
     share = min(1.0, size / max(known.count(), 1))
     drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < round(share * 1_000_000))
     # At most about ``size`` small rows travel to the documents.
-    return stored(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label"), "labelled-sample")
+    return written(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label"), "labelled-sample")

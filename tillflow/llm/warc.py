@@ -20,7 +20,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from tillflow.llm.tables import stored
+from tillflow.config import written
+
 
 MAGIC = "WARC/1.0\r\n"
 BLANK = "\r\n\r\n"
@@ -39,7 +40,7 @@ def write_pages(pages: DataFrame, path: str, least_shared: int = 100, pages_per_
     """
     html = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     html = html.withColumn("digest", F.sha2(F.col("html").cast("binary"), 256)).withColumn("size", F.octet_length("html"))
-    shared = stored(html.where(F.col("size") >= least_shared).groupBy("digest")
+    shared = written(html.where(F.col("size") >= least_shared).groupBy("digest")
                     .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("copies"))
                     .where("copies > 1").drop("copies"), "shared-pages")
     known = html.join(shared, "digest", "left")
@@ -87,13 +88,13 @@ def _reached(records: DataFrame) -> DataFrame:
     jumps = records.select("file", "offset", "next")
     reached = records.where(F.col("offset") == 0).select("file", "offset")
     while True:
-        found = stored(reached.join(jumps, ["file", "offset"]).select("file", F.col("next").alias("offset"))
+        found = written(reached.join(jumps, ["file", "offset"]).select("file", F.col("next").alias("offset"))
                        .join(records.select("file", "offset"), ["file", "offset"], "left_semi"), "warc-reached")
         if found.isEmpty():
             return reached
         reached = reached.unionByName(found)
         after = jumps.select("file", F.col("offset").alias("next"), F.col("next").alias("then"))
-        jumps = stored(jumps.join(after, ["file", "next"]).select("file", "offset", F.col("then").alias("next")), "warc-jumps")
+        jumps = written(jumps.join(after, ["file", "next"]).select("file", "offset", F.col("then").alias("next")), "warc-jumps")
 
 
 def _header(head: Column, name: str) -> Column:
@@ -117,14 +118,14 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     parsed = pieces.withColumn("body", F.col("head_size") + len(BLANK) + 1).withColumn("head", head)
     parsed = parsed.withColumn("length", F.expr("try_cast(regexp_extract(head, '(?im)^Content-Length:[ \\\\t]*([0-9]+)', 1) AS BIGINT)"))
     ends = F.col("body") - 1 + F.col("length")  # within the piece
-    candidates = stored(parsed.select(
+    candidates = written(parsed.select(
         "file", "offset", (F.col("offset") + len(MAGIC) + ends + len(BLANK)).alias("next"),
         (ends > F.octet_length("piece")).alias("goes_on")), "warc-candidates")
     true = _reached(candidates).withColumn("true", F.lit(True))
     # Pieces of payloads that hold the magic line, each with its record's offset.
     marked = candidates.join(true, ["file", "offset"], "left").where(F.col("true").isNull() | F.col("goes_on"))
     owner = F.last(F.when(F.col("true"), F.col("offset")), ignorenulls=True).over(Window.partitionBy("file").orderBy("offset"))
-    torn = stored(marked.select("file", "offset", owner.alias("owner")), "warc-torn")
+    torn = written(marked.select("file", "offset", owner.alias("owner")), "warc-torn")
     whole = parsed.join(torn, ["file", "offset"], "left_anti")
     parts = F.array_sort(F.collect_list(F.struct("offset", "piece", "head", "body", "length")))
     rejoined = (parsed.join(torn.where(F.col("owner").isNotNull()), ["file", "offset"])
