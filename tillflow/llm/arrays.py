@@ -89,7 +89,7 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte span, equal for equal bytes."""
-    size = 1 << max(RUN_BYTES.bit_length(), int(data.size).bit_length())
+    size = 1 << (max(RUN_BYTES, int(data.size)) - 1).bit_length()
     powers, inverse = _power_tables(size)
     total = np.zeros(data.size + 1, np.uint64)
     np.cumsum((data + np.uint64(1)) * powers[:data.size], out=total[1:])

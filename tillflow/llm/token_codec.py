@@ -24,7 +24,7 @@ from tillflow.llm.merges import MergeTable, byte_letters, merge_table
 WORD_END = "</w>"
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # Words a Python worker remembers, and the longest it does.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 REMEMBERED_LETTERS = 64
 
 

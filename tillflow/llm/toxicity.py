@@ -25,7 +25,8 @@ from tillflow.llm.samples import labelled_sample
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"\w+")
 STEMS = (5, 7)
-REMEMBERED = 300_000
+# Words or features that a Python worker holds at a time.
+REMEMBERED = 100_000
 
 
 def _features(word: str) -> list[str]:
@@ -33,17 +34,23 @@ def _features(word: str) -> list[str]:
 
 
 def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents and toxic documents with each feature, per batch."""
+    """Documents and toxic documents with each feature, in parts of bounded size."""
+    seen, toxic = Counter(), Counter()
+
+    def part() -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({
+            "feature": pa.array(list(seen), pa.string()), "documents": pa.array(list(seen.values()), pa.int64()),
+            "toxic": pa.array([toxic[f] for f in seen], pa.int64())})
     for batch in batches:
-        seen, toxic = Counter(), Counter()
         for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
             own = {f for w in set(WORD.findall((text.as_py() or "").lower())) for f in _features(w)}
             seen.update(own)
             if label:
                 toxic.update(own)
-        yield pa.RecordBatch.from_pydict({
-            "feature": pa.array(list(seen), pa.string()), "documents": pa.array(list(seen.values()), pa.int64()),
-            "toxic": pa.array([toxic[f] for f in seen], pa.int64())})
+            if len(seen) > REMEMBERED:
+                yield part()
+                seen, toxic = Counter(), Counter()
+    yield part()
 
 
 @dataclass(frozen=True)
