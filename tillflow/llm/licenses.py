@@ -8,8 +8,8 @@ the notice's, up to a stated chance. Notices retrieved that way are verified by
 exact shingle containment in the document.
 
 A band can only agree in a window that holds the shingle with the notice's own
-minimum. So documents without any of these few shingles are set aside before
-windows are built, which loses nothing.
+minimum. So bands are computed for the windows around these few shingles only,
+which loses nothing.
 
 Everything is built from Spark's own functions. Words are runs of letters and
 digits, A-Z as a-z.
@@ -22,7 +22,8 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tillflow.llm.tables import stored
+from tillflow.config import written
+
 
 # Chance that no band of a window agrees with a notice it holds.
 MISS = 1e-4
@@ -105,12 +106,17 @@ def license_notices(documents: DataFrame, templates: DataFrame, size: int = 5, t
         return documents.select("doc_id", F.lit("").alias("license"), F.lit(0.0).alias("containment")).limit(0)
     least = F.array(*map(F.lit, sorted({h for t in known for h in t.least})))
     read = documents.select("doc_id", shingles(F.col("text"), size).alias("hashes"))
-    near = stored(read.where(F.arrays_overlap("hashes", least)), "license-candidates")
+    marks = _once(F.array_intersect("hashes", least), lambda present: F.filter(
+        F.transform("hashes", lambda h, i: F.when(F.array_contains(present, h), i)), lambda i: i.isNotNull()))
+    near = written(read.where(F.arrays_overlap("hashes", least)).withColumn("marks", marks), "license-candidates")
     # One row per template and band; a few thousand at most for a plan's list.
-    filed = stored(own.select("license", "wanted", "span", F.explode("minima").alias("minimum")), "license-bands")
+    filed = written(own.select("license", "wanted", "span", F.explode("minima").alias("minimum")), "license-bands")
     found = []
     for span in sorted({t.span for t in known}):
-        begins = F.sequence(F.lit(0), F.greatest(F.size("hashes") - span - 1, F.lit(0)), F.lit(span))
+        # The two windows that hold a marked shingle; the last one ends the text.
+        last = F.greatest(F.size("hashes") - span - 1, F.lit(0))
+        around = F.flatten(F.transform("marks", lambda i: F.array(i - i % span, i - i % span - span)))
+        begins = F.array_distinct(F.filter(around, lambda begin: (begin >= 0) & (begin <= last)))
         windows = near.select("doc_id", "hashes", F.explode(begins).alias("begin"))
         agreed = (windows.select("doc_id", "hashes", F.explode(F.array_distinct(_minima(F.slice("hashes", F.col("begin") + 1, 2 * span), bands))).alias("minimum"))
                   .join(F.broadcast(filed.where(F.col("span") == span)), "minimum"))
