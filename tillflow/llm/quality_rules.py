@@ -1,13 +1,13 @@
 """Quality rules: word statistics and n-gram perplexity bands.
 
 Two passes over the documents. The first counts symbol trigrams per language
-over all texts but those full of signs, which must not make signs look usual.
-From these counts modified Kneser-Ney models are built and kept as sorted
-arrays of n-gram hashes with their log probabilities: one per language, and one
-for all together, which expects passages in another language. The second pass
-scores every text and takes its word statistics. A document is rejected when
-its statistics break a rule, or when its perplexity lies outside the band of
-its language: text unlike the language lies above, monotonous text below.
+over all texts, so that signs are as usual as they are in the corpus. From these
+counts modified Kneser-Ney models are built and kept as sorted arrays of n-gram
+hashes with their log probabilities: one per language, and one for all together,
+which expects passages in another language. The second pass scores every text
+and takes its word statistics. A document is rejected when its statistics break
+a rule, or when its perplexity lies outside the band of its language: text
+unlike the language lies above, monotonous text below.
 
 Symbols are 64 classes of UTF-8 bytes, so the counts of a language have a
 fixed size however large the corpus is.
@@ -83,9 +83,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, _, texts in _by_language(batch.column(0), batch.column(1)):
             own = totals.setdefault(lang, np.zeros(GRAMS, np.int64))
             for _, data, offsets in text_runs(texts):
-                grams, first = _trigrams(data, offsets)
-                plain = 100 * row_sums(SIGNS[data], offsets) <= np.diff(offsets)
-                own += np.bincount(grams[np.repeat(plain, np.diff(first))], minlength=GRAMS)
+                own += np.bincount(_trigrams(data, offsets)[0], minlength=GRAMS)
     for lang, own in totals.items():
         seen = np.flatnonzero(own)
         yield pa.RecordBatch.from_arrays(
