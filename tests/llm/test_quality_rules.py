@@ -68,6 +68,15 @@ def test_tables_are_kept_where_the_corpus_has_them(spark):
     assert len(got) > 190 and all(r.kept for r in got)
 
 
+def test_texts_with_signs_count_like_all_others(spark):
+    rnd = random.Random(5)
+    words = ["".join(rnd.choice("aeiou") + rnd.choice("lmnrst") for _ in range(rnd.randint(1, 4))) for _ in range(400)]
+    prose = lambda i: (" | " if i % 5 == 0 else " ").join(rnd.choice(words) for _ in range(rnd.randint(60, 200)))
+    rows = [(i, prose(i), "en") for i in range(200)]
+    got = judged(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).collect()
+    assert len(got) == 200 and all(r.kept for r in got)
+
+
 def test_model_gives_a_distribution_after_every_context():
     rnd = np.random.default_rng(1)
     grams = rnd.choice(GRAMS, 5000, replace=False)
