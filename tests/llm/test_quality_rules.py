@@ -77,6 +77,21 @@ def test_texts_with_signs_count_like_all_others(spark):
     assert len(got) == 200 and all(r.kept for r in got)
 
 
+def test_every_language_has_its_own_band(spark):
+    # Made-up languages, each with a few letters of its own, and a small one.
+    rnd = random.Random(3)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rows = []
+    for k in range(40):
+        own = rnd.sample(letters, 4 if k < 39 else 20)
+        for _ in range(12 if k < 39 else 3):
+            rows.append((len(rows), " ".join("".join(rnd.choice(own) for _ in range(5)) for _ in range(400)), f"l{k:02}"))
+    got = judged(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).collect()
+    lang = {i: name for i, _, name in rows}
+    assert len({(lang[r.doc_id], r.low) for r in got}) == len({r.low for r in got}) == 40
+    assert all(r.kept for r in got if not r.base_failed) and not any(r.base_failed for r in got if lang[r.doc_id] == "l39")
+
+
 def test_model_gives_a_distribution_after_every_context():
     rnd = np.random.default_rng(1)
     grams = rnd.choice(GRAMS, 5000, replace=False)

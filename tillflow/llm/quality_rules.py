@@ -20,7 +20,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tillflow.config import written
@@ -28,9 +27,8 @@ from tillflow.llm.arrays import SPACE, mix, row_sums, shingle_hashes, shingle_st
 
 SYMBOLS = 64
 GRAMS = SYMBOLS ** 3
-# Languages with a model of their own; the others share one.
-LANGUAGES = 32
-OTHERS = "(others)"
+# The models of texts without a language, and of all texts together.
+UNNAMED = "(unnamed)"
 EVERYTHING = "(everything)"
 WINDOW = 5
 
@@ -160,25 +158,27 @@ def _gram_hash(kind: int, grams: np.ndarray) -> np.ndarray:
     return mix(grams.astype(np.uint64) * np.uint64(4) + np.uint64(kind))
 
 
-def _model_name(lang: Column, named: list[str]) -> Column:
-    return F.when(lang.isin(named), lang).otherwise(OTHERS) if named else F.lit(OTHERS)
-
-
-def perplexity_models(documents: DataFrame, languages: int = LANGUAGES) -> dict[str, PerplexityModel]:
-    """A model for each of the most frequent languages, one for the rest and
-    one for everything, from the trigram counts of all texts."""
-    frequent = (documents.where(F.col("lang").isNotNull()).groupBy("lang").count()
-                .orderBy(F.desc("count"), "lang").limit(languages).collect())
-    named = [r.lang for r in frequent]
-    counts = (documents.select(_model_name(F.col("lang"), named).alias("lang"), "text")
-              .mapInArrow(_count_grams, "model string, gram bigint, count bigint")
-              .groupBy("model", "gram").agg(F.sum("count").alias("count")).toArrow())
-    models = {name: PerplexityModel.build(np.zeros(0, np.int64), np.zeros(0)) for name in [*named, OTHERS]}
-    for name in pc.unique(counts["model"]).to_pylist():
-        own = counts.filter(pc.equal(counts["model"], name))
-        models[name] = PerplexityModel.build(own["gram"].to_numpy(), own["count"].to_numpy())
-    total = counts.group_by("gram").aggregate([("count", "sum")])
-    models[EVERYTHING] = PerplexityModel.build(total["gram"].to_numpy(), total["count_sum"].to_numpy())
+def _model_name(lang: Column) -> Column:
+    return F.coalesce(lang, F.lit(UNNAMED))
+
+
+def _built(counts: pa.Table) -> pa.Table:
+    """One row with the model of a (model, gram, count) table."""
+    model = PerplexityModel.build(counts["gram"].to_numpy(), counts["count"].to_numpy())
+    return pa.table({"model": counts["model"][:1], "hashes": [model.hashes.tobytes()], "values": [model.values.tobytes()]})
+
+
+def perplexity_models(documents: DataFrame) -> dict[str, PerplexityModel]:
+    """A model for every language there is, one for texts without a language
+    and one for everything, from the trigram counts of all texts."""
+    counts = written(documents.select(_model_name(F.col("lang")).alias("lang"), "text")
+                     .mapInArrow(_count_grams, "model string, gram bigint, count bigint")
+                     .groupBy("model", "gram").agg(F.sum("count").alias("count")), "trigram-counts")
+    total = counts.groupBy("gram").agg(F.sum("count").alias("count")).select(F.lit(EVERYTHING).alias("model"), "gram", "count")
+    # Where no text has a trigram, there are no counts and no text to score.
+    models = {EVERYTHING: PerplexityModel.build(np.zeros(0, np.int64), np.zeros(0))}
+    for row in counts.unionByName(total).groupBy("model").applyInArrow(_built, "model string, hashes binary, values binary").toLocalIterator():
+        models[row.model] = PerplexityModel(np.frombuffer(row.hashes, np.uint64), np.frombuffer(row["values"], np.float32))
     return models
 
 
@@ -238,7 +238,7 @@ def text_statistics(text: Column, model: Column, models: dict[str, PerplexityMod
                     out[column][at] = values
                 grams, first = _trigrams(data, offsets)
                 out["symbols"][at] = np.diff(first)
-                out["bits"][at] = row_sums(_bits(grams, models[name], models[EVERYTHING]), first) / np.maximum(np.diff(first), 1)
+                out["bits"][at] = row_sums(_bits(grams, models.get(name, models[EVERYTHING]), models[EVERYTHING]), first) / np.maximum(np.diff(first), 1)
         columns = [pa.array(v, mask=out["symbols"] == 0 if c == "bits" else None) for c, v in out.items()]
         return pa.StructArray.from_arrays(columns, fields=list(kind))
 
@@ -255,16 +255,15 @@ def judged(documents: DataFrame, min_words: int = 10, max_repeat_percent: int =
     the others, those are kept whose bits (the logarithm of the perplexity) lie
     between ``lowest`` and ``highest`` times the median of their language,
     taken over all documents that pass the base rules. Null texts count as empty;
-    documents without a language or of a rare one share one model.
+    every language has its own model, and documents without one share another.
     """
     models = perplexity_models(documents)
-    named = [m for m in models if m not in (OTHERS, EVERYTHING)]
-    rows = documents.select("doc_id", "text", _model_name(F.col("lang"), named).alias("model"))
+    rows = documents.select("doc_id", "text", _model_name(F.col("lang")).alias("model"))
     stats = written(rows.select("doc_id", "model", text_statistics(F.col("text"), F.col("model"), models).alias("s"))
                    .select("doc_id", "model", "s.*")
                    .withColumn("base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))),
                    "text-statistics")
-    # One row per model, of which there are few.
+    # One row per language.
     bands = stats.where(~F.col("base_failed")).groupBy("model").agg(F.percentile_approx("bits", 0.5, 10_000).alias("median"))
     bands = bands.select("model", (F.col("median") * lowest).alias("low"), (F.col("median") * highest).alias("high"))
     inside = F.coalesce(F.col("bits").between(F.col("low"), F.col("high")), F.lit(False))
