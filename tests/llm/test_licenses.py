@@ -29,14 +29,35 @@ def test_notices_match_brute_force(spark):
     df = spark.createDataFrame(rows, "doc_id bigint, text string, license int")
     want = {}
     for i, t, _ in rows:
-        for name, notice in NOTICES:
-            share = len(shingles(notice) & shingles(t)) / len(shingles(notice))
-            if share >= 0.8:
+        found = [(name, shingles(notice) & shingles(t), len(shingles(notice))) for name, notice in NOTICES]
+        found = [(name, own, len(own) / size) for name, own, size in found if len(own) / size >= 0.8]
+        best = {a for a, own, share in found
+                if not any(a != b and own <= other and (len(other) > len(own) or more > share) for b, other, more in found)}
+        for name, _, share in found:
+            if name in best:
                 want[i, name] = max(round(share, 9), want.get((i, name), 0))
     got = {(r.doc_id, r.license): round(r.containment, 9) for r in license_notices(df, notices(spark)).collect()}
     assert got == want and len(want) > 15
 
 
+def test_versions_and_relatives_are_told_apart(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published "
+           "by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    texts = {
+        "GPL-2.0": gnu.format("General Public License", "2"),
+        "GPL-3.0": gnu.format("General Public License", "3"),
+        "AGPL-3.0": gnu.format("Affero General Public License", "3"),
+        "LGPL-3.0": gnu.format("Lesser General Public License", "3"),
+        "LGPL-2.1": gnu.format("Lesser General Public License", "2.1"),
+        **{name: notice for name, notice in NOTICES if name in ("BSD-2-Clause", "ISC", "CC-BY-SA-4.0")},
+        "BSD-3-Clause": max((notice for name, notice in NOTICES if name == "BSD-3-Clause"), key=len),
+    }
+    rows = [(name, f"Tea and cups.\n{text}\nMore tea.") for name, text in texts.items()]
+    rows.append(("both", f"{texts['GPL-2.0']} Parts of it are older. {texts['GPL-3.0']}"))
+    got = license_notices(spark.createDataFrame(rows, "doc_id string, text string"), notices(spark)).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == sorted([*((n, n) for n in texts), ("both", "GPL-2.0"), ("both", "GPL-3.0")])
+
+
 def test_empty_tables(spark):
     df = spark.createDataFrame([(1, "Released under the MIT License.")], "doc_id bigint, text string")
     assert [tuple(r) for r in license_notices(df, notices(spark)).collect()] == [(1, "MIT", 1.0)]

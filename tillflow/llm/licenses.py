@@ -28,6 +28,20 @@ from tillflow.config import written
 # Chance that no band of a window agrees with a notice it holds.
 MISS = 1e-4
 
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.")
+_BSD_NAMES = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+              "products derived from this software without specific prior written permission.")
+_BSD_END = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"
+
+
+def _gnu(name: str, version: str) -> str:
+    return (f"under the terms of the GNU {name} General Public License as published by the Free Software Foundation, either "
+            f"version {version} of the License, or (at your option) any later version")
+
+
 # Notices by SPDX identifier, in the words in which projects state them.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -44,6 +58,18 @@ NOTICES = (
                 "version 2 of the License, or (at your option) any later version"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
                      "that the following conditions are met"),
+    ("BSD-3-Clause", _BSD_NAMES),
+    ("BSD-3-Clause", f"{_BSD} 3. {_BSD_NAMES} {_BSD_END}"),
+    ("BSD-2-Clause", f"{_BSD} {_BSD_END}"),
+    ("AGPL-3.0", _gnu("Affero", "3")),
+    ("LGPL-3.0", _gnu("Lesser", "3")),
+    ("LGPL-2.1", _gnu("Lesser", "2.1")),
+    ("LGPL-2.0", _gnu("Library", "2")),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("CC-BY-SA-3.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
@@ -83,9 +109,18 @@ def _minima(hashes: Column, bands: int) -> Column:
         F.sequence(F.lit(1), F.lit(bands)), lambda band: F.array_min(F.transform(known, lambda h: F.xxhash64(h, band)))))
 
 
+def _explained(one: Column, other: Column) -> Column:
+    """Whether all that was found of ``one`` belongs to ``other``, another
+    licence's notice that fits the passage better."""
+    more = (F.size(other["found"]) > F.size(one["found"])) | (other["containment"] > one["containment"])
+    return (one["license"] != other["license"]) & more & (F.size(F.array_except(one["found"], other["found"])) == 0)
+
+
 def license_notices(documents: DataFrame, templates: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
     """(doc_id, license, containment) for every licence whose notice stands in
-    a document: at least ``threshold`` of its distinct shingles occur.
+    a document: at least ``threshold`` of its distinct shingles occur. Notices
+    of several licences may share most of their words; of those that cover the
+    same passage only the one that fits it best is given.
 
     ``templates`` has (license, text) rows, a list small enough to be part of
     the query plan; a licence may have several notices, of which the best one
@@ -120,9 +155,15 @@ def license_notices(documents: DataFrame, templates: DataFrame, size: int = 5, t
         windows = near.select("doc_id", "hashes", F.explode(begins).alias("begin"))
         agreed = (windows.select("doc_id", "hashes", F.explode(F.array_distinct(_minima(F.slice("hashes", F.col("begin") + 1, 2 * span), bands))).alias("minimum"))
                   .join(F.broadcast(filed.where(F.col("span") == span)), "minimum"))
-        share = F.size(F.array_intersect("wanted", "hashes")) / F.size("wanted")
-        found.append(agreed.select("doc_id", "license", share.alias("containment")).where(F.col("containment") >= threshold))
+        shared = agreed.select("doc_id", F.xxhash64("hashes").alias("text"), "license", F.size("wanted").alias("size"),
+                               F.array_intersect("wanted", "hashes").alias("found"))
+        found.append(shared.withColumn("containment", F.size("found") / F.col("size")).where(F.col("containment") >= threshold))
     every = found[0]
     for more in found[1:]:
         every = every.unionByName(more)
-    return every.groupBy("doc_id", "license").agg(F.max("containment").alias("containment"))
+    # Per text, one entry for each notice found in it.
+    texts = every.groupBy("doc_id", "text").agg(F.collect_set(F.struct("license", "containment", "found")).alias("all"))
+    best = F.filter("all", lambda one: ~F.exists("all", lambda other: _explained(one, other)))
+    stated = texts.select("doc_id", "all", F.transform(best, lambda one: one["license"]).alias("licenses"))
+    return (stated.select("doc_id", F.inline(F.filter("all", lambda one: F.array_contains("licenses", one["license"]))))
+            .groupBy("doc_id", "license").agg(F.max("containment").alias("containment")))
