@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+import weakref
 
+from tillflow.llm import contamination
 from tillflow.llm.contamination import leaked_items, without_leaks
 
 
@@ -50,3 +52,23 @@ def test_empty_tables(spark):
     assert leaked_items(docs, items.limit(0)).columns == ["doc_id", "item_id", "containment"]
     assert leaked_items(docs, items.limit(0)).count() == 0 and leaked_items(docs.limit(0), items).count() == 0
     assert without_leaks(docs, items.limit(0)).count() == 1 and without_leaks(docs, items).count() == 0
+
+
+def test_one_block_of_items_is_held_at_a_time(spark, monkeypatch):
+    items = [(i, " ".join(f"w{i}x{k}" for k in range(12))) for i in range(20)]
+    docs = [(i, f"tea {items[i][1]} cup" if i % 2 else "tea and a cup of milk") for i in range(20)]
+    items = spark.createDataFrame(items, "item_id int, text string")
+    docs = spark.createDataFrame(docs, "doc_id int, text string")
+    held, alive, build = [], [], contamination.ItemIndex.build
+
+    def watched(*args):
+        alive.append(sum(ref() is not None for ref in held))
+        index = build(*args)
+        held.append(weakref.ref(index))
+        return index
+
+    monkeypatch.setattr(contamination, "BLOCK_BYTES", 400)
+    monkeypatch.setattr(contamination.ItemIndex, "build", staticmethod(watched))
+    assert {(r.doc_id, r.item_id) for r in leaked_items(docs, items).collect()} == {(i, i) for i in range(1, 20, 2)}
+    assert {r.doc_id for r in without_leaks(docs, items).collect()} == set(range(0, 20, 2))
+    assert len(alive) > 4 and not any(alive)

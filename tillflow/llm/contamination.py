@@ -15,7 +15,9 @@ nothing is shuffled: items travel to the documents in blocks of bounded size.
 
 from __future__ import annotations
 
+import gc
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -23,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tillflow.config import written
 from tillflow.llm.arrays import LOWER, PUNCTUATED, mix, shingle_hashes, shingle_starts, span_hashes, text_runs, word_spans
 
 # Chance that all MinHash functions miss a contained item.
@@ -159,19 +162,30 @@ def contained_items(text: Column, index: ItemIndex) -> Column:
     return F.arrow_udf(search, f"array<{from_arrow_type(item_type).simpleString()}>")(text)
 
 
-def item_blocks(items: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> list[ItemIndex]:
-    """Indexes over all distinct (item_id, text) rows, each over a block of
-    about ``BLOCK_BYTES`` of text at most. Null texts are left out."""
+def _blocks(items: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct (item_id, text) rows without null texts, and the number of
+    blocks of about ``BLOCK_BYTES`` of text that they make."""
     known = items.where(F.col("text").isNotNull()).select("item_id", "text").distinct()
-    size = known.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
-    out = []
-    for block in range(blocks):
+    return known, (known.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0) // BLOCK_BYTES + 1
+
+
+def _searched(items: DataFrame, shingle_words: int, threshold: float, search: Callable[[ItemIndex], DataFrame]) -> list[DataFrame]:
+    """What ``search`` finds with the index of each block of items, written
+    before the next index is built: the driver holds one block at a time."""
+    known, blocks = _blocks(items)
+
+    def one(block: int) -> DataFrame:
         rows = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow().combine_chunks()
-        if rows.num_rows:
-            columns = [c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in rows.columns]
-            out.append(ItemIndex.build(*columns, shingle_words, threshold))
-    return out
+        columns = [c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in rows.columns]
+        found = search(ItemIndex.build(*columns, shingle_words, threshold))
+        return found if blocks == 1 else written(found, "found-items")
+
+    found = []
+    for block in range(blocks):
+        found.append(one(block))
+        # Functions sent to Spark may refer to themselves, which keeps their index.
+        gc.collect()
+    return found
 
 
 def leaked_items(documents: DataFrame, items: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -182,14 +196,18 @@ def leaked_items(documents: DataFrame, items: DataFrame, shingle_words: int = 5,
     count once; repeated documents each give their own rows. Without items or
     documents the result is empty.
     """
-    found = [documents.select("doc_id", F.inline(contained_items(F.col("text"), block)))
-             for block in item_blocks(items, shingle_words, threshold)]
-    nothing = documents.select("doc_id").join(items.select("item_id"), F.lit(False)).withColumn("containment", F.lit(0.0))
-    return reduce(DataFrame.unionByName, found) if found else nothing
+    found = _searched(items, shingle_words, threshold,
+                      lambda index: documents.select("doc_id", F.inline(contained_items(F.col("text"), index))))
+    return reduce(DataFrame.unionByName, found)
 
 
 def without_leaks(documents: DataFrame, items: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """``documents`` without those that contain an item."""
-    for block in item_blocks(items, shingle_words, threshold):
-        documents = documents.where(F.size(contained_items(F.col("text"), block)) == 0)
-    return documents
+    leaks = lambda index: F.size(contained_items(F.col("text"), index)) > 0
+    if _blocks(items)[1] == 1:
+        return _searched(items, shingle_words, threshold, lambda index: documents.where(~leaks(index)))[0]
+    key = F.xxhash64(F.coalesce(documents["text"], F.lit("")))
+    kept = documents
+    for leaking in _searched(items, shingle_words, threshold, lambda index: documents.where(leaks(index)).select(key.alias("key")).distinct()):
+        kept = kept.join(leaking, key == leaking["key"], "left_anti")
+    return kept
