@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillflow.config import new_run_dir
-from tillflow.llm import (contamination, licenses, near_duplicates, preference_ranking, quality_rules, token_codec,
+from tillflow.llm import (alignment, contamination, licenses, mixing, near_duplicates, preference_ranking, quality_rules, token_codec,
                           token_counts as counting, toxicity, url_filter, warc)
 from tillflow.llm.samples import id_remainder
 
@@ -24,12 +24,17 @@ def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{name}.parquet")
 
 
-def tokenizer_file(folder: str | None, name: str) -> str:
+def tokenizer_bytes(folder: str | None, name: str) -> bytes:
     """Content of a public tokenizer file, by default from TOKENIZER_DIR."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
+def tokenizer_file(folder: str | None, name: str) -> str:
+    """The same of a text file."""
+    return tokenizer_bytes(folder, name).decode()
+
+
 def token_counts(spark: SparkSession, base: str, tokenizer_dir: str | None = None, limit: int = 1024) -> DataFrame:
     """Bytes and byte-level BPE tokens of every document, and whether it is
     longer than ``limit`` tokens."""
@@ -99,3 +104,15 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
 def license_notices(spark: SparkSession, base: str) -> DataFrame:
     """Licence notices that documents contain, with the share of each found."""
     return licenses.license_notices(_table(spark, base, "documents"), licenses.notices(spark))
+
+
+def aligned_tokens(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer fit together in
+    every document."""
+    return alignment.aligned(_table(spark, base, "documents"), tokenizer_bytes(tokenizer_dir, "byte_bpe_50k.tiktoken"),
+                             tokenizer_bytes(tokenizer_dir, "piece_bpe_32k.model"))
+
+
+def source_mix(spark: SparkSession, base: str, weights: tuple[int, ...] = (3, 1, 2)) -> DataFrame:
+    """Words that a mix of all sources, by weight, takes of every document."""
+    return mixing.mixed(_table(spark, base, "documents"), weights)[1].drop("row")
