@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tillflow.llm import token_codec
 from tillflow.llm.merges import merge_table
 from tillflow.llm.token_codec import decode, encode, encode_texts, round_trip
 from tillflow.llm.token_counts import WordTransducer, count_tokens, token_count
@@ -44,6 +45,21 @@ def test_counts_and_ids_match_the_library():
     assert encode_texts(texts, _content("word_bpe_49k.json")) == want
 
 
+def test_every_character_is_encoded_as_by_the_library():
+    texts = [f"a{chr(c)}a" for c in (*range(0xD800), *range(0xE000, 0x110000))]
+    library = Tokenizer.from_file(_path("word_bpe_49k.json"))
+    want = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert [hex(ord(t[1])) for t, own, ids in zip(texts, encode_texts(texts, _content("word_bpe_49k.json")), want) if own != ids] == []
+
+
+def test_ids_do_not_depend_on_what_is_remembered(monkeypatch):
+    texts, file = odd_texts(), _content("word_bpe_49k.json")
+    want = encode_texts(texts, file)
+    monkeypatch.setattr(token_codec, "REMEMBERED", 40)
+    monkeypatch.setattr(token_codec, "LONGEST", 7)
+    assert [encode_texts([t], file)[0] for t in texts] == want
+
+
 def test_counts_do_not_depend_on_what_is_remembered(monkeypatch):
     texts, file = odd_texts(), _content("byte_bpe_50k.json")
     want = count_tokens(texts, file).tolist()

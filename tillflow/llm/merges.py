@@ -50,6 +50,7 @@ class MergeTable:
             one, other, both = self.ids[a], self.ids[b], self.ids[a + b]
             self.merge[one, other] = rank, both
             self.made[both], self.left[both], self.right[both] = rank, one, other
+        self.joined = np.array([both for _, both in self.merge.values()], np.int64)  # by rank
         keys = np.array([a * size + b for a, b in self.merge], np.int64)
         order = np.argsort(keys)
         self._keys, self._ranks = keys[order], order.astype(np.int64)
@@ -110,6 +111,41 @@ class MergeTable:
                 found[i] = find((tokens[i], tokens[i + 1]), last)
         return tokens
 
+    def merged_all(self, words: list[list[int]]) -> list[list[int]]:
+        """``merged`` for many sequences. The short ones take one step each at a time."""
+        out = [self._merged_long(w) if len(w) > self.SHORT else [] for w in words]
+        short = [i for i, w in enumerate(words) if len(w) <= self.SHORT]
+        tokens = np.array([t for i in short for t in words[i]], np.int64)
+        word = np.repeat(np.array(short, np.int64), np.array([len(words[i]) for i in short], np.int64))
+        ranks = np.full(len(tokens), NEVER)
+
+        def look_up(at: np.ndarray) -> None:
+            """Ranks of the pairs that begin at the given places."""
+            ranks[at] = NEVER
+            at = at[at + 1 < len(tokens)]
+            at = at[word[at] == word[at + 1]]
+            ranks[at] = self._rank(tokens[at], tokens[at + 1])
+        look_up(np.arange(len(tokens)))
+        while len(tokens):
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            lengths = np.diff(np.append(starts, len(word)))
+            least = np.repeat(np.minimum.reduceat(ranks, starts), lengths)
+            done = least == NEVER
+            if done.any():
+                whole, ends = tokens[done].tolist(), np.cumsum(lengths[done[starts]]).tolist()
+                for w, i, k in zip(word[starts[done[starts]]].tolist(), [0, *ends], ends):
+                    out[w] = whole[i:k]
+                tokens, word, ranks, least = (x[~done] for x in (tokens, word, ranks, least))
+            at = np.flatnonzero(ranks == least)
+            at = at[np.diff(word[at], prepend=-1) != 0]  # the leftmost of each word
+            tokens[at] = self.joined[ranks[at]]
+            kept = np.ones(len(tokens), bool)
+            kept[at + 1] = False
+            at = (np.cumsum(kept) - 1)[at]
+            tokens, word, ranks = tokens[kept], word[kept], ranks[kept]
+            look_up(np.concatenate([at, at[at > 0] - 1]))
+        return out
+
     def _merged_long(self, symbols: list[int]) -> list[int]:
         """The same with a queue of pairs, for sequences of any length."""
         tokens, end = list(symbols), len(symbols)

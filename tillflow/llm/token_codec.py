@@ -3,11 +3,15 @@
 For a tokenizer with word ends (lower-cased, white space dropped). New words
 of a run of texts are encoded together: greedy longest match proposes tokens,
 one vectorised check tests all adjacent pairs, and only words that fail it are
-merged exactly. Words already seen keep their result.
+merged exactly.
+
+No token spans a space, so texts are cut at spaces, and each distinct part is
+split into words, encoded and decoded once.
 """
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Iterable
 from functools import lru_cache
@@ -22,93 +26,174 @@ from pyspark.sql import Column, functions as F
 from tillflow.llm.merges import MergeTable, byte_letters, merge_table
 
 WORD_END = "</w>"
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-# Words a Python worker remembers, and the longest it does.
-REMEMBERED = 100_000
-REMEMBERED_LETTERS = 64
+# Tokenizers know the letters and numbers of Unicode 16. These are newer.
+NEWER = """
+558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959 10EC5-10EC7
+10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2
+1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+# Capitals that Python may not know yet, with their small letters.
+NEWER_CAPITALS = {0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB, 0xA7DC: 0x19B,
+                  **{c: c + 0x20 for c in range(0x10D50, 0x10D66)}, **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)}}
+CAPITALS = re.compile(f"[{''.join(map(chr, NEWER_CAPITALS))}]")
+# Parts of texts that a Python worker remembers.
+REMEMBERED = 300_000
+# Bytes of a word beyond which tokens are not proposed but merged at once.
+LONGEST = 2_000
+SPACE = ord(" ")
+# No text holds this character; it stands for an added token, one further on for the next.
+ADDED = 0xD800
 
 
-class WordEncoder:
-    """Encodes words with one table and remembers the short ones."""
+def _word_pattern() -> regex.Pattern:
+    ranges = [f"\\U{int(a, 16):08X}-\\U{int(b or a, 16):08X}" for a, _, b in (part.partition("-") for part in NEWER.split())]
+    letter, number = (rf"[\p{{{kind}}}--[{''.join(ranges)}]]" for kind in "LN")
+    # A space ends a part of a text.
+    return regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| |\p{{Cs}}|{letter}+|{number}|[^\s\p{{Cs}}{letter}{number}]+", regex.V1)
 
-    def __init__(self, table: MergeTable):
-        self.table = table
-        self.letters = byte_letters()
-        self.reach: dict[str, int] = {}  # longest token by first three letters
-        for token in table.ids:
-            self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 3))
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def _greedy(self, letters: str) -> list[int]:
-        """The longest token at each place; the last one carries the word end."""
-        find, reach, at, end, out = self.table.ids.get, self.reach.get, 0, len(letters), []
-        while at < end:
-            token = find(letters[at:] + WORD_END)
-            stop = end
-            if token is None:
-                # Tokens that go on beyond two letters have a known longest one.
-                stop = min(at + reach(letters[at:at + 3], 2), end - 1) + 1
-                while token is None:
-                    stop -= 1
-                    token = find(letters[at:stop])
-            out.append(token)
-            at = stop
-        return out
-
-    def learn(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
-        """Token ids of each word."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        known = self.known
-        out = {w: known[w] for w in words if w in known}
-        fresh = [w for w in words if w not in out]
-        if not fresh:
-            return out
-        spelled = ["".join(map(self.letters.__getitem__, w.encode())) for w in fresh]
-        proposed = [self._greedy(s) for s in spelled]
-        counts = np.array([len(p) for p in proposed])
-        tokens = np.array([t for p in proposed for t in p], np.int64)
-        word = np.repeat(np.arange(len(fresh)), counts)
-        joined = np.flatnonzero(word[1:] == word[:-1])
-        bad = np.zeros(len(fresh), bool)
-        bad[word[~self.table.stable[tokens]]] = True
-        bad[word[joined[~self.table.compatible(tokens[joined], tokens[joined + 1])]]] = True
-        for i in np.flatnonzero(bad).tolist():
-            s = spelled[i]
-            proposed[i] = self.table.merged([*map(self.table.ids.__getitem__, s[:-1]), self.table.ids[s[-1] + WORD_END]])
-        for w, ids in zip(fresh, proposed):
-            out[w] = tuple(ids)
-            if len(w) <= REMEMBERED_LETTERS:
-                known[w] = out[w]
-        return out
 
+WORDS = _word_pattern()
 
-@lru_cache(maxsize=2)
-def _encoder(tokenizer: str) -> WordEncoder:
-    return WordEncoder(merge_table(tokenizer))
 
+class TextEncoder:
+    """Encodes and decodes the parts of texts between spaces with one table,
+    and remembers them."""
 
-def split_words(text: str, added: dict[str, int]) -> list[str]:
-    """The text's words as the tokenizer splits them; added tokens that stand
-    in the text are words of their own."""
-    if any(t in text for t in added):
-        parts = regex.split("(" + "|".join(map(regex.escape, added)) + ")", text)
-        return [w for p in parts for w in ([p] if p in added else split_words(p, {}))]
-    # Lower case letter by letter: a final sigma is an ordinary one.
-    return WORDS.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+    def __init__(self, table: MergeTable):
+        self.table = table
+        self.added = dict(zip(table.added, range(ADDED, ADDED + len(table.added))))
+        # By token: its id and its spelling, with a space behind.
+        self.signs = [f"{i} " for i in range(len(table.texts))], [f"{t} " for t in table.texts]
+        letters = byte_letters()
+        self.symbols = np.array([[table.ids[letters[b]], table.ids[letters[b] + WORD_END]] for b in range(256)])
+        # Tokens as a tree of bytes. Words hold no space, which marks their end.
+        byte_of = {letter: b for b, letter in letters.items() if b != SPACE}
+        tree: dict[int, int] = {}
+        leaves = {0: -1}
+        for token, number in table.ids.items():
+            spelled = token.removesuffix(WORD_END)
+            if all(c in byte_of for c in spelled):
+                node = 0
+                for byte in [*map(byte_of.__getitem__, spelled), *[SPACE] * (spelled != token)]:
+                    node = tree.setdefault(node << 8 | byte, len(tree) + 1)
+                leaves[node] = number
+        keys = np.fromiter(tree, np.int64, len(tree))
+        order = np.argsort(keys)
+        self.keys, self.nodes = keys[order], order + 1
+        self.tokens = np.array([leaves.get(n, -1) for n in range(len(tree) + 1)])
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {"": 0}
+        # By number of the part: both its forms, each token with a space behind,
+        # and the runs of texts that it was met in.
+        self.forms: tuple[list[str], list[str]] = ([""], [""])
+        self.used = np.zeros(1, np.int64)
+
+    def forget_rare(self) -> None:
+        """Keeps the parts that were met in several runs of texts."""
+        known, forms, used = self.known, self.forms, self.used
+        self.forget()
+        kept = np.flatnonzero(used > 1)
+        kept = kept[kept > 0].tolist()
+        if len(kept) > REMEMBERED // 2:
+            return
+        parts = list(known)
+        self.known.update(zip([parts[i] for i in kept], range(1, len(kept) + 1)))
+        self.used = np.zeros(len(kept) + 1, np.int64)
+        for form, old in zip(self.forms, forms):
+            form += [old[i] for i in kept]
+
+    def _proposed(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The longest token at each place of the words that begin at ``at``, and
+        the number of its word. The last token takes in the word's end."""
+        word, found = np.arange(len(at)), [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        while len(at):
+            token, end = np.full(len(at), -1), at.copy()
+            live, node, place = np.arange(len(at)), np.zeros(len(at), np.int64), at
+            while len(live):
+                key = node << 8 | data[place]
+                near = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+                on = self.keys[near] == key
+                live, node, place = live[on], self.nodes[near[on]], place[on] + 1
+                closed = data[place - 1] == SPACE
+                fits = (self.tokens[node] >= 0) & (closed | (data[np.minimum(place, len(data) - 1)] != SPACE))
+                token[live[fits]], end[live[fits]] = self.tokens[node[fits]], place[fits]
+                live, node, place = live[~closed], node[~closed], place[~closed]
+            found.append((word, token))
+            on = data[end - 1] != SPACE
+            word, at = word[on], end[on]
+        words, tokens = map(np.concatenate, zip(*found))
+        order = np.argsort(words, kind="stable")
+        return tokens[order], words[order]
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all words, and where each word begins among them."""
+        data = np.frombuffer((" ".join(words) + " ").encode(), np.uint8).astype(np.int64)
+        ends = np.flatnonzero(data == SPACE)[:len(words)]
+        begins = np.append(0, ends[:-1] + 1)[:len(words)]
+        proposed = np.flatnonzero(ends - begins <= LONGEST)
+        tokens, word = self._proposed(data, begins[proposed])
+        pairs = np.flatnonzero(word[1:] == word[:-1])
+        bad = np.ones(len(words), bool)
+        bad[proposed] = np.bincount(word[~self.table.stable[tokens]], minlength=len(proposed)) > 0
+        bad[proposed[word[pairs[~self.table.compatible(tokens[pairs], tokens[pairs + 1])]]]] = True
+        failed = np.flatnonzero(bad)
+        spelled = [[*self.symbols[data[i:k - 1], 0].tolist(), int(self.symbols[data[k - 1], 1])] for i, k in zip(begins[failed].tolist(), ends[failed].tolist())]
+        merged = self.table.merged_all(spelled)
+        good = ~bad[proposed[word]]
+        owner = np.concatenate([proposed[word[good]], np.repeat(failed, [len(m) for m in merged])])
+        order = np.argsort(owner, kind="stable")
+        tokens = np.concatenate([tokens[good], np.fromiter(chain.from_iterable(merged), np.int64)])[order]
+        return tokens, np.searchsorted(owner[order], np.arange(len(words) + 1))
+
+    def _learn(self, parts: list[str]) -> None:
+        text = " ".join(parts)
+        for token, mark in self.added.items():
+            text = text.replace(token, chr(mark))
+        text = unicodedata.normalize("NFC", text)
+        if CAPITALS.search(text):
+            text = text.translate(NEWER_CAPITALS)
+        # Lower case letter by letter: a final sigma is an ordinary one.
+        words = WORDS.findall(text.replace("Σ", "σ").lower())
+        marks = {chr(mark): self.table.added[token] for token, mark in self.added.items()}
+        distinct = [w for w in dict.fromkeys(words) if w != " " and w not in marks]
+        tokens, starts = self.encode_words(distinct)
+        listed, bounds = tokens.tolist(), starts.tolist()
+        for form, signs in zip(self.forms, self.signs):
+            shown = list(map(signs.__getitem__, listed))
+            of = {w: "".join(shown[i:k]) for w, i, k in zip(distinct, bounds, bounds[1:])} | {m: signs[i] for m, i in marks.items()} | {" ": "\n"}
+            form += "".join(map(of.__getitem__, words)).split("\n")
+        self.used = np.append(self.used, np.zeros(len(parts), np.int64))
+        self.known.update(zip(parts, range(len(self.known), len(self.known) + len(parts))))
+
+    def numbers(self, texts: list[str]) -> list[list[int]]:
+        """The number of each part of each text."""
+        if len(self.known) > REMEMBERED:
+            self.forget_rare()
+        parts = [t.split(" ") for t in texts]
+        fresh = [p for p in dict.fromkeys(chain.from_iterable(parts)) if p not in self.known]
+        if fresh:
+            self._learn(fresh)
+        numbers = [list(map(self.known.__getitem__, own)) for own in parts]
+        self.used[np.unique(np.fromiter(chain.from_iterable(numbers), np.int64))] += 1
+        return numbers
 
+    def joined(self, numbers: list[int]) -> list[str]:
+        """Both forms of a text: its ids and its tokens' spellings."""
+        return ["".join(map(form.__getitem__, numbers))[:-1] for form in self.forms]
 
-def _encoded_words(texts: list[str], encoder: WordEncoder) -> tuple[list[list[str]], dict[str, tuple[int, ...]]]:
-    """Each text's words, and the token ids of every distinct word."""
-    added = encoder.table.added
-    split = [split_words(t, added) for t in texts]
-    return split, encoder.learn(set().union(*split) - added.keys()) | {t: (i,) for t, i in added.items()}
+
+@lru_cache(maxsize=2)
+def _encoder(tokenizer: str) -> TextEncoder:
+    return TextEncoder(merge_table(tokenizer))
 
 
 def encode_texts(texts: list[str], tokenizer: str) -> list[list[int]]:
     """Token ids of each text, without begin or end tokens."""
-    split, ids = _encoded_words(texts, _encoder(tokenizer))
-    return [[i for w in words for i in ids[w]] for words in split]
+    encoder = _encoder(tokenizer)
+    return [list(map(int, encoder.joined(numbers)[0].split())) for numbers in encoder.numbers(texts)]
 
 
 def decode_ids(ids: Iterable[int], table: MergeTable) -> str:
@@ -161,18 +246,13 @@ def round_trip(text: Column, tokenizer: str, with_ids: bool = False) -> Column:
         encoder = _encoder(tokenizer)
         counts, digests, ids = [], ([], []), [np.zeros(0, np.int32)]
         for run in _runs(texts):
-            # Both forms join their parts by one space, so words can be
-            # listed and decoded once each.
-            split, known = _encoded_words(run, encoder)
-            forms = [{w: " ".join(map(str, own)) for w, own in known.items()},
-                     {w: decode_ids(own, encoder.table) for w, own in known.items()}]
-            for words in split:
-                for form, out in zip(forms, digests):
-                    joined = " ".join([form[w] for w in words])
-                    out.append(sha256(joined.encode()).hexdigest())
-                counts.append(sum([len(known[w]) for w in words]))
+            for numbers in encoder.numbers(run):
+                joined = encoder.joined(numbers)
+                for text, out in zip(joined, digests):
+                    out.append(sha256(text.encode()).hexdigest())
+                counts.append(joined[0].count(" ") + (joined[0] != ""))
                 if with_ids:
-                    ids.append(np.fromiter(chain.from_iterable([known[w] for w in words]), np.int32, counts[-1]))
+                    ids.append(np.array(joined[0].split(), np.int32))
         columns = {"n_tokens": pa.array(counts, pa.int64()), "ids_sha256": pa.array(digests[0], pa.string()),
                    "decoded_sha256": pa.array(digests[1], pa.string())}
         if with_ids:
