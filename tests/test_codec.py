@@ -33,6 +33,10 @@ CASES = [
     (KEY, value(item=...), None),
     (KEY, value(extra={"x": [1, 2]}), None),
     (KEY, value(price=5), None),
+    (KEY, value()[:-1] + ',"extra":1,"extra":{"a":2}}', None),
+    (KEY.replace('"', "'"), value(), "malformed_key"),
+    (KEY, value().replace('"', "'"), "malformed_value"),
+    (KEY, value(item="o'clock"), None),
     (None, value(), "null_key"),
     (KEY, None, "null_value"),
     ('{"customerId":"joe"', value(), "malformed_key"),

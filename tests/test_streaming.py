@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from tillflow.sources import purchase_json as J
 from tillflow.sources.topics import read_topic_stream
 from tillflow.streaming import aggregates as A
 from tillflow.streaming import jobs as streams
-from tillflow.streaming.batches import BatchFolders, MergedTable
+from tillflow.streaming.batches import BatchFolders, MergedTable, merged_ranges, new_records, remember_positions
+from tillflow.streaming.customers import first_purchases, run_first_purchases
 from tillflow.streaming.rewards import balances, read_rewards, run_running_rewards
 from tillflow.streaming.topics import read_outputs, run_record_outputs, scored_stream, write_record_batch
 from tests.compare import rows_of_spark
@@ -143,3 +146,60 @@ def test_merged_table_reads_the_same_after_compaction_and_replay(spark):
     assert table.folders.batches(spark, "merged") == [2, 5]
     assert {r.k: r.n for r in table.read(spark).collect()} == {"a": 21, "b": 7}
     assert {r.k: r.n for r in table.read(spark, before=4).collect()} == {"a": 6, "b": 4}
+
+
+def test_new_customers_are_reported_once(spark, topic):
+    """Over three batches with a restart each; the last one brings the oldest purchases."""
+    valid = J.decode_purchases(topic, "quarantine")
+    middle = valid.agg(F.percentile_approx("src_offset", 0.5)).first()[0]
+    reported = []
+    for run in landings(spark, topic, [f"offset > {middle}", f"offset > {middle} AND partition = 1", f"offset <= {middle}"]):
+        stream = read_topic_stream(spark, f"{run}/landed")
+        streams._drain(run_first_purchases(stream, f"{run}/out", f"{run}/ck", report=lambda new, batch: reported.append({r.customerId for r in new.collect()})))
+    later = {r.customerId for r in valid.where(f"src_offset > {middle}").select("customerId").distinct().collect()}
+    everyone = {r.customerId for r in valid.select("customerId").distinct().collect()}
+    assert reported == [later, set(), everyone - later] and everyone > later
+    same(first_purchases(f"{run}/out").read(spark), valid.groupBy("customerId").agg(F.min("transactionDate").alias("first_purchase")))
+
+
+def test_alert_delays(spark, tables):
+    first = {}
+    for r in spark.read.parquet(f"{tables}/alert_receipts.parquet").collect():
+        at = r.src_partition, r.src_offset
+        first[at] = min(first.get(at, r.received_at), r.received_at)
+    got = streams.alert_delay_stream(spark, tables).collect()
+    want = {(r.src_partition, r.src_offset): r.transactionDate for r in streams.security_alert_stream(spark, tables).collect()}
+    assert {(r.src_partition, r.src_offset): r.transactionDate for r in got} == want and len(got) == len(want) > 0
+    for r in got:
+        alert = first.get((r.src_partition, r.src_offset))
+        assert r.alerted_at == alert
+        assert r.delay_ms == (None if alert is None else (alert - r.transactionDate) // dt.timedelta(milliseconds=1))
+
+
+def test_written_positions_stay_few(spark):
+    folders = BatchFolders(f"{new_run_dir(spark, 'positions-test')}/out")
+    offsets = spark.range(0, 30_000).where("id % 7000 <> 5").select(F.lit(0).alias("src_partition"), F.col("id").alias("src_offset"))
+    for batch in range(3):
+        part = offsets.where(F.col("src_offset") % 3 == batch)
+        assert new_records(part.unionByName(part), folders, batch).count() == part.count()
+        remember_positions(part, folders, batch)
+    assert new_records(offsets, folders, 3).count() == 0
+    assert new_records(spark.createDataFrame([(0, 5), (0, 6), (1, 6)], offsets.schema), folders, 3).count() == 2
+    from tillflow.streaming.batches import written_positions
+    held = written_positions(folders.root).read(spark)
+    assert held.count() == 8 + 5  # blocks of offsets, and one range more behind each gap
+    same(merged_ranges(held), held)
+
+
+@pytest.mark.parametrize("records", ["none", "invalid"])
+def test_topics_without_valid_records(spark, tables, records):
+    folder = new_run_dir(spark, "empty-topic")
+    for name in ("purchase_log", "purchase_archive", "alert_receipts"):
+        rows = spark.read.parquet(f"{tables}/{name}.parquet").limit(0)
+        if records == "invalid" and name == "purchase_log":
+            rows = spark.read.parquet(f"{tables}/{name}.parquet").limit(3).withColumn("value", F.lit(None).cast("binary"))
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    every = [getattr(streams, n) for n in dir(streams) if n.endswith("_stream") and not n.startswith("read")]
+    for job in (*every, streams.running_rewards_resume, jobs.purchase_fanout, jobs.decode_purchases, jobs.customer_spend_segments, jobs.purchase_facts):
+        if job.__module__ in (streams.__name__, jobs.__name__):
+            assert job(spark, folder).count() == 0, job.__name__

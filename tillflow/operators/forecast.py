@@ -1,11 +1,10 @@
 """Hourly demand forecast per store.
 
-A seasonal profile: for every store, weekday and hour of day, the mean
-number of purchases and spend per week of history (hours without sales
-count as zero), scaled by the store's recent level (the last four weeks
-against the whole history). The forecast covers the hours after a given time. Everything is a group-by over purchases; the future hours
-are generated per store with ``sequence``, so nothing passes through the
-driver.
+A seasonal profile: for every store, the share of its purchases that falls on
+each weekday and hour of day (hours without sales count as zero), scaled by the
+store's level in the last weeks. The forecast covers the hours after a given time.
+Everything is a group-by over purchases; the future hours are generated per store
+with ``sequence``, so nothing passes through the driver.
 """
 
 from __future__ import annotations
@@ -28,38 +27,26 @@ def _slot(ts):
 
 
 def store_demand_forecast(history: DataFrame, as_of: dt.datetime, horizon_hours: int = 168,
-                          recent_weeks: int = 4) -> DataFrame:
+                          recent_weeks: int = 4, history_weeks: int = 52) -> DataFrame:
     """``history`` has store, transactionDate and spend, one row per purchase.
 
-    The forecast begins with the hour after ``as_of`` (UTC). Purchases with a
-    later date are ignored, and so is the earliest thousandth of the others:
-    a few wrong dates do not move the forecast.
+    The forecast begins with the hour after ``as_of`` (UTC) and rests on the
+    ``history_weeks`` before it: earlier and later dates are ignored. No store's
+    purchases change another store's forecast.
     """
     last = int(as_of.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
-    h = history.filter(F.col("transactionDate").isNotNull() & F.col("store").isNotNull()).select(
-        fold_case(F.col("store")).alias("store"), "spend",
-        F.unix_millis("transactionDate").alias("_ms")).filter(F.col("_ms") <= last)
-    # One number: when the history begins.
-    first = h.agg(F.percentile_approx("_ms", 0.001, 10_000)).first()[0] or last
-    h = h.filter(F.col("_ms") >= first)
-    first_ms, last_ms = F.lit(first), F.lit(last)
-    weeks = F.greatest((last_ms - first_ms) / F.lit(_WEEK_MS), F.lit(1.0 / 168))
-    recent_from = last_ms - F.lit(recent_weeks * _WEEK_MS)
-
+    h = history.filter(F.col("store").isNotNull()).select(
+        fold_case(F.col("store")).alias("store"), "spend", F.unix_millis("transactionDate").alias("_ms"))
+    h = h.filter((F.col("_ms") <= last) & (F.col("_ms") > last - history_weeks * _WEEK_MS))
     hourly = h.withColumn("hour", F.timestamp_millis(F.floor(F.col("_ms") / _HOUR_MS) * _HOUR_MS))
     profile = hourly.groupBy("store", *_slot(F.col("hour"))).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("spend").alias("_s"))
-    profile = profile.select("store", "dow", "hod", (F.col("_n") / weeks).alias("_rate_n"),
-                             (F.col("_s") / weeks).alias("_rate_s"))
-    level = h.groupBy("store").agg(
-        F.count(F.lit(1)).alias("_all"),
-        F.sum(F.when(F.col("_ms") > recent_from, 1).otherwise(0)).alias("_recent"))
-    recent_weeks_seen = F.least(F.lit(float(recent_weeks)), weeks)
-    level = level.select("store", F.when(F.col("_all") > 0,
-                                         (F.col("_recent") / recent_weeks_seen) / (F.col("_all") / weeks))
-                         .otherwise(F.lit(1.0)).alias("_level"))
+    # Each slot's share of the store's purchases, times its recent ones a week.
+    weeks = F.greatest((F.lit(last) - F.min("_ms")) / F.lit(_WEEK_MS), F.lit(1.0 / 168))
+    recent = F.count_if(F.col("_ms") > last - recent_weeks * _WEEK_MS)
+    level = h.groupBy("store").agg((recent / F.least(F.lit(float(recent_weeks)), weeks) / F.count(F.lit(1))).alias("_level"))
 
-    start = F.timestamp_millis((F.floor(last_ms / _HOUR_MS) + 1) * _HOUR_MS)
+    start = F.timestamp_millis((F.floor(F.lit(last) / _HOUR_MS) + 1) * _HOUR_MS)
     future = level.select("store", "_level", F.explode(F.sequence(
         start, start + F.make_interval(hours=F.lit(horizon_hours - 1)),
         F.expr("INTERVAL 1 HOUR"))).alias("hour"))
@@ -67,6 +54,5 @@ def store_demand_forecast(history: DataFrame, as_of: dt.datetime, horizon_hours:
     out = future.join(profile, ["store", "dow", "hod"], "left")
     return out.select(
         "store", "hour",
-        (F.coalesce(F.col("_rate_n"), F.lit(0.0)) * F.col("_level")).alias("purchases_forecast"),
-        (F.coalesce(F.col("_rate_s"), F.lit(0.0)) * F.col("_level")).alias("spend_forecast"))
-
+        (F.coalesce(F.col("_n"), F.lit(0)) * F.col("_level")).alias("purchases_forecast"),
+        (F.coalesce(F.col("_s"), F.lit(0.0)) * F.col("_level")).alias("spend_forecast"))

@@ -16,6 +16,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from tillflow.config import DEFAULT_BLOCK_SPAN, DEFAULT_RULES, Rules
 from tillflow.functions import region_of
@@ -24,10 +25,14 @@ from tillflow.operators.purchases import (big_spenders, mask_cards, rekey_by_tim
 from tillflow.operators.rewards import reward_points, running_rewards
 from tillflow.sources.purchase_json import classify, fail_on_invalid
 from tillflow.sources.topics import once_per_record
-from tillflow.schemas import PURCHASE_COLUMNS
+from tillflow.schemas import PURCHASE, PURCHASE_COLUMNS
 
 OUTPUTS = ("storage", "masked", "rewards", "bigspenders", "north", "south", "alerts")
 UNROUTED = "none"
+# Tables written in partitions leave no file to tell their columns when empty.
+_MASKED = StructType([*PURCHASE.fields, StructField("region", StringType())])
+_RECORDS = StructType([*PURCHASE.fields, StructField("timestamp", TimestampType()), StructField("reason", StringType()),
+                       StructField("kind", StringType())])
 
 
 def derived_outputs(storage: DataFrame, rules: Rules = DEFAULT_RULES,
@@ -81,7 +86,7 @@ def run_fanout(spark: SparkSession, records: DataFrame, out_dir: str, rules: Rul
 
 def read_fanout_records(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
     """The storage output (valid purchases, cards clear) or the quarantine."""
-    records = spark.read.parquet(f"{out_dir}/records").filter(F.col("kind") == kind)
+    records = spark.read.schema(_RECORDS).parquet(f"{out_dir}/records").filter(F.col("kind") == kind)
     if kind == "storage":
         return records.select(*PURCHASE_COLUMNS)
     return records.select("src_partition", "src_offset", "timestamp", "reason")
@@ -93,7 +98,7 @@ def read_fanout(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
                for name in ("rewards", "bigspenders", "alerts")}
     outputs["storage"] = read_fanout_records(spark, out_dir, "storage")
     outputs["quarantine"] = read_fanout_records(spark, out_dir, "quarantine")
-    masked = spark.read.parquet(f"{out_dir}/masked")
+    masked = spark.read.schema(_MASKED).parquet(f"{out_dir}/masked")
     outputs["masked"] = masked.select(*PURCHASE_COLUMNS)
     for region in ("north", "south"):
         outputs[region] = masked.filter(F.col("region") == region).select(*PURCHASE_COLUMNS)

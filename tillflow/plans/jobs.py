@@ -339,7 +339,7 @@ def purchase_facts(spark: SparkSession, base: str, secret: bytes | None = None)
     table = f"{new_run_dir(spark, 'facts')}/purchases"
     facts = _facts(_with_digests(spark, base), secret or secrets.token_bytes(32))
     load_facts(facts, table)
-    return spark.read.schema(facts.schema).parquet(table).select(facts.columns)
+    return spark.read.schema(facts.schema).parquet(table).select(facts.drop("record").columns)
 
 
 def card_travel_alerts(spark: SparkSession, base: str, limit_ms: int = Q.HOUR_MS) -> DataFrame:
@@ -445,7 +445,7 @@ def items_bought_together(spark: SparkSession, base: str) -> DataFrame:
 def customer_churn_risk(spark: SparkSession, base: str) -> DataFrame:
     """Every archived customer's risk of not coming back within a month; the
     trained model stays in the run folder."""
-    return churn_risk(_archive_once(spark, base), f"{new_run_dir(spark, 'churn')}/model")
+    return churn_risk(_archive_once(spark, base), new_run_dir(spark, "churn"))
 
 
 def customer_erasure(spark: SparkSession, base: str, ids: tuple[str, ...] = ("joe",)) -> DataFrame:

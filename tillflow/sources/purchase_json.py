@@ -43,7 +43,7 @@ _JSON_OPTIONS = {
 
 def _parse(text: Column) -> Column:
     """The text as the first element of an array that ends with a marker."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<variant>")
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<variant>", {"allowSingleQuotes": "false"})
 
 
 def _object(text: Column, parsed: Column) -> Column:
@@ -125,6 +125,8 @@ def classify(records: DataFrame, keep: dict[str, Column] | None = None) -> Class
     every variant is inspected once.
     """
     keep = keep or {}
+    # A field given twice is no error; the last one counts.
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     pos = ["src_partition", "src_offset", "timestamp", *keep]
     parsed = records.select(
         F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), "timestamp",

@@ -75,16 +75,6 @@ def merge_alerts(partials: DataFrame) -> DataFrame:
         F.sum("alerts").cast("long").alias("alerts"), F.max("last_alert").alias("last_alert"))
 
 
-def first_purchase_partials():
-    def partial(valid: DataFrame) -> DataFrame:
-        return merge_first_purchases(valid.select("customerId", F.col("transactionDate").alias("first_purchase")))
-    return partial
-
-
-def merge_first_purchases(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("customerId").agg(F.min("first_purchase").alias("first_purchase"))
-
-
 def hourly_customer_sketches(lg_k: int = SKETCH_LG_K):
     def partial(valid: DataFrame) -> DataFrame:
         return valid.groupBy(utc_hour(F.col("timestamp")).alias("hour")).agg(

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.types import StructType
 
-POSITIONS = "_positions"
-# Offsets per folder of written positions; a batch only reads the folders of
-# the offsets it holds.
-BLOCK = 1 << 24
+# Ranges of written offsets end at multiples of this, so that records find
+# theirs by an equal block number.
+BLOCK = 1 << 12
 
 
 class BatchFolders:
@@ -37,12 +37,14 @@ class BatchFolders:
         files = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
         return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in files or [])
 
-    def read(self, spark: SparkSession, name: str, batch_ids: list[int] | None = None) -> DataFrame:
-        """The rows of all batches, or of the given ones."""
+    def read(self, spark: SparkSession, name: str, batch_ids: list[int] | None = None, schema: StructType | str | None = None) -> DataFrame:
+        """The rows of all batches, or of the given ones. Outputs written in
+        partitions need a ``schema``: without rows they leave no file to tell it."""
         root = self.path(name)
+        reader = spark.read.schema(schema) if schema else spark.read
         if batch_ids is None:
-            return spark.read.parquet(root).drop("batch_id")
-        return spark.read.option("basePath", root).parquet(*(f"{root}/batch_id={i}" for i in batch_ids)).drop("batch_id")
+            return reader.parquet(root).drop("batch_id")
+        return reader.option("basePath", root).parquet(*(f"{root}/batch_id={i}" for i in batch_ids)).drop("batch_id")
 
 
 class MergedTable:
@@ -76,34 +78,52 @@ class MergedTable:
         return self.merge(parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]))
 
 
+def merged_ranges(ranges: DataFrame) -> DataFrame:
+    """(src_partition, block, first, last) ranges of offsets, with those that
+    overlap or follow each other joined."""
+    place = Window.partitionBy("src_partition", "block").orderBy("first", "last")
+    reached = F.max("last").over(place.rowsBetween(Window.unboundedPreceding, -1))
+    begins = ranges.withColumn("begins", F.when(F.col("first") <= reached + 1, 0).otherwise(1))
+    numbered = begins.withColumn("range", F.sum("begins").over(place.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("src_partition", "block", "range").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("range")
+
+
+def written_positions(root: str) -> MergedTable:
+    """The offsets that a stream has written to ``root``, as ranges."""
+    return MergedTable(f"{root}/_positions", merged_ranges)
+
+
+def _block() -> Column:
+    return F.floor(F.col("src_offset") / BLOCK).cast("bigint").alias("block")
+
+
 def new_records(batch: DataFrame, folders: BatchFolders, batch_id: int) -> DataFrame:
     """One row per position (src_partition, src_offset) that no earlier batch
     has written."""
-    spark = batch.sparkSession
     rows = batch.dropDuplicates(["src_partition", "src_offset"])
-    earlier = [i for i in folders.batches(spark, POSITIONS) if i < batch_id]
-    if not earlier:
+    known = written_positions(folders.root).read(batch.sparkSession, before=batch_id)
+    if known is None:
         return rows
-    block = F.floor(F.col("src_offset") / BLOCK).cast("bigint")
-    # A few rows, by which Spark prunes the folders of written positions.
-    touched = batch.select("src_partition", block.alias("block")).distinct()
-    known = folders.read(spark, POSITIONS, earlier).join(F.broadcast(touched), ["src_partition", "block"])
-    return rows.join(known.select("src_partition", "src_offset"), ["src_partition", "src_offset"], "left_anti")
+    placed = rows.withColumn("_block", _block())
+    same = (F.col("rows.src_partition") == F.col("known.src_partition")) & (F.col("_block") == F.col("known.block"))
+    inside = F.col("src_offset").between(F.col("known.first"), F.col("known.last"))
+    return placed.alias("rows").join(known.alias("known"), same & inside, "left_anti").drop("_block")
 
 
 def remember_positions(rows: DataFrame, folders: BatchFolders, batch_id: int) -> None:
     """Records the positions that a batch has written; done last, so that a
     batch that failed half way is written again in full."""
-    positions = rows.select("src_partition", "src_offset", F.floor(F.col("src_offset") / BLOCK).cast("bigint").alias("block"))
-    folders.write(positions, POSITIONS, batch_id, ("src_partition", "block"))
+    single = rows.select("src_partition", _block(), F.col("src_offset").alias("first"), F.col("src_offset").alias("last"))
+    written_positions(folders.root).write(merged_ranges(single), batch_id)
 
 
-def run_batches(records: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True):
+def run_batches(records: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True,
+                mode: str = "append"):
     """Starts a query that hands every micro-batch of ``records`` to ``write``."""
     def batch(rows: DataFrame, batch_id: int) -> None:
         # A stream's session has adaptive execution off, which only streaming
         # state needs; these are ordinary batch jobs.
         rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
         write(rows, batch_id)
-    query = records.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
+    query = records.writeStream.outputMode(mode).foreachBatch(batch).option("checkpointLocation", checkpoint)
     return (query.trigger(availableNow=True) if available_now else query).start()

@@ -18,7 +18,9 @@ from tillflow.plans.fanout import fanout_summary
 from tillflow.schemas import PURCHASE_COLUMNS, REWARD_COLUMNS
 from tillflow.sources.topics import read_topic_stream
 from tillflow.streaming import aggregates as A
+from tillflow.streaming.alerts import read_alert_delays, run_alert_times
 from tillflow.streaming.batches import BatchFolders, MergedTable
+from tillflow.streaming.customers import first_purchases, run_first_purchases
 from tillflow.streaming.rewards import balances, read_rewards, run_running_rewards
 from tillflow.streaming.topics import read_outputs, run_record_outputs, scored_stream, topic_records
 
@@ -74,6 +76,15 @@ def security_alert_stream(spark: SparkSession, base: str) -> DataFrame:
     return _record_outputs(spark, base, ("alerts",))["alerts"].select(*ALERT_COLUMNS)
 
 
+def alert_delay_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Time between each watch-listed purchase and its first alert at the
+    security desk, null where none arrived."""
+    run = new_run_dir(spark, "alert-delays")
+    receipts = read_topic_stream(spark, f"{base.rstrip('/')}/alert_receipts.parquet")
+    _drain(run_alert_times(_log(spark, base), receipts, f"{run}/out", f"{run}/ck"))
+    return read_alert_delays(spark, f"{run}/out")
+
+
 def alert_sink(spark: SparkSession, base: str) -> DataFrame:
     """Security alerts saved by a stream to an alerts table, to which retries
     and replays of a batch add nothing."""
@@ -162,8 +173,11 @@ def alert_counts_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def customer_first_purchase_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Earliest purchase time per customer, moved back by late records."""
-    return _aggregate(spark, base, A.first_purchase_partials(), A.merge_first_purchases)
+    """Earliest purchase time per customer, moved back by late records. New
+    customers are reported in the batch that first has them."""
+    run = new_run_dir(spark, "first-purchases")
+    _drain(run_first_purchases(_log(spark, base), f"{run}/out", f"{run}/ck"))
+    return first_purchases(f"{run}/out").read(spark)
 
 
 def approx_customers_hourly_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -195,7 +209,8 @@ def publish_topics_stream(spark: SparkSession, base: str) -> DataFrame:
         sink.write(topic_records(rewards, "rewards"), "rewards", batch_id, ("topic",))
     _drain(run_record_outputs(_log(spark, base), f"{run}/records", f"{run}/ck-records", publish=publish),
            run_running_rewards(scored_stream(_log(spark, base)), f"{run}/rewards", f"{run}/ck-rewards", publish=publish_rewards))
-    sent = sink.read(spark, "records").unionByName(sink.read(spark, "rewards"))
+    record = "key binary, value binary, src_partition int, src_offset bigint, topic string"
+    sent = sink.read(spark, "records", schema=record).unionByName(sink.read(spark, "rewards", schema=record))
     plain = F.col("topic").isin("rewards", "bigspenders")
     return sent.select("topic", "src_partition", "src_offset",
                        F.when(~plain, F.col("key").cast("string")).alias("key_json"),

@@ -11,13 +11,14 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillflow.config import DEFAULT_RULES, Rules
 from tillflow.functions import long_key_bytes, region_of
 from tillflow.operators.purchases import (big_spenders, mask_cards, rekey_by_time,
                                           security_alerts, watchlist_purchases)
 from tillflow.operators.rewards import reward_points
-from tillflow.schemas import PURCHASE_COLUMNS
+from tillflow.schemas import PURCHASE, PURCHASE_COLUMNS
 from tillflow.sources.purchase_json import (classify, purchase_key_json, purchase_value_json,
                                            reward_key, reward_value_json)
 from tillflow.streaming.batches import BatchFolders, new_records, remember_positions, run_batches
@@ -99,5 +100,6 @@ def read_outputs(spark: SparkSession, out_dir: str, names) -> dict[str, DataFram
     """What the record outputs hold: every batch of each, north and south
     as partitions of masked."""
     folders = BatchFolders(out_dir)
-    regions = {n: folders.read(spark, "masked").filter(F.col("region") == n).drop("region") for n in names if n in REGIONS}
-    return regions | {n: folders.read(spark, n).drop("region") for n in names if n not in REGIONS}
+    routed = StructType([*PURCHASE.fields, StructField("region", StringType())])
+    regions = {n: folders.read(spark, "masked", schema=routed).filter(F.col("region") == n).drop("region") for n in names if n in REGIONS}
+    return regions | {n: folders.read(spark, n, schema=routed if n == "masked" else None).drop("region") for n in names if n not in REGIONS}
