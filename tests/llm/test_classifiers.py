@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tillflow.llm import jobs, preference_ranking, toxicity
+from tillflow.llm.samples import id_remainder
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +39,23 @@ def test_quality_on_held_out_documents(spark, tables):
     assert precision > 0.97 and recall > 0.97
 
 
+def test_quality_is_not_a_matter_of_layout(spark, tables):
+    """Good texts stay good as Markdown tables, and don't with other letters."""
+    documents, labels = (spark.read.parquet(f"{tables}/{n}.parquet") for n in ("documents", "labels"))
+    held_out = id_remainder(F.col("doc_id"), 3) == 1
+    model = preference_ranking.train(documents, labels.where(~held_out))
+    texts = [r.text for r in documents.join(labels.where(held_out & (F.col("quality") == 1)), "doc_id").where("text > ''").select("text").collect()]
+    draw = random.Random(1)
+    rows = []
+    for text in texts:
+        words = text.split()
+        rows.append(("tables", "\n".join(f"| {' | '.join(words[i:i + 5])} |" for i in range(0, len(words), 5))))
+        rows.append(("letters", re.sub("[a-z]", lambda _: draw.choice("abcdefghijklmnopqrstuvwxyz"), text)))
+    scored = spark.createDataFrame(rows, "kind string, text string").withColumn("score", preference_ranking.quality(F.col("text"), model))
+    good = {r.kind: r.good for r in scored.groupBy("kind").agg(F.avg((F.col("score") >= 0.5).cast("int")).alias("good")).collect()}
+    assert good["tables"] > 0.95 and good["letters"] < 0.1
+
+
 def test_offending_sentence_is_found_from_document_labels(spark):
     # Made-up chat lines; "grumble" marks the documents labelled as toxic.
     rows = [(i, f"Good tea number {i}. Fresh beans today!\nSee you at shop {i % 7}") for i in range(200)]

@@ -10,9 +10,13 @@ from tillflow.llm import contamination
 from tillflow.llm.contamination import leaked_items, without_leaks
 
 
-def shingles(text: str | None) -> set[tuple[str, ...]]:
-    words = re.findall("[0-9a-z\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+def words_of(text: str | None) -> list[str]:
+    return re.findall("[0-9a-z\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+
+def shingles(text: str | None, size: int) -> set[tuple[str, ...]]:
+    words = words_of(text)
+    return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
 
 
 def test_leaks_match_brute_force(spark):
@@ -34,13 +38,13 @@ def test_leaks_match_brute_force(spark):
     bench = spark.createDataFrame(items, "item_id bigint, text string")
     want = []
     for i, t, _ in rows:
-        own = shingles(t)
         for item, passage in set(items):
-            wanted = shingles(passage)
+            size = min(5, max(1, len(words_of(passage))))
+            wanted, own = shingles(passage, size), shingles(t, size)
             if wanted and len(wanted & own) / len(wanted) >= 0.8:
                 want.append((i, item, round(len(wanted & own) / len(wanted), 9)))
     got = [(r.doc_id, r.item_id, round(r.containment, 9)) for r in leaked_items(df, bench).collect()]
-    assert sorted(got) == sorted(want) and len(want) > 30
+    assert sorted(got) == sorted(want) and len(want) > 30 and any(item == 0 for _, item, _ in want)
     clean = without_leaks(df, bench)
     assert clean.columns == df.columns
     assert sorted(r.doc_id for r in clean.collect()) == sorted(r[0] for r in rows if r[0] not in {w[0] for w in want})

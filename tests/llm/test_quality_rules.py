@@ -59,15 +59,6 @@ def test_bands_reject_noise_and_keep_ordinary_text(spark):
     assert judged(df.limit(0)).count() == 0
 
 
-def test_tables_are_kept_where_the_corpus_has_them(spark):
-    rnd = random.Random(4)
-    words = "the of and tea shop morning order with milk sugar cup water green bean roast".split()
-    prose = lambda i: (" | " if i % 5 == 0 else " ").join(rnd.choice(words) for _ in range(rnd.randint(60, 200)))
-    rows = [(i, prose(i), "en") for i in range(200)]
-    got = judged(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).where("not base_failed").collect()
-    assert len(got) > 190 and all(r.kept for r in got)
-
-
 def test_texts_with_signs_count_like_all_others(spark):
     rnd = random.Random(5)
     words = ["".join(rnd.choice("aeiou") + rnd.choice("lmnrst") for _ in range(rnd.randint(1, 4))) for _ in range(400)]

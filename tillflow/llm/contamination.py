@@ -68,14 +68,21 @@ class ItemIndex:
     ids: pa.Array
     shingles: list[np.ndarray]
     classes: dict[int, _SizeClass]
+    # Items shorter than a shingle, by their number of words: hashes in order, and their items.
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
     size: int
     threshold: float
 
     @staticmethod
     def build(ids: pa.Array, texts: pa.Array, size: int, threshold: float) -> ItemIndex:
-        """Items with fewer words than a shingle has cannot be found."""
+        """An item with fewer words than a shingle is one shorter shingle."""
         shingles: list[np.ndarray] = []
-        for _, data, offsets in text_runs(texts):
+        brief: dict[int, list[tuple[int, int]]] = {}
+        for row, data, offsets in text_runs(texts):
+            for words in range(1, size):
+                hashes, first = _shingles(data, offsets, words)
+                only = np.flatnonzero(np.diff(first) == 1)
+                brief.setdefault(words, []).extend(zip(hashes[first[only]].tolist(), (row + only).tolist()))
             hashes, first = _shingles(data, offsets, size)
             shingles += [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
         factors = _functions(threshold)
@@ -91,7 +98,12 @@ class ItemIndex:
             sieve = np.zeros(1 << _SIEVE_BITS, bool)
             sieve[minima & np.uint64(len(sieve) - 1)] = True
             classes[span] = _SizeClass(minima[order], np.repeat([i for _, i in entries], len(factors))[order], sieve)
-        return ItemIndex(ids, shingles, classes, size, threshold)
+        short = {}
+        for words, entries in brief.items():
+            if entries:
+                hashes, items = (np.array(x, t) for x, t in zip(zip(*sorted(entries)), (np.uint64, np.int64)))
+                short[words] = hashes, items
+        return ItemIndex(ids, shingles, classes, short, size, threshold)
 
 
 def _groups_of(first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,29 +142,42 @@ def _candidates(hashes: np.ndarray, first: np.ndarray, index: ItemIndex) -> np.n
     return np.unique(np.concatenate(pairs), axis=0)
 
 
+def _short_items(data: np.ndarray, offsets: np.ndarray, index: ItemIndex) -> set[tuple[int, int]]:
+    """(row, item) of the items shorter than a shingle whose words stand in a row."""
+    pairs = set()
+    for words, (wanted, items) in index.short.items():
+        hashes, first = _shingles(data, offsets, words)
+        low = np.searchsorted(wanted, hashes, "left")
+        count = np.searchsorted(wanted, hashes, "right") - low
+        at = np.flatnonzero(count)
+        rows = np.searchsorted(first, at, "right") - 1
+        pairs.update((r, int(items[i])) for r, a, n in zip(rows.tolist(), low[at].tolist(), count[at].tolist()) for i in range(a, a + n))
+    return pairs
+
+
 def contained_items(text: Column, index: ItemIndex) -> Column:
     """The items of which at least the threshold share of the shingles occurs
-    in the text, as array<struct<item_id, containment>>; empty for a null or
-    short text."""
+    in the text, as array<struct<item_id, containment>>; empty for a null text."""
     item_type = pa.struct([("item_id", index.ids.type), ("containment", pa.float64())])
 
     def search(texts: pa.Array) -> pa.Array:
         rows, items, shares = [], [], []
         for row, data, offsets in text_runs(texts):
+            found = [(r, item, 1.0) for r, item in _short_items(data, offsets, index)]
             hashes, first = _shingles(data, offsets, index.size)
-            if not len(hashes) or not index.classes:
-                continue
             at, own = -1, hashes[:0]
-            for r, item in _candidates(hashes, first, index).tolist():
+            for r, item in _candidates(hashes, first, index).tolist() if len(hashes) and index.classes else []:
                 if r != at:
                     at, own = r, np.unique(hashes[first[r]:first[r + 1]])
                 wanted = index.shingles[item]
                 near = np.minimum(np.searchsorted(own, wanted), len(own) - 1)
                 share = float((own[near] == wanted).mean())
                 if share >= index.threshold:
-                    rows.append(row + r)
-                    items.append(item)
-                    shares.append(share)
+                    found.append((r, item, share))
+            for r, item, share in sorted(found):
+                rows.append(row + r)
+                items.append(item)
+                shares.append(share)
         found = pa.StructArray.from_arrays(
             [index.ids.take(pa.array(items, pa.int64())), pa.array(shares, pa.float64())], fields=list(item_type))
         ends = np.searchsorted(np.array(rows, np.int64), np.arange(len(texts) + 1))
@@ -192,7 +217,8 @@ def leaked_items(documents: DataFrame, items: DataFrame, shingle_words: int = 5,
     """(doc_id, item_id, containment) for every item found in a document.
 
     An item is found where at least ``threshold`` of its distinct shingles
-    occur. Items shorter than a shingle are never found. Repeated item rows
+    occur, or all words in a row of an item shorter than a shingle. Items without
+    a word are never found. Repeated item rows
     count once; repeated documents each give their own rows. Without items or
     documents the result is empty.
     """
