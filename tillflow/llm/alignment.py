@@ -37,7 +37,7 @@ SPACE_MARK = "▁"
 WIDE = re.compile(r"\s ")
 WORD_BREAK = re.compile(r"(?<=\S)(?= )")
 # Words that a Python worker remembers, and pairs that travel to it.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 TRAVELLING = 1_000_000
 
 
@@ -68,10 +68,6 @@ def common_ends(one: list[int], other: list[int]) -> tuple[list[int], list[int]]
     return ends, other_ends
 
 
-def _flat(lists: list[list[int]]) -> np.ndarray:
-    return np.fromiter(chain.from_iterable(lists), np.int64, sum(map(len, lists)))
-
-
 def _starts(counts: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(counts)))
 
@@ -85,9 +81,11 @@ class WordAligner:
     """Encodes and aligns words with two tokenizers, and remembers them.
 
     ``ranks`` is the content of the byte-level tokenizer's rank file, ``pieces``
-    that of the piece tokenizer's model.
+    that of the piece tokenizer's model. Groups are written as text if ``shown``.
     """
 
+    shown = True
+
     def __init__(self, ranks: bytes, pieces: bytes):
         import sentencepiece
         import tiktoken
@@ -101,6 +99,8 @@ class WordAligner:
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace(SPACE_MARK, " ").encode() for i, p in enumerate(names)]
         self.space = self.model.piece_to_id(SPACE_MARK)
         self.sizes_a, self.sizes_b = (np.array([len(b) for b in t]) for t in (self.bytes_a, self.bytes_b))
+        # Each id as text, with the sign that follows inside a group and at its end.
+        self.signs = [f"{i}{sign}" for size, signs in ((len(self.sizes_a), ",|"), (len(self.sizes_b), ",;")) for sign in signs for i in range(size)]
         self.forget()
 
     def forget(self) -> None:
@@ -119,30 +119,56 @@ class WordAligner:
             self._learn(fresh)
         return np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64), _starts(np.array([len(w) for w in words], np.int64))
 
-    def _learn(self, words: list[str]) -> None:
-        ids_a = self.coder.encode_ordinary_batch([" " + w for w in words], num_threads=1)
+    def _encoded(self, words: list[str], plain: int) -> tuple[list[int], list[int], np.ndarray]:
+        """Token ids of all words by both tokenizers, and the number of tokens
+        that the second one makes of each. The first ``plain`` words have no
+        white space at their ends, so they can be encoded as one text."""
+        ids_a = self.coder.encode_ordinary(" " + " ".join(words[:plain])) if plain else []
+        ids_a += chain.from_iterable(self.coder.encode_ordinary(" " + w) for w in words[plain:])
         ids_b = [ids or [self.space] for ids in self.model.encode(words, num_threads=1)]
-        spelled = np.array([b"".join([self.bytes_a[i] for i in a]) == b"".join([self.bytes_b[i] for i in b]) == (" " + w).encode()
-                            for w, a, b in zip(words, ids_a, ids_b)])
-        for i in np.flatnonzero(~spelled).tolist():
-            ids_a[i] = ids_b[i] = []
-        a, b = _flat(ids_a), _flat(ids_b)
+        return ids_a, list(chain.from_iterable(ids_b)), np.array([len(x) for x in ids_b])
+
+    def _learn(self, fresh: list[str]) -> None:
+        plain = [w for w in fresh if w and not w[0].isspace() and not w[-1].isspace()]
+        kept = {*plain}
+        words = plain + [w for w in fresh if w not in kept]
+        ids_a, ids_b, counts_b = self._encoded(words, len(plain))
+        spelled = np.ones(len(words), bool)
+        if b"".join(map(self.bytes_b.__getitem__, ids_b)) != "".join([" " + w for w in words]).encode():
+            starts_b = _starts(counts_b).tolist()
+            spelled = np.array([b"".join(map(self.bytes_b.__getitem__, ids_b[i:k])) == (" " + w).encode() for w, i, k in zip(words, starts_b, starts_b[1:])])
+            bad = [w for w, good in zip(words, spelled) if not good]
+            # They have no tokens, and come last.
+            words, plain = [w for w, good in zip(words, spelled) if good], sum(spelled[:len(plain)].tolist())
+            ids_a, ids_b, counts_b = self._encoded(words, plain)
+            words, spelled = words + bad, np.arange(len(words) + len(bad)) < len(words)
+            counts_b = np.append(counts_b, np.zeros(len(bad), np.int64)).astype(np.int64)
+        a, b = np.array(ids_a, np.int64), np.array(ids_b, np.int64)
         ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
-        group_a, group_b = common_ends(ends_a.tolist(), ends_b.tolist())
+        group_a, group_b = (np.array(x, np.int64) for x in common_ends(ends_a.tolist(), ends_b.tolist()))
         # Between two neighbouring ends of either kind lies one link.
         cuts = np.union1d(ends_a, ends_b)
         link_a, link_b = np.searchsorted(ends_a, cuts), np.searchsorted(ends_b, cuts)
-        starts_a = _starts(np.array([len(x) for x in ids_a]))
-        text_a, text_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        shown = [f"{','.join(text_a[i:k])}|{','.join(text_b[j:m])}" for i, k, j, m in zip([0, *group_a], group_a, [0, *group_b], group_b)]
-        first = np.searchsorted(np.array(group_a, np.int64), starts_a, "right")
-        first_pair = np.searchsorted(link_a, starts_a)
+        starts_b = _starts(counts_b)
+        first = np.searchsorted(group_b, starts_b, "right")
+        starts_a = np.append(0, group_a)[first]
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.groups += [";".join(shown[i:k]) for i, k in zip(first[:-1].tolist(), first[1:].tolist())]
-        self.counts = np.concatenate([self.counts, np.stack([np.diff(starts_a), [len(x) for x in ids_b], np.diff(first), spelled], 1)])
-        self.first_pair = np.concatenate([self.first_pair, first_pair[1:] + len(self.pairs)])
+        if self.shown:
+            self.groups += self._written(a, b, group_a, group_b, (starts_a + starts_b).tolist())
+        self.counts = np.concatenate([self.counts, np.stack([np.diff(starts_a), counts_b, np.diff(first), spelled], 1)])
+        self.first_pair = np.concatenate([self.first_pair, np.searchsorted(link_b, starts_b[1:]) + len(self.pairs)])
         self.pairs = np.concatenate([self.pairs, a[link_a] << 32 | b[link_b]])
 
+    def _written(self, a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray, bounds: list[int]) -> list[str]:
+        """The groups of each word: every token with the sign behind it, group by group."""
+        signs_a, signs_b = a.copy(), b + 2 * len(self.sizes_a)
+        signs_a[group_a - 1] += len(self.sizes_a)
+        signs_b[group_b - 1] += len(self.sizes_b)
+        order = np.argsort(np.concatenate([2 * np.searchsorted(group_a, np.arange(len(a)), "right"),
+                                           2 * np.searchsorted(group_b, np.arange(len(b)), "right") + 1]), kind="stable")
+        shown = list(map(self.signs.__getitem__, np.concatenate([signs_a, signs_b])[order].tolist()))
+        return ["".join(shown[i:k]) for i, k in zip(bounds, bounds[1:])]
+
     def pair_totals(self, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Distinct pairs and their number of links, for words that occur so
         many times each."""
@@ -152,10 +178,19 @@ class WordAligner:
 
 
 @lru_cache(maxsize=1)
-def _aligner(ranks: bytes, pieces: bytes) -> WordAligner:
+def _loaded(ranks: bytes, pieces: bytes) -> WordAligner:
     return WordAligner(ranks, pieces)
 
 
+def _aligner(ranks: bytes, pieces: bytes, shown: bool) -> WordAligner:
+    """The worker's aligner, which remembers words with their groups or without."""
+    aligner = _loaded(ranks, pieces)
+    if aligner.shown != shown:
+        aligner.shown = shown
+        aligner.forget()
+    return aligner
+
+
 def _runs(texts: pa.Array, letters: int = 1 << 20) -> Iterator[tuple[int, list[str]]]:
     """(first row, texts) of runs of about a megabyte, nulls as empty texts."""
     run, held, first = [], 0, 0
@@ -176,7 +211,7 @@ def _whole(aligner: WordAligner, numbers: np.ndarray, starts: np.ndarray) -> np.
 
 def _pair_counter(ranks: bytes, pieces: bytes) -> Callable:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(ranks, pieces)
+        aligner = _aligner(ranks, pieces, False)
         times = np.zeros(0, np.int64)
 
         def part() -> pa.RecordBatch:
@@ -240,7 +275,7 @@ def aligned(documents: DataFrame, ranks: bytes, pieces: bytes, with_groups: bool
     kind = ",".join(f"{n}:bigint" for n in names) + ",groups_sha256:string,rest:array<struct<pair:bigint,times:bigint>>" + ",groups:string" * with_groups
 
     def judged(texts: pa.Array) -> pa.Array:
-        aligner = _aligner(ranks, pieces)
+        aligner = _aligner(ranks, pieces, True)
         out = np.zeros((len(names), len(texts)), np.int64)
         digests, rests, shown = [], [], []
         # Values of the words known so far, extended when there are new ones.
@@ -264,7 +299,7 @@ def aligned(documents: DataFrame, ranks: bytes, pieces: bytes, with_groups: bool
             unknown = _sums(rare[numbers], starts) > 0
             listed, bounds = numbers.tolist(), starts.tolist()
             for i, text in enumerate(run):
-                groups = ";".join(map(aligner.groups.__getitem__, listed[bounds[i]:bounds[i + 1]])) if text and whole[i] else ""
+                groups = "".join(map(aligner.groups.__getitem__, listed[bounds[i]:bounds[i + 1]]))[:-1] if text and whole[i] else ""
                 digests.append(sha256(groups.encode()).hexdigest() if groups else "")
                 shown += [groups] * with_groups
                 rest = []
