@@ -55,7 +55,7 @@ def test_every_character_is_encoded_as_by_the_library():
 def test_ids_do_not_depend_on_what_is_remembered(monkeypatch):
     texts, file = odd_texts(), _content("word_bpe_49k.json")
     want = encode_texts(texts, file)
-    monkeypatch.setattr(token_codec, "REMEMBERED", 40)
+    monkeypatch.setattr(token_codec._encoder(file), "remembered", 40)
     monkeypatch.setattr(token_codec, "LONGEST", 7)
     assert [encode_texts([t], file)[0] for t in texts] == want
 

@@ -62,6 +62,7 @@ class TextEncoder:
 
     def __init__(self, table: MergeTable):
         self.table = table
+        self.remembered = REMEMBERED
         self.added = dict(zip(table.added, range(ADDED, ADDED + len(table.added))))
         # By token: its id and its spelling, with a space behind.
         self.signs = [f"{i} " for i in range(len(table.texts))], [f"{t} " for t in table.texts]
@@ -97,7 +98,7 @@ class TextEncoder:
         self.forget()
         kept = np.flatnonzero(used > 1)
         kept = kept[kept > 0].tolist()
-        if len(kept) > REMEMBERED // 2:
+        if len(kept) > self.remembered // 2:
             return
         parts = list(known)
         self.known.update(zip([parts[i] for i in kept], range(1, len(kept) + 1)))
@@ -170,7 +171,7 @@ class TextEncoder:
 
     def numbers(self, texts: list[str]) -> list[list[int]]:
         """The number of each part of each text."""
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.forget_rare()
         parts = [t.split(" ") for t in texts]
         fresh = [p for p in dict.fromkeys(chain.from_iterable(parts)) if p not in self.known]
@@ -235,15 +236,17 @@ def decode(ids: Column, tokenizer: str) -> Column:
     return text(ids)
 
 
-def round_trip(text: Column, tokenizer: str, with_ids: bool = False) -> Column:
+def round_trip(text: Column, tokenizer: str, with_ids: bool = False, remembered: int = REMEMBERED) -> Column:
     """struct<n_tokens, ids_sha256, decoded_sha256>: the number of tokens, and
     SHA-256 digests of the ids (decimal, joined by one space) and of the text
-    decoded from them; on request also the ``ids`` themselves."""
+    decoded from them; on request also the ``ids`` themselves. Each worker remembers about
+    ``remembered`` parts of texts, some 400 bytes each."""
     kind = "n_tokens:bigint,ids_sha256:string,decoded_sha256:string" + ",ids:array<int>" * with_ids
 
     @F.arrow_udf(f"struct<{kind}>")
     def encoded(texts: pa.Array) -> pa.Array:
         encoder = _encoder(tokenizer)
+        encoder.remembered = remembered
         counts, digests, ids = [], ([], []), [np.zeros(0, np.int32)]
         for run in _runs(texts):
             for numbers in encoder.numbers(run):
