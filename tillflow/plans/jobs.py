@@ -23,13 +23,16 @@ from tillflow.operators import rewards as W
 from tillflow.operators import sketches as S
 from tillflow.operators.baskets import items_bought_together as _baskets
 from tillflow.operators.churn import churn_risk
+from tillflow.operators.export import customer_data_export as _export, write_exports
 from tillflow.operators.facts import load_facts, purchase_facts as _facts
 from tillflow.operators.forecast import store_demand_forecast as _forecast
 from tillflow.operators.links import card_edges, shared_card_groups as _groups
 from tillflow.operators.links import watchlist_card_links as _links
 from tillflow.operators.privacy import erase_customers
+from tillflow.operators.recommendations import item_recommendations as _recommendations
+from tillflow.operators.refunds import unbacked_refunds as _unbacked
 from tillflow.operators.segments import customer_spend_segments as _segments
-from tillflow.operators.travel import card_travel_alerts as _travel
+from tillflow.operators.travel import card_breach_points as _breaches, card_travel_alerts as _travel
 from tillflow.plans.fanout import fanout_summary, run_fanout
 from tillflow.schemas import REWARD_COLUMNS
 from tillflow.sources import purchase_json as J
@@ -39,6 +42,7 @@ from tillflow.sources.archive import read_archive
 from tillflow.sources.generator import generate_purchases as _generate
 from tillflow.sources.changelog import opening_balances, restore_points_balances as _restore
 from tillflow.sources.topic_files import append_records, read_back_in_order
+from tillflow.sources.topic_schema import topic_schema_report as _topic_schema
 from tillflow.sources.topics import once_per_record, read_topic, topic_scan as _topic_scan
 
 
@@ -98,6 +102,11 @@ def bad_record_counts(spark: SparkSession, base: str) -> DataFrame:
     return Q.reason_counts(J.quarantine(_log(spark, base)))
 
 
+def topic_schema_report(spark: SparkSession, base: str) -> DataFrame:
+    """Fields and JSON types that the purchases topic really holds, and since when."""
+    return _topic_schema(_log(spark, base))
+
+
 def raw_archive(spark: SparkSession, base: str) -> DataFrame:
     """Every valid purchase exactly as decoded, card numbers clear, written to
     a storage folder that only its owner can open, and read back."""
@@ -347,6 +356,16 @@ def card_travel_alerts(spark: SparkSession, base: str, limit_ms: int = Q.HOUR_MS
     return _travel(deduplicated_purchases(spark, base), limit_ms)
 
 
+def card_breach_points(spark: SparkSession, base: str, limit_ms: int = Q.HOUR_MS) -> DataFrame:
+    """Stores and days where cards were used that were found copied later."""
+    return _breaches(deduplicated_purchases(spark, base), limit_ms)
+
+
+def unbacked_refunds(spark: SparkSession, base: str) -> DataFrame:
+    """Topic refunds of more units than their card has paid for, archive included."""
+    return _unbacked(_archive(spark, base), deduplicated_purchases(spark, base))
+
+
 def late_arrivals(spark: SparkSession, base: str, allowed_ms: int = Q.HOUR_MS) -> DataFrame:
     """Valid purchases that reached the broker more than the allowed delay late."""
     valid = J.classify(_log(spark, base)).valid
@@ -455,3 +474,19 @@ def customer_erasure(spark: SparkSession, base: str, ids: tuple[str, ...] = ("jo
     # Erased first: nothing that is shuffled or written holds an erased value.
     once_per_record(erase_customers(_archive(spark, base), list(ids))).write.parquet(folder)
     return spark.read.parquet(folder)
+
+
+def customer_data_export(spark: SparkSession, base: str, ids: tuple[str, ...] = ("joe",)) -> DataFrame:
+    """All that the tables hold about the customers ``ids``, written to a folder
+    for each customer that only its owner can open, and read back."""
+    asked = spark.createDataFrame([(i,) for i in ids], "customerId string")
+    records = _export(asked, _archive(spark, base), _log(spark, base), _table(spark, base, "buy_requests"), _table(spark, base, "points_changelog"))
+    folder = f"{new_run_dir(spark, 'exports')}/customers"
+    write_exports(records, folder)
+    return spark.read.schema(records.schema).json(folder).select(records.columns)
+
+
+def item_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """Five items for every archived customer that they haven't bought yet; the
+    model and its validation stay in the run folder."""
+    return _recommendations(_archive_once(spark, base), new_run_dir(spark, "recommendations"))

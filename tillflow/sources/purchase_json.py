@@ -115,15 +115,9 @@ _PARTS = {
 _REQUIRED_PARTS = ("kc", "kd", "c", "q", "pr", "card", "st", "d", "pk")
 
 
-def classify(records: DataFrame, keep: dict[str, Column] | None = None) -> Classified:
-    """Parse and validate every record of a purchase topic (no de-duplication).
-
-    ``keep`` names further columns of the raw records to carry along.
-
-    The work runs in small projections (parse, JSON types, typed values,
-    reason) so that each stays inside whole-stage code generation and
-    every variant is inspected once.
-    """
+def json_objects(records: DataFrame, keep: dict[str, Column] | None = None) -> DataFrame:
+    """Each record's key and value as variants ``k`` and ``v``, null unless they
+    are one JSON object, with its position, broker time and the columns ``keep``."""
     keep = keep or {}
     # A field given twice is no error; the last one counts.
     records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -134,10 +128,23 @@ def classify(records: DataFrame, keep: dict[str, Column] | None = None) -> Class
         F.col("key").isNull().alias("null_key"), F.col("value").isNull().alias("null_value"),
         *[F.col(c).cast("string").alias(f"{c}_text") for c in ("key", "value")],
         *[_parse(F.col(c).cast("string")).alias(f"{c}_array") for c in ("key", "value")])
-    objects = parsed.select(
+    return parsed.select(
         *pos, "null_key", "null_value",
         _object(F.col("key_text"), F.col("key_array")).alias("k"),
         _object(F.col("value_text"), F.col("value_array")).alias("v"))
+
+
+def classify(records: DataFrame, keep: dict[str, Column] | None = None) -> Classified:
+    """Parse and validate every record of a purchase topic (no de-duplication).
+
+    ``keep`` names further columns of the raw records to carry along.
+
+    The work runs in small projections (parse, JSON types, typed values,
+    reason) so that each stays inside whole-stage code generation and
+    every variant is inspected once.
+    """
+    pos = ["src_partition", "src_offset", "timestamp", *(keep or {})]
+    objects = json_objects(records, keep)
     flat = objects.select(
         *pos, "null_key", "null_value", F.col("k").isNull().alias("bad_k"), F.col("v").isNull().alias("bad_v"),
         *[_sub(F.col(of), field).alias(name) for name, (of, field) in _PARTS.items()])
