@@ -75,3 +75,26 @@ def test_ranking_without_preferences_is_neutral(spark):
     labels = df.select("doc_id", F.lit(1).alias("quality"))
     model = preference_ranking.train(df, labels)
     assert [r.q for r in df.select(preference_ranking.quality(F.col("text"), model).alias("q")).collect()] == [0.5] * 3
+
+
+def test_ranking_learns_from_every_label(spark):
+    """25,000 made-up texts; only the few whose id ends a thousand are shouted."""
+    rows = spark.range(25_000).select(F.col("id").alias("doc_id"), (F.col("id") % 1000 != 999).cast("int").alias("quality"))
+    df = rows.select("doc_id", F.when(F.col("quality") == 1, "good tea and fresh beans today").otherwise("GOOD TEA! AND BEANS!").alias("text"), "quality")
+    total, good = df.count(), df.where("quality = 1").count()
+    measured = df.select("doc_id", F.col("quality").alias("label"), F.array(F.col("doc_id").cast("double")).alias("m"))
+    groups = preference_ranking._groups(measured, good, total - good, 1000).collect()
+    assert {m[0] for g in groups for kind in (g.good, g.poor) for m in kind} == set(range(total))
+    assert len(groups) == 25 and all(g.good and g.poor for g in groups)
+    model = preference_ranking.train(df.select("doc_id", "text"), df.select("doc_id", "quality"))
+    wrong = df.where((preference_ranking.quality(F.col("text"), model) >= 0.5).cast("int") != F.col("quality"))
+    assert wrong.count() == 0
+
+
+def test_turn_lies_between_the_ranked_scores(spark):
+    draw = random.Random(4)
+    values = [round(draw.gauss(0, 1), 3) for _ in range(30_000)] + [0.25] * 5000
+    scores = spark.createDataFrame([(v,) for v in values], "score double")
+    ordered = sorted(values)
+    for rank in (1, 2, 17_000, 20_000, 34_999):
+        assert preference_ranking._between(scores, rank, len(values)) == (ordered[rank - 1] + ordered[rank]) / 2
