@@ -28,3 +28,18 @@ def test_generated_values_come_from_the_source_domains(spark):
     again = generate_purchases(spark, src.repartition(3), rows=500, seed=3)
     assert sorted(rows) == sorted(again.collect())
     assert gen.agg(F.countDistinct("price")).first()[0] > 300
+
+
+def test_small_domains_of_large_tables_do_not_shuffle_the_purchases(spark, capsys):
+    # Made-up purchases: many rows, few values.
+    of = lambda name, n: F.concat(F.lit(name), F.col("id") % n)
+    src = spark.range(20_000).select(of("c", 9).alias("customerId"), of("i", 5).alias("item"),
+                                     of("1-2-3-", 9).alias("creditCardNumber"), of("s", 3).alias("store"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        generate_purchases(spark, src).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert plan.count("BroadcastHashJoin") == 4 and "SortMergeJoin" not in plan

@@ -10,21 +10,26 @@ stamped like shop requests (one millisecond apart from ``start``).
 Domains are sorted with a distributed range sort and indexed densely:
 each partition's rows are numbered by ``monotonically_increasing_id`` and
 shifted by the row count of earlier partitions (a table of one row per
-partition, broadcast back, bounded by the number of partitions).
+partition, broadcast back, bounded by the number of partitions). Indexed domains
+are written once, so Spark knows their size: small ones are broadcast, and the
+purchases are shuffled for large ones only, while their rows are still narrow.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from tillflow.config import written
+
 FIELDS = ("customerId", "item", "creditCardNumber", "store")
 _LOW_BITS = (1 << 33) - 1
 
 
 def dense_index(df: DataFrame, name: str = "_idx") -> DataFrame:
     """Adds a dense 0-based row index, partition by partition."""
-    tagged = df.select("*", F.spark_partition_id().alias("_pid"),
-                       F.monotonically_increasing_id().alias("_mid"))
+    # Written first: a second run of ``df`` could split its rows otherwise.
+    tagged = written(df.select("*", F.spark_partition_id().alias("_pid"),
+                               F.monotonically_increasing_id().alias("_mid")), "numbered")
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
@@ -42,15 +47,17 @@ def generate_purchases(spark: SparkSession, source: DataFrame, rows: int | None
     """``rows`` synthetic purchases (default: as many as ``source`` has rows)."""
     if rows is None:
         rows = source.count()
-    gen = spark.range(rows)
+    domains = []
     for field in FIELDS:
         # Sorting (a range-partitioned, distributed sort) makes each value's
         # index its rank, so draws do not depend on how the source is split.
         values = source.select(field).filter(F.col(field).isNotNull()).distinct().orderBy(field)
-        domain = dense_index(values, "_i")
-        size = domain.agg(F.count(F.lit(1))).first()[0]
+        domain = written(dense_index(values, f"_{field}"), "domain")
+        domains.append((domain.count(), field, domain))
+    gen = spark.range(rows)
+    for size, field, domain in sorted(domains, key=lambda d: -d[0]):
         gen = gen.withColumn(f"_{field}", _draw(seed, field, F.lit(max(size, 1))))
-        gen = gen.join(domain.withColumnRenamed("_i", f"_{field}"), f"_{field}", "left").drop(f"_{field}")
+        gen = gen.join(domain, f"_{field}", "left").drop(f"_{field}")
     base_ms = F.unix_millis(F.lit(start).cast("timestamp"))
     when = F.timestamp_millis(base_ms + F.col("id"))
     key = F.struct(F.col("customerId"), when.alias("transactionDate"))
