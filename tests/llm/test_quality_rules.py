@@ -9,7 +9,7 @@ from collections import Counter
 
 import numpy as np
 
-from tillflow.llm.quality_rules import COUNTS, GRAMS, SYMBOLS, PerplexityModel, judged, passing
+from tillflow.llm.quality_rules import COUNTS, PerplexityModel, judged, passing
 
 
 def plain_counts(text: str | None) -> tuple[int, ...]:
@@ -85,9 +85,56 @@ def test_every_language_has_its_own_band(spark):
 
 def test_model_gives_a_distribution_after_every_context():
     rnd = np.random.default_rng(1)
-    grams = rnd.choice(GRAMS, 5000, replace=False)
-    model = PerplexityModel.build(grams, rnd.integers(1, 9, 5000))
-    contexts = [int(grams[0]) // SYMBOLS, int(grams[1]) // SYMBOLS, 7]
-    for context in contexts:
-        total = np.exp2(model.log2(context * SYMBOLS + np.arange(SYMBOLS)).astype(float)).sum()
+    # How often each of 80 words stands after each other one; the last three stand nowhere.
+    table = rnd.integers(1, 9, (80, 80)) * (rnd.random((80, 80)) < 0.3)
+    table[:, 77:] = table[77:] = 0
+    different = (table > 0).sum(axis=0)
+    frequencies = lambda counts: np.bincount(np.minimum(counts, 5), minlength=6)
+    model = PerplexityModel(frequencies(table.ravel()), frequencies(different[:77]))
+    # Words that were never seen are no part of the vocabulary.
+    alone = model.alone(different)[:77]
+    assert abs(alone.sum() - 1) < 1e-3
+    for context in range(80):
+        counts = table[context, :77]
+        total = model.after(counts, counts.sum(), model.taken(counts).sum(), alone).sum()
         assert abs(total - 1) < 1e-3
+
+
+def test_word_order_counts(spark):
+    # Made-up text in which six words may follow each word, and the same words shuffled.
+    rnd = random.Random(4)
+    words = ["".join(rnd.choice("lmnrst") + rnd.choice("aeiou") for _ in range(3)) for _ in range(120)]
+    follow = {w: rnd.sample(words, 6) for w in words}
+
+    def prose():
+        text = [rnd.choice(words)]
+        while len(text) < 150:
+            text.append(rnd.choice(follow[text[-1]]))
+        return text
+    rows = [(i, " ".join(prose()), "en") for i in range(200)]
+    rows += [(1000 + i, " ".join(rnd.sample(text, len(text))), "en") for i, text in enumerate(prose() for _ in range(5))]
+    # Copies are not monotonous: they have as many different words as other text.
+    rows += [(2000 + i, rows[0][1], "en") for i in range(3)]
+    got = judged(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).collect()
+    assert not any(r.base_failed for r in got)
+    assert {r.doc_id for r in got if not r.kept} == set(range(1000, 1005))
+
+
+def test_other_texts_decide_what_is_usual(spark):
+    # The model's probabilities by plain counting, each text's own pairs taken off.
+    rnd = random.Random(6)
+    texts = [" ".join(rnd.choice("abcdefgh") for _ in range(rnd.randint(10, 40))) for _ in range(30)] + ["x y z " * 4]
+    pairs = [Counter(zip(["", *t.split()], t.split())) for t in texts]
+    every = sum(pairs, Counter())
+    before = Counter(w for _, w in every)
+    frequencies = lambda counts: np.bincount([min(c, 5) for c in counts], minlength=6)
+    model = PerplexityModel(frequencies(every.values()), frequencies(before.values()))
+    df = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id bigint, text string, lang string")
+    for r in judged(df.repartition(3)).collect():
+        others = every - pairs[r.doc_id]
+        bits = 0.0
+        for (v, w), times in pairs[r.doc_id].items():
+            after = np.array([c for (a, _), c in others.items() if a == v], np.int64)
+            alone = model.alone(np.array([sum(b == w for _, b in others)]))
+            bits -= times * np.log2(model.after(np.array([others[v, w]]), after.sum(), model.taken(after).sum(), alone)[0])
+        assert abs(r.bits - bits / r.n_words) < 1e-4
