@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 from pyspark.sql import functions as F
 
@@ -32,3 +34,19 @@ def test_run_and_empty_documents(spark, small_tables):
     docs = spark.read.parquet(f"{small_tables}/documents.parquet").limit(0)
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, small_tables).count() == 0, name
+
+
+def test_first_stage_drops_texts_in_no_order(spark):
+    # Made-up text in which six words may follow each word, and some of it shuffled.
+    rnd = random.Random(9)
+    words = ["".join(rnd.choice("lmnrst") + rnd.choice("aeiou") for _ in range(3)) for _ in range(120)]
+    follow = {w: rnd.sample(words, 6) for w in words}
+    texts = []
+    for _ in range(204):
+        text = [rnd.choice(words)]
+        while len(text) < 150:
+            text.append(rnd.choice(follow[text[-1]]))
+        texts.append(text)
+    rows = [(i, " ".join(t if i < 200 else rnd.sample(t, len(t))), "en") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.good_documents(spark, docs, "").collect()} == set(range(200))
