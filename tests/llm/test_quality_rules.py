@@ -138,3 +138,15 @@ def test_other_texts_decide_what_is_usual(spark):
             alone = model.alone(np.array([sum(b == w for _, b in others)]))
             bits -= times * np.log2(model.after(np.array([others[v, w]]), after.sum(), model.taken(after).sum(), alone)[0])
         assert abs(r.bits - bits / r.n_words) < 1e-4
+
+
+def test_texts_are_read_for_their_size_and_once_more(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+    rows = [(i, f"some words of text {i} that stand in one line, and {i % 7} more", "en") for i in range(40)]
+    df = spark.createDataFrame(spark.sparkContext.parallelize(rows, 3).map(counted), "doc_id bigint, text string, lang string")
+    assert judged(df).count() == 40
+    assert read.value == 80
