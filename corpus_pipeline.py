@@ -18,7 +18,8 @@ from tillflow.llm.samples import id_remainder
 def good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Without documents that break a quality rule or whose perplexity lies
     outside the band of their language."""
-    return quality_rules.passing(docs)
+    # Executors also hold the Python workers of other stages, so less text is taken at a time.
+    return quality_rules.passing(docs, chunk_bytes=8 << 20)
 
 
 def harmless_documents(spark: SparkSession, docs: DataFrame, tables: str, threshold: float = 0.3) -> DataFrame:

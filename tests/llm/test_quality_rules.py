@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 
-from tillflow.llm.quality_rules import COUNTS, PerplexityModel, judged, passing
+from tillflow.llm.quality_rules import COUNTS, PerplexityModel, _read_texts, judged, passing
 
 
 def plain_counts(text: str | None) -> tuple[int, ...]:
@@ -150,3 +151,26 @@ def test_texts_are_read_for_their_size_and_once_more(spark):
     df = spark.createDataFrame(spark.sparkContext.parallelize(rows, 3).map(counted), "doc_id bigint, text string, lang string")
     assert judged(df).count() == 40
     assert read.value == 80
+
+
+def test_small_chunks_give_the_same_results(spark):
+    rnd = random.Random(9)
+    rows = [(i, " ".join(rnd.choice("abcdefghijkl") * rnd.randint(1, 3) for _ in range(20_000)), "en") for i in range(30)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, lang string").repartition(2)
+    # Means are summed up in another order, which shows in the last digits.
+    rounded = lambda row: tuple(round(x, 8) if isinstance(x, float) else x for x in row)
+    whole, parts = (sorted(map(rounded, judged(df, **limits).collect())) for limits in ({}, {"chunk_bytes": 1 << 18}))
+    assert len(whole) == 30 and whole == parts
+
+
+def test_texts_are_not_held_once_they_are_read():
+    # Long words, so that texts take far more memory than the numbers of their words.
+    rows = lambda count: ((i, "en", f"{i} " + f"{i:09}" * 30_000) for i in range(count))
+    ask = lambda count: sum(1 for _ in _read_texts(4, 64 << 20, 1, 0, rows(count)))
+    ask(1)  # Tables that stay are built once.
+    tracemalloc.start()
+    try:
+        assert ask(150) > 1
+        assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    finally:
+        tracemalloc.stop()
