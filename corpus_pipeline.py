@@ -43,7 +43,7 @@ def unseen_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 def encoded_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of every document, with digests of ids and decoded text."""
     # Workers still hold what earlier stages needed, so they remember fewer words here.
-    encoded = token_codec.round_trip(F.col("text"), tokenizer_file(None, "word_bpe_49k.json"), with_ids=True, remembered=100_000)
+    encoded = token_codec.round_trip(F.col("text"), tokenizer_file(None, "word_bpe_49k.json"), with_ids=True, remembered=50_000)
     return docs.select("doc_id", "lang", "source", encoded.alias("e")).select("doc_id", "lang", "source", "e.*")
 
 

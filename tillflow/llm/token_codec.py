@@ -248,7 +248,8 @@ def round_trip(text: Column, tokenizer: str, with_ids: bool = False, remembered:
         encoder = _encoder(tokenizer)
         encoder.remembered = remembered
         counts, digests, ids = [], ([], []), [np.zeros(0, np.int32)]
-        for run in _runs(texts):
+        # A run's new parts come on top of those remembered.
+        for run in _runs(texts, min(4 * remembered, 1 << 20)):
             for numbers in encoder.numbers(run):
                 joined = encoder.joined(numbers)
                 for text, out in zip(joined, digests):
